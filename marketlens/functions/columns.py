@@ -26,7 +26,7 @@ def relative_change(new: ColumnOrName, old: ColumnOrName) -> Column:
     return F.try_divide(new, old) - 1
 
 
-def whole_quotient(dividend: ColumnOrName, divisor: int) -> Column:
+def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division that stays exact over the whole 64-bit range."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
@@ -45,13 +45,3 @@ def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
 def varies(value: ColumnOrName) -> Column:
     """Aggregate: whether there are two different values. Exact, unlike a test on the variance."""
     return F.min(value) < F.max(value)
-
-
-def stamped(value: ColumnOrName) -> Column:
-    """A tick's value together with its place in time, null if the value is.
-
-    ``min`` and ``max`` of it hold the first and last non-null ``value``. They combine before the
-    shuffle, and their results can be merged again when later ticks arrive.
-    """
-    value = as_column(value)
-    return F.when(value.isNotNull(), F.struct("time", "seq", value.alias("value")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.auctions.feed import FEEDS, FIELDS, PATTERNS, RUN
+from marketlens.operators.auctions.feed import FEEDS, FIELDS, RUN
 from marketlens.operators.auctions.issuance import SECURITY_COLUMNS, as_sightings, merge_sightings
 from marketlens.operators.auctions.records import (
     accepted_records,
@@ -12,15 +12,9 @@ from marketlens.operators.auctions.records import (
     audit_runs,
     check_responses,
     explode_records,
-    parse_auction_json,
     project_auction_columns,
 )
-from marketlens.operators.auctions.validation import (
-    SNAPSHOT_KEY,
-    validate_cusip,
-    validate_responses,
-    validate_term,
-)
+from marketlens.operators.auctions.validation import SNAPSHOT_KEY, validate_runs
 from marketlens.operators.frames import union_all
 from marketlens.sources.store import Table
 from marketlens.sources.workspace import cached
@@ -53,15 +47,11 @@ def ingest_auctions(
     not hold up the others, unless ``strict`` is set: then it raises and nothing is written.
     Records that are already stored are skipped, so a stopped load is finished by repeating it.
     """
-    if strict:
-        records = parse_auction_json(responses, tuple(PATTERNS))
-        validate_responses(responses)
-        validate_term(records)
-        validate_cusip(records)
-
     spark = responses.sparkSession
     report = run_table(spark, out_dir)
     with cached(audit_runs(check_responses(responses, FIELDS), ["records", "body"])) as runs:
+        if strict:
+            validate_runs(runs, responses)
         accepted = attach_blob(accepted_responses(runs), blob)
         for feed in feeds:
             append_snapshots(accepted, snapshot_table(spark, out_dir, feed), feed)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.temporal import BAR_WIDTH, bucket_date
 from marketlens.jobs.ledger import file_ledger, with_earlier_files
-from marketlens.operators.ticks.bars import bars, merge_totals, trade_totals, with_trade_statistics
+from marketlens.operators.ticks.bars import bars
 from marketlens.operators.ticks.flow import liquidity_flow
 from marketlens.operators.ticks.selection import SESSION
+from marketlens.operators.ticks.totals import merge_totals, trade_totals, with_trade_statistics
 from marketlens.sources.store import Table
 from marketlens.sources.vendor_files import (
     LAYOUTS,

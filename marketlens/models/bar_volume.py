@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.temporal import BAR_WIDTH
+from marketlens.operators.skew import task_count
 from marketlens.operators.ticks.selection import BUCKET, SESSION
 from marketlens.operators.ticks.volume import regular_bars
 from marketlens.sources.workspace import materialize
@@ -68,6 +69,7 @@ def _full_grid(bars: DataFrame, dates: list[date], last_date: date) -> DataFrame
         bars.where(F.col("session_date") < last_date)
         .select("symbol")
         .distinct()
+        .repartition(task_count(bars), "symbol")
         .withColumn("session_date", F.explode(F.lit(dates).cast("array<date>")))
         .withColumn("slot", F.explode(slots))
         .withColumn("bucket_end", midnight + F.lit(SESSION_OPEN) + F.lit(BAR_WIDTH) * F.col("slot"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import varies
 from marketlens.operators.futures.curve import TENORS
 from marketlens.operators.futures.panel import DAY
+from marketlens.operators.skew import task_count
 
 _GRID_STEP = 0.05
 _REFINEMENTS = 2
@@ -84,6 +85,7 @@ def volatility_model(returns: DataFrame, min_observations: int = 40) -> DataFram
     )
     return (
         returns.dropna(subset="day_return")
+        .repartition(task_count(returns), "fut_code")
         .withColumn("n_obs", F.count("*").over(product))
         .withColumn("moves", F.max(F.col("day_return") != 0).over(product))
         .where((F.col("n_obs") >= min_observations) & F.col("moves"))

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from marketlens.functions.temporal import timestamp
 from marketlens.operators.auctions.feed import RESULT_COLUMNS
 from marketlens.operators.auctions.records import accepted_responses, explode_records
+from marketlens.operators.ordered import latest, look_back
+from marketlens.sources.workspace import materialize
 
 AUCTION = ("issuer", "cusip", "issue_date")
-CALENDAR_COLUMNS = ("cusip", "issue_date", "offering_amount", "auction_date")
+_CALENDAR_TERMS = ("offering_amount", "auction_date")
+CALENDAR_COLUMNS = ("cusip", "issue_date", *_CALENDAR_TERMS)
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -88,30 +91,29 @@ def calendar_changes(runs: DataFrame) -> DataFrame:
     Takes audited runs that carry their records with ``CALENDAR_COLUMNS``. Runs are compared even
     if one of them lists nothing.
     """
-    history = Window.partitionBy("issuer").orderBy("fetched_at")
-    neighbours = runs.where("accepted").select(
-        "issuer",
-        F.col("fetched_at").alias("version"),
-        F.lag("fetched_at").over(history).alias("before"),
-        F.lead("fetched_at").over(history).alias("after"),
+    calendars = materialize(accepted_responses(runs).where(F.col("feed") == "upcoming"))
+    per_version = (*AUCTION, "version")
+    listed = newest_records(explode_records(calendars), _CALENDAR_TERMS, per_version).select(
+        *AUCTION, F.col("version").alias("listed_in"), F.struct(*_CALENDAR_TERMS).alias("terms")
     )
-    upcoming = explode_records(accepted_responses(runs).where(F.col("feed") == "upcoming"))
-    listed = newest_records(upcoming, ["offering_amount", "auction_date"], (*AUCTION, "version"))
 
-    # A listing is the new side of its own run's comparison and the old side of the next run's.
-    as_new = (F.col("before"), F.col("version"), F.lit(True))
-    as_old = (F.col("version"), F.col("after"), F.lit(False))
-    sides = F.stack(F.lit(2), *as_new, *as_old).alias("prev_version", "version", "is_new")
+    # Each comparison takes its old side from the run before and its new side from its own.
+    versions = calendars.select("issuer", "version")
+    previous = {"prev_version": latest("version")}
+    sides = (
+        look_back(versions, ["issuer"], previous, order=["version"], distinct=True)
+        .where(F.col("prev_version").isNotNull())
+        .withColumn("listed_in", F.explode(F.array("prev_version", "version")))
+    )
+    is_new = F.col("listed_in") == F.col("version")
     terms, old, new = F.col("terms"), F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        listed.join(neighbours, ["issuer", "version"])
-        .select(*AUCTION, F.struct("offering_amount", "auction_date").alias("terms"), sides)
-        .dropna(subset=["prev_version", "version"])
+        listed.join(sides, ["issuer", "listed_in"])
         .groupBy("issuer", "version", "cusip", "issue_date", "prev_version")
         .agg(
-            F.max(F.when(~F.col("is_new"), terms)).alias("old"),
-            F.max(F.when(F.col("is_new"), terms)).alias("new"),
+            F.max(F.when(~is_new, terms)).alias("old"),
+            F.max(F.when(is_new, terms)).alias("new"),
         )
         .where(~old.eqNullSafe(new))
         .withColumns(

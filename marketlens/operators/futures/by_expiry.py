@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import whole_quotient
 from marketlens.functions.temporal import days_to_expiry, month_offset
 from marketlens.operators.futures.panel import DAY, PICK
 
@@ -74,12 +75,13 @@ def score_gaps(
     )
 
     n, total, scatter = F.col("n_dates"), F.col("_sum"), F.col("_scatter")
-    wide = "decimal(18,0)"
-    exact_scatter = n.cast(wide) * F.col("_squares") - total.cast(wide) * total
+    # n times the summed squared deviations, taken about the whole part of the mean to stay small.
+    centre, excess = whole_quotient(total, n), total % n
+    centred_squares = F.col("_squares") - centre * (total + excess)
     distance = F.abs(n * gap - total).cast("double")
     deviation = F.sqrt(F.try_divide(scatter, n * (n - 1)))
     return (
-        summed.withColumn("_scatter", exact_scatter.cast("double"))
+        summed.withColumn("_scatter", n * centred_squares.cast("double") - excess * excess)
         .withColumns(
             {
                 "gap_mean": total / n,

@@ -57,12 +57,12 @@ def look_back(
 ) -> DataFrame:
     """Add each fold, under its name, over the group's strictly earlier rows; null if none.
 
-    The added column ``copies`` counts the equal input rows that a row stands for. Equal rows are
-    always merged if ``distinct`` is set, and otherwise only in hot groups.
+    Only equal rows may tie in ``order``. They are always merged if ``distinct`` is set, and
+    otherwise only in hot groups; the added column ``copies`` counts the rows that one stands for.
     """
     ordinary, hot = split_hot_groups(rows, keys)
     if distinct:
-        ordinary = _merge_copies(ordinary.repartition(*keys))
+        ordinary = _merge_neighbours(ordinary, keys, order)
     else:
         ordinary = ordinary.withColumn("copies", F.lit(1).cast("bigint"))
     result = _accumulate(_with_values(ordinary, folds), keys, order, folds)
@@ -82,19 +82,22 @@ def as_of(
 
     Both sides need ``time`` and ``seq``. Events at the probe's own time count if ``inclusive``.
     The sides are interleaved and scanned once, so no probe is ever paired with many events.
-    ``copies`` is added as in :func:`look_back`.
+    Equal probes become one row, counted in ``copies``.
     """
     timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
         events.select(*keys, *TICK_ORDER, *values, F.lit(False).alias("_is_probe")),
         allowMissingColumns=True,
     )
-    matched = look_back(
-        timeline.withColumn("_goes_last", F.col("_is_probe") == inclusive),
-        keys,
-        {name: latest(name) for name in values},
-        order=("time", "_goes_last", "seq"),
-    )
-    return matched.where("_is_probe").drop("_is_probe", "_goes_last")
+    timeline = timeline.withColumn("_goes_last", F.col("_is_probe") == inclusive)
+    folds, order = {name: latest(name) for name in values}, ("time", "_goes_last", "seq")
+
+    ordinary, hot = split_hot_groups(timeline, keys)
+    matched = _accumulate(ordinary, keys, order, folds).where("_is_probe")
+    matched = _merge_neighbours(matched, keys, order)
+    if hot is not None:
+        in_slices = _look_back_in_slices(hot, keys, folds, order)
+        matched = matched.unionByName(in_slices.where("_is_probe"))
+    return matched.drop("_is_probe", "_goes_last")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -122,10 +125,12 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _look_back_in_slices(
     hot: HotGroups, keys: Sequence[str], folds: Mapping[str, Fold], order: Sequence[str]
 ) -> DataFrame:
-    sliced = _merge_copies(hot.rows).withColumn("_slice", hot.slice_number([*keys, *order]))
-    sliced = _with_values(sliced, folds)
-    summaries = sliced.groupBy(*keys, "_slice").agg(
-        *(fold.summarise(F.col(name), F.struct(*order)).alias(name) for name, fold in folds.items())
+    sliced = _with_values(hot.with_slices(_merge_copies(hot.rows), [*keys, *order]), folds)
+    place = F.struct(*order)
+    # Both passes keep the same columns of the merged rows, so they share that shuffle.
+    summaries = sliced.groupBy("_slice", *keys).agg(
+        F.sum("copies").alias("copies"),
+        *(fold.summarise(F.col(name), place).alias(name) for name, fold in folds.items()),
     )
     seeds = _accumulate(summaries, keys, ["_slice"], folds).withColumn("_is_row", F.lit(False))
     seeded = sliced.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
@@ -140,6 +145,18 @@ def _merge_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def _merge_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge copies within the sort that the folds need anyway, where they lie side by side."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    copies = F.count("*").over(in_order) - F.col("_rank") + 1
+    return (
+        rows.withColumns({"_rank": F.rank().over(in_order), "_row": F.row_number().over(in_order)})
+        .withColumn("copies", copies)
+        .where(F.col("_row") == F.col("_rank"))
+        .drop("_rank", "_row")
+    )
+
+
 def _with_values(rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
     return rows.withColumns({name: fold.value for name, fold in folds.items()})
 

@@ -1,9 +1,10 @@
 """Finding groups that are too large for one task, and cutting them into even slices."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,28 +23,27 @@ class HotGroups:
     rows: DataFrame
     n_rows: int
 
-    def slice_number(self, order: Sequence[str]) -> Column:
-        """A number that never falls along ``order`` and divides the rows about evenly.
+    def with_slices(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add ``_slice``, which never falls along ``order`` and divides the hot rows about evenly.
 
         As in Spark's range partitioning, a random draw only places the cuts; every row gets a
         slice. The cuts are fixed in the plan, so a recomputed task assigns the same slices.
         """
-        key = F.struct(*order)
-        fraction = min(1.0, _slice_count(self.rows) * _DRAWS_PER_SLICE / self.n_rows)
-        drawn = F.sort_array(F.collect_list(key))
-        spaced = F.filter(drawn, lambda _, index: index % _DRAWS_PER_SLICE == 0)
-        text, n_cuts = (
-            self.rows.sample(fraction, seed=0)
-            .agg(F.to_json(spaced, _EXACT_TIMES), F.size(spaced))
-            .first()
-        )
-        cuts = F.from_json(F.lit(text), ArrayType(self.rows.select(*order).schema), _EXACT_TIMES)
-
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.try_element_at(cuts, passed + step) <= key, step).otherwise(0)
-
-        halving_steps = [1 << bit for bit in range(n_cuts.bit_length(), -1, -1)]
-        return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+        key, key_type = F.struct(*order), rows.select(*order).schema
+        fraction = min(1.0, _slice_count(rows) * _DRAWS_PER_SLICE / self.n_rows)
+        in_order = F.sort_array(F.collect_list(key))
+        spaced = F.filter(in_order, lambda _, index: index % _DRAWS_PER_SLICE == 0)
+        (text,) = self.rows.sample(fraction, seed=0).agg(F.to_json(spaced, _EXACT_TIMES)).first()
+        cuts = json.loads(text)
+
+        # A binary search for the number of cuts at or below the key, one bit per projection.
+        rows = rows.withColumn("_slice", F.lit(0))
+        for bit in reversed(range(len(cuts).bit_length())):
+            middles = json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])
+            middle = F.get(F.from_json(F.lit(middles), ArrayType(key_type), _EXACT_TIMES), "_slice")
+            is_above = F.when(middle <= key, 1).otherwise(0)
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + is_above)
+        return rows
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotGroups | None]:

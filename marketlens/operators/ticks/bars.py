@@ -1,39 +1,29 @@
-"""Time bars: trade statistics and the closing quote per symbol and clock bucket.
-
-A bar is derived from *totals*, which can be merged in any order. The same totals therefore serve
-the batch job, wider bars, and stored bars that late ticks must correct.
-"""
+"""Time bars: trade statistics and the closing quote per symbol and clock bucket."""
 
 import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import stamped
 from marketlens.functions.temporal import BAR_WIDTH, bucket_date, minute_of_day
+from marketlens.operators.frames import union_all
 from marketlens.operators.ticks.selection import BUCKET, QUOTE_VALUES, SESSION, time_bucket, timed
+from marketlens.operators.ticks.totals import (
+    merge_totals,
+    merge_within_sessions,
+    quote_totals,
+    trade_sums,
+    trade_totals,
+    with_closing_quote,
+    with_mean_prices,
+    with_trade_statistics,
+)
 
 TRADE_COLUMNS = ("open", "high", "low", "close", "volume", "vwap", "twap", "n_trd")
 QUOTE_COLUMNS = (*QUOTE_VALUES, "n_quo")
 
-# How the totals of two parts of a bucket combine.
-_MERGE = {
-    "first_trade": F.min,
-    "last_trade": F.max,
-    "high": F.max,
-    "low": F.min,
-    "volume": F.sum,
-    "turnover": F.sum,
-    "price_sum": F.sum,
-    "n_trd": F.sum,
-    "incomplete": F.max,
-    "last_seq": F.max,
-    **{f"last_{name}": F.max for name in QUOTE_VALUES},
-    "n_quo": F.sum,
-}
-
 # Each feed's count, with the columns that are 0 in a bucket where the feed was silent.
 _ZERO_WHEN_SILENT = {"n_trd": ("volume", "n_trd"), "n_quo": ("n_quo",)}
 
@@ -42,20 +32,23 @@ def bars(
     trades: DataFrame, quotes: DataFrame, width: timedelta = BAR_WIDTH, dense: bool = True
 ) -> DataFrame:
     """Trade statistics and the closing quote per bucket; ``dense`` includes the empty buckets."""
-    joined = join_bars(trade_bars(trades, width), quote_bars(quotes, width))
-    if dense:
-        joined = fill_empty_buckets(joined, width)
-    return joined.select(*BUCKET, *TRADE_COLUMNS, *QUOTE_COLUMNS)
+    parts = union_all([trade_totals(trades, width), quote_totals(quotes, width)])
+    rows = with_closing_quote(with_trade_statistics(merge_within_sessions(parts))).select(
+        *BUCKET, "session_date", *TRADE_COLUMNS, *QUOTE_COLUMNS
+    )
+    return (fill_empty_buckets(rows, width) if dense else rows).drop("session_date")
 
 
 def trade_bars(trades: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     """Open, high, low, close, volume, VWAP, TWAP and count of each bucket with a trade."""
-    return with_trade_statistics(trade_totals(trades, width)).select(*BUCKET, *TRADE_COLUMNS)
+    totals = merge_totals(trade_totals(trades, width))
+    return with_trade_statistics(totals).select(*BUCKET, *TRADE_COLUMNS)
 
 
 def quote_bars(quotes: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     """The closing quote and the number of bids of each bucket with a quote."""
-    return with_closing_quote(quote_totals(quotes, width)).select(*BUCKET, *QUOTE_COLUMNS)
+    totals = merge_totals(quote_totals(quotes, width))
+    return with_closing_quote(totals).select(*BUCKET, *QUOTE_COLUMNS)
 
 
 def ohlc(trades: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
@@ -65,22 +58,22 @@ def ohlc(trades: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
 
 def bar_volume(trades: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     """The volume of each bucket."""
-    return trade_bars(trades, width).select(*BUCKET, "volume")
+    return trade_sums(trades, width).select(*BUCKET, "volume")
 
 
 def vwap(trades: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     """The volume-weighted mean price of each bucket."""
-    return trade_bars(trades, width).select(*BUCKET, "vwap")
+    return with_mean_prices(trade_sums(trades, width)).select(*BUCKET, "vwap")
 
 
 def twap(trades: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     """The plain mean price of each bucket."""
-    return trade_bars(trades, width).select(*BUCKET, "twap")
+    return with_mean_prices(trade_sums(trades, width)).select(*BUCKET, "twap")
 
 
 def trade_count(trades: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     """The number of priced trades in each bucket."""
-    return trade_bars(trades, width).select(*BUCKET, "n_trd")
+    return trade_sums(trades, width).select(*BUCKET, "n_trd")
 
 
 def last_quote(quotes: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
@@ -90,7 +83,8 @@ def last_quote(quotes: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
 
 def quote_count(quotes: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     """The number of quotes with a bid in each bucket."""
-    return quote_bars(quotes, width).select(*BUCKET, "n_quo")
+    bucketed = time_bucket(timed(quotes), width)
+    return bucketed.groupBy(*BUCKET).agg(F.count("bid_price").alias("n_quo"))
 
 
 def join_bars(trade_side: DataFrame, quote_side: DataFrame) -> DataFrame:
@@ -98,67 +92,6 @@ def join_bars(trade_side: DataFrame, quote_side: DataFrame) -> DataFrame:
     return trade_side.join(quote_side, list(BUCKET), "full")
 
 
-def trade_totals(trades: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
-    """The mergeable totals of each bucket's trades."""
-    price, volume = F.col("price"), F.col("volume")
-    single_trades = time_bucket(timed(trades), width).select(
-        *BUCKET,
-        stamped(price).alias("first_trade"),
-        stamped(price).alias("last_trade"),
-        price.alias("high"),
-        price.alias("low"),
-        volume,
-        (price * volume).alias("turnover"),
-        price.alias("price_sum"),
-        price.isNotNull().cast("bigint").alias("n_trd"),
-        (price.isNull() | volume.isNull()).alias("incomplete"),
-        F.col("seq").alias("last_seq"),
-    )
-    return merge_totals(single_trades)
-
-
-def quote_totals(quotes: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
-    """The mergeable totals of each bucket's quotes."""
-    return (
-        time_bucket(timed(quotes), width)
-        .groupBy(*BUCKET)
-        .agg(*last_quote_values(), F.count("bid_price").alias("n_quo"))
-    )
-
-
-def last_quote_values() -> list[Column]:
-    """Aggregates: the last non-null of each quote column, so possibly from different quotes."""
-    return [F.max(stamped(name)).alias(f"last_{name}") for name in QUOTE_VALUES]
-
-
-def merge_totals(totals: DataFrame, keys: Sequence[str] = BUCKET) -> DataFrame:
-    """Combine trade totals, quote totals or both into one row per key."""
-    merged = (_MERGE[name](name).alias(name) for name in totals.columns if name in _MERGE)
-    return totals.groupBy(*keys).agg(*merged)
-
-
-def with_trade_statistics(totals: DataFrame) -> DataFrame:
-    """Add the trade columns of a bar to its totals.
-
-    TWAP is the plain mean of the prices. VWAP is null if the volume is 0, and also if any trade
-    lacks its price or volume, because it would then describe only part of the bucket.
-    """
-    return totals.withColumns(
-        {
-            "open": F.col("first_trade.value"),
-            "close": F.col("last_trade.value"),
-            "volume": F.coalesce("volume", F.lit(0)),
-            "vwap": F.when(~F.col("incomplete"), F.try_divide("turnover", "volume")),
-            "twap": F.try_divide("price_sum", "n_trd"),
-        }
-    )
-
-
-def with_closing_quote(totals: DataFrame) -> DataFrame:
-    """Add the quote columns of a bar to its totals."""
-    return totals.withColumns({name: F.col(f"last_{name}.value") for name in QUOTE_VALUES})
-
-
 def repeat_through_gaps(rows: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     """Repeat each bucket's row, as ``is_gap``, for the empty buckets up to its session's next."""
     following = F.lead("bucket_end").over(Window.partitionBy(*SESSION).orderBy("bucket_end"))
@@ -177,7 +110,7 @@ def fill_empty_buckets(rows: DataFrame, width: timedelta = BAR_WIDTH) -> DataFra
     There its sums and counts are 0 and its prices null. Outside that stretch all its columns stay
     null, and nights are never filled. Takes trade bars, quote bars or both joined.
     """
-    values = [name for name in rows.columns if name not in BUCKET]
+    values = [name for name in rows.columns if name not in (*BUCKET, *SESSION)]
     counts = [name for name in _ZERO_WHEN_SILENT if name in values]
     session = Window.partitionBy(*SESSION)
 
@@ -189,9 +122,9 @@ def fill_empty_buckets(rows: DataFrame, width: timedelta = BAR_WIDTH) -> DataFra
         covered = F.col("bucket_end").between(F.col(f"{count}_from"), F.col(f"{count}_to"))
         zeros |= {name: F.coalesce(name, F.when(covered, 0)) for name in _ZERO_WHEN_SILENT[count]}
 
-    spanned = rows.withColumn("session_date", bucket_date()).withColumns(spans)
+    dated = rows if "session_date" in rows.columns else rows.withColumn("session_date", bucket_date())
     return (
-        repeat_through_gaps(spanned, width)
+        repeat_through_gaps(dated.withColumns(spans), width)
         .withColumns({name: F.when(~F.col("is_gap"), F.col(name)) for name in values})
         .withColumns(zeros)
         .where(F.coalesce(*counts).isNotNull())

@@ -27,11 +27,11 @@ def prevailing_quote(
     tie: str = "quote_first",
     carry_quotes: bool = False,
 ) -> DataFrame:
-    """Give every timed trade the last bid and the last ask, found separately, and their mid.
+    """Give each distinct timed trade the last bid and last ask, found separately, and their mid.
 
     Quotes count from the start of the trade's bucket, or of its session with ``carry_quotes``.
     With ``tie="trade_first"`` a trade does not see quotes of its own instant. ``copies`` tells
-    how many equal trades a row stands for.
+    how often the trade was delivered.
     """
     if tie not in TIES:
         raise ValueError(f"tie must be one of {TIES}, got {tie!r}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import mid_price, weighted_mean
 from marketlens.functions.temporal import bucket_end, micros_between
+from marketlens.operators.frames import union_all
 from marketlens.operators.ordered import as_of, latest, look_back
 from marketlens.operators.ticks.selection import (
     QUOTE_VALUES,
@@ -27,16 +28,11 @@ def trades_with_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     whole_quotes = sound_quotes(quotes).withColumn("quote", F.struct("seq", "time", *QUOTE_VALUES))
     matched = as_of(timed(trades), whole_quotes, SESSION, ["quote"]).select(
         *trades.columns,
-        "session_date",
         F.col("quote.seq").alias("quote_seq"),
         *(F.col(f"quote.{name}").alias(name) for name in QUOTE_VALUES),
         micros_between("quote.time", "time").alias("age_micros"),
     )
-    return (
-        matched.distinct()
-        .unionByName(untimed(trades).distinct(), allowMissingColumns=True)
-        .drop("session_date")
-    )
+    return union_all([matched, untimed(trades).select(*trades.columns).distinct()])
 
 
 def execution_costs(
@@ -110,8 +106,10 @@ def _quote_range(trades: DataFrame, quotes: DataFrame, span: timedelta) -> DataF
     ).unionByName(ends, allowMissingColumns=True)
 
     standing = {"standing_bid": latest("bid_price"), "standing_ask": latest("ask_price")}
+    folds = {**standing, "open_until": latest(F.when(opens, time + F.lit(span)))}
     instants = (
-        look_back(timeline, SESSION, standing, order=("time", "role", "seq"))
+        look_back(timeline, SESSION, folds, order=("time", "role", "seq"))
+        .where((role != _QUOTE) | (time <= F.col("open_until")))
         .groupBy(*SESSION, "time", "role")
         .agg(
             F.min("bid_price").alias("bid"),

@@ -10,9 +10,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import mid_price, stamped, sum_or_zero, whole_quotient
+from marketlens.functions.columns import mid_price, sum_or_zero, whole_quotient
 from marketlens.functions.temporal import BAR_WIDTH
-from marketlens.operators.ticks.selection import BUCKET, SESSION, sound_quotes, time_bucket
+from marketlens.operators.ticks.selection import BUCKET, SESSION, sound_quotes
+from marketlens.operators.ticks.totals import BucketParts, merge_within_sessions
 
 _BLOCK_DECAY = 1e-100
 
@@ -20,10 +21,10 @@ _BLOCK_DECAY = 1e-100
 def bucket_returns(quotes: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
     """The log return of each bucket's last sound mid over the session's previous such mid."""
     session = Window.partitionBy(*SESSION).orderBy("bucket_end")
+    parts = BucketParts(sound_quotes(quotes), width)
     return (
-        time_bucket(sound_quotes(quotes), width)
-        .groupBy("bucket_end", *SESSION)
-        .agg(F.max(stamped(mid_price()))["value"].alias("mid"))
+        merge_within_sessions(parts.agg(last_mid=parts.last(mid_price())))
+        .withColumn("mid", F.col("last_mid.value"))
         .withColumn("log_return", F.log(F.col("mid") / F.lag("mid").over(session)))
         .where(F.col("log_return").isNotNull())
         .select(*SESSION, "bucket_end", "log_return")

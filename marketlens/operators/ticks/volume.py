@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import relative_change, stamped, whole_quotient
+from marketlens.functions.columns import relative_change, whole_quotient
 from marketlens.functions.temporal import BAR_WIDTH, minute_of_day
 from marketlens.operators.ordered import look_back, total
 from marketlens.operators.ticks.selection import BUCKET, SESSION, regular_trades, time_bucket
@@ -15,14 +15,15 @@ _OHLC = ("open", "high", "low", "close")
 
 def _statistics() -> list[Column]:
     """Aggregates over regular trades. Those that a caller does not select are never computed."""
+    trade = F.struct("time", "seq", "price")
     turnover = F.sum(F.col("price") * F.col("volume"))
     return [
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-        F.min(stamped("price"))["value"].alias("open"),
+        F.min(trade)["price"].alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max(stamped("price"))["value"].alias("close"),
+        F.max(trade)["price"].alias("close"),
         F.sum("volume").alias("volume"),
         turnover.alias("turnover"),
         (turnover / F.sum("volume")).alias("vwap"),

@@ -61,7 +61,8 @@ def quote_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade bars and quote bars side by side, before empty buckets are added."""
-    return bars.bars(*read_ticks(spark, data_dir), dense=False)
+    trades, quotes = read_ticks(spark, data_dir)
+    return bars.join_bars(bars.trade_bars(trades), bars.quote_bars(quotes))
 
 
 def fill_empty_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +89,13 @@ def mid_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def prevailing_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct trade with its session's last bid and ask, from whichever bucket."""
     quoted = direction.prevailing_quote(*read_ticks(spark, data_dir), carry_quotes=True)
-    return quoted.select(*_TRADE, "session_date", "last_bid_price", "last_ask_price").distinct()
+    return quoted.select(*_TRADE, "session_date", "last_bid_price", "last_ask_price")
 
 
 def classified_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct trades that enter the liquidity flow, with their direction."""
     known = direction.classified_trades(_directed_trades(spark, data_dir))
-    return known.select(*_TRADE, "bucket_end", "direction").distinct()
+    return known.select(*_TRADE, "bucket_end", "direction")
 
 
 def liquidity_added(spark: SparkSession, data_dir: str) -> DataFrame:

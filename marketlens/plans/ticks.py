@@ -47,9 +47,8 @@ def trade_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each distinct trade a buy or a sell by the prevailing mid of its bucket."""
     directed = direction.trade_direction(direction.prevailing_quote(*read_ticks(spark, data_dir)))
     trade = ("seq", "symbol", "time", "bucket_end", "price", "volume")
-    return directed.select(
-        *trade, "last_bid_price", "last_ask_price", "last_mid_price", "direction"
-    ).distinct()
+    quote = ("last_bid_price", "last_ask_price", "last_mid_price")
+    return directed.select(*trade, *quote, "direction")
 
 
 def trades_asof_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from marketlens.sources.workspace import new_folder
 
 BACKFILL_BATCHES = 3
 
+_ROWS_PER_FILE = 100_000
+_DRAWS_PER_BATCH = 100
+
 
 def restore_files(archive: DataFrame, kinds: Sequence[str]) -> str:
     """Write archived files back out, one subfolder per kind, and return the new shared folder.
@@ -44,23 +47,30 @@ def restore_files(archive: DataFrame, kinds: Sequence[str]) -> str:
 
 
 def replay(rows: DataFrame, table: str, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """A stream that delivers all rows of the named input table in at least ``n_batches`` batches."""
+    """A stream that delivers the rows of the named input table in at least ``n_batches`` batches."""
     spark = rows.sparkSession
     landing = Folder(spark, new_folder(spark, "landing"))
-    rows_per_file = math.ceil(rows.count() / n_batches)
+    rows_per_file = min(_ROWS_PER_FILE, math.ceil(rows.count() / n_batches))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing.path)
-    return read_stream(spark, landing.path, table, max(1, len(landing.names()) // n_batches))
+    n_files = len(landing.names())
+    # Evenly sized batches, unless there are so few files that this would make too few of them.
+    files_per_batch = math.ceil(n_files / n_batches)
+    if files_per_batch * (n_batches - 1) >= n_files:
+        files_per_batch = max(1, n_files // n_batches)
+    return read_stream(spark, landing.path, table, files_per_batch)
 
 
 def in_batches(rows: DataFrame, by: str, n_batches: int = BACKFILL_BATCHES) -> list[DataFrame]:
-    """Split ``rows`` into about equal batches of ascending ``by``; equal values stay together."""
+    """Split ``rows`` into about equal batches of ascending ``by``; equal values stay together.
+
+    A fixed-size draw of values places the cuts, and every row falls into exactly one batch.
+    """
     column, data_type = F.col(by), rows.schema[by].dataType
-    shares = [number / n_batches for number in range(1, n_batches)]
-    quantiles = F.percentile_approx(column, F.lit(shares).cast("array<double>"), 100)
-    cuts = rows.agg(quantiles.cast("array<string>")).first()[0] or []
+    drawn = rows.select(by).orderBy(F.xxhash64(by)).limit(_DRAWS_PER_BATCH * n_batches)
+    (values,) = drawn.agg(F.sort_array(F.collect_list(by)).cast("array<string>")).first()
     batches = []
-    for cut in cuts:
-        is_early = column <= F.lit(cut).cast(data_type)
+    for number in range(1, n_batches if values else 1):
+        is_early = column < F.lit(values[number * len(values) // n_batches]).cast(data_type)
         batches.append(rows.where(is_early))
         rows = rows.where(~is_early)
     return [*batches, rows]

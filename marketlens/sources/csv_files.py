@@ -14,13 +14,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.parsing import percent_decode
 from marketlens.sources.workspace import materialize
 
 # The declared schema of a kind of file: each needed column and how its cells are read.
 Layout = Mapping[str, Callable[[Column], Column]]
 
 WHOLE_FILE_BYTES_SETTING = "spark.marketlens.maxWholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+DEFAULT_WHOLE_FILE_BYTES = 4 * 1024 * 1024
 NULL_CELLS = ("", "NaN")
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -29,29 +30,22 @@ _CLOSED_CELL = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 
 
 def read_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The lines of the files at ``path``, identified by their URI in ``file``.
+    """The lines of the files at ``path``, identified by ``file_name``.
 
     Small files are read whole, which needs no shuffle. Large ones are read in parallel blocks.
     """
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    is_large = F.col("_metadata.file_size") > limit
+    is_large = F.col("_metadata.file_size") > _whole_file_limit(spark)
     files = spark.read.text(str(path), wholetext=True)
-    lines = split_lines(_contents(files.where(~is_large)), layout)
+    lines = _split_lines(_contents(files.where(~is_large)), layout)
     large = spark.read.text(str(path)).where(is_large)
     return lines if large.isEmpty() else lines.unionByName(_lines_by_block(large, layout))
 
 
-def split_lines(files: DataFrame, layout: Layout) -> DataFrame:
-    """The lines of the texts in ``content``, without empty lines and a byte-order mark."""
-    identity = [name for name in files.columns if name != "content"]
-    text = F.regexp_replace("content", "\\A\ufeff", "")
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(f"{_CELL}(?:,{_CELL})*+"), 0), "")
-    return (
-        files.withColumn("lines", lines)
-        .withColumn("places", _places(F.get("lines", 0), layout))
-        .select(*identity, "places", F.posexplode_outer("lines").alias("row_no", "line"))
-        .withColumn("row_no", F.coalesce("row_no", F.lit(0)).cast("bigint"))
-    )
+def lines_of_texts(files: DataFrame, layout: Layout) -> DataFrame:
+    """The lines of the texts in ``content``. Those of large texts are spread over all tasks."""
+    is_large = F.octet_length("content") > _whole_file_limit(files.sparkSession)
+    spread = _split_lines(files.where(is_large), layout).repartition("row_no")
+    return _split_lines(files.where(~is_large), layout).unionByName(spread)
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -102,16 +96,37 @@ def judge_files(files: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
 
 def read_strictly(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The typed data lines at ``path``. A bad header or cell fails the job, saying where it is."""
-    complaint = F.format_string("cannot read row %d of %s", "row_no", "file")
-    is_data = F.when(F.col("bad_header") | F.col("bad_cells"), F.raise_error(complaint)).otherwise(
-        F.col("row_no") > 0
+    complaint = F.format_string("cannot read row %d of %s", "row_no", "file_name")
+    is_bad = F.col("bad_header") | F.col("bad_cells")
+    line = F.array(F.struct("file_name", "row_no", *layout))
+    # A filter would be pushed below the parsing, and would repeat it for every cell it tests.
+    kept = F.when(is_bad, F.raise_error(complaint)).when(F.col("row_no") > 0, line)
+    return parse_lines(read_lines(spark, path, layout), layout).select(F.inline(kept))
+
+
+def _whole_file_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+
+
+def _split_lines(files: DataFrame, layout: Layout) -> DataFrame:
+    """The lines of the texts in ``content``, without empty lines and a byte-order mark."""
+    identity = [name for name in files.columns if name != "content"]
+    text = F.regexp_replace("content", "\\A\ufeff", "")
+    lines = F.array_remove(F.regexp_extract_all(text, F.lit(f"{_CELL}(?:,{_CELL})*+"), 0), "")
+    return (
+        files.withColumn("lines", lines)
+        .withColumn("places", _places(F.get("lines", 0), layout))
+        .select(*identity, "places", F.posexplode_outer("lines").alias("row_no", "line"))
+        .withColumn("row_no", F.coalesce("row_no", F.lit(0)).cast("bigint"))
     )
-    parsed = parse_lines(read_lines(spark, path, layout), layout)
-    return parsed.where(is_data).select("file", "row_no", *layout)
 
 
 def _contents(files: DataFrame) -> DataFrame:
-    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
+    return files.select(_file_name("_metadata.file_path"), F.col("value").alias("content"))
+
+
+def _file_name(uri: str) -> Column:
+    return percent_decode(F.substring_index(uri, "/", -1)).alias("file_name")
 
 
 def _cells(line: Column) -> Column:
@@ -163,15 +178,15 @@ def _lines_by_block(text: DataFrame, layout: Layout) -> DataFrame:
             F.first("first_line").over(file.orderBy("block")).alias("header"),
             F.max("wraps").over(file).alias("wraps"),
         )
-        .withColumn("places", _places(F.col("header"), layout))
+        .withColumns({"places": _places(F.col("header"), layout), "file_name": _file_name("file")})
     )
 
     in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("arrival"))
     lines = numbered.join(blocks.where(~F.col("wraps")), ["file", "block"]).select(
-        "file", "places", (F.col("before") + in_block - 1).alias("row_no"), line
+        "file_name", "places", (F.col("before") + in_block - 1).alias("row_no"), line
     )
     wrapping = [unquote(uri) for (uri,) in blocks.where("wraps").select("file").distinct().collect()]
     if not wrapping:
         return lines
     whole = text.sparkSession.read.text(wrapping, wholetext=True)
-    return lines.unionByName(split_lines(_contents(whole), layout))
+    return lines.unionByName(_split_lines(_contents(whole), layout))

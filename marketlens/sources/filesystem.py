@@ -53,3 +53,14 @@ class Folder:
         target = self._to_path(self._root, name)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A folder with a new random name. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Delete the folder and all that was written to it."""
+        self._fs.delete(self._root, True)

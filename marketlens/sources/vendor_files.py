@@ -13,15 +13,14 @@ from marketlens.functions.parsing import (
     parse_decimal,
     parse_integer,
     parse_tick_time,
-    percent_decode,
 )
 from marketlens.sources.csv_files import (
     Layout,
     judge_files,
+    lines_of_texts,
     parse_lines,
     read_lines,
     read_strictly,
-    split_lines,
 )
 from marketlens.sources.filesystem import Folder
 from marketlens.sources.workspace import materialize
@@ -73,8 +72,7 @@ def read_delivery(spark: SparkSession, folder: str, kind: str) -> tuple[DataFram
     Both have ``file_name``. Each file also has what its name says, and a ``reason`` if rejected.
     """
     layout = LAYOUTS[kind]
-    lines = parse_lines(read_lines(spark, folder, layout), layout)
-    parsed = materialize(lines.withColumn("file_name", _file_name()).drop("file"))
+    parsed = materialize(parse_lines(read_lines(spark, folder, layout), layout))
 
     def name_part(index: int) -> Column:
         return F.regexp_extract("file_name", _FILE_NAME, index)
@@ -116,7 +114,7 @@ def audit_tick_archive(archive: DataFrame) -> DataFrame:
 def archived_lines(archive: DataFrame, kind: str, layout: Layout | None = None) -> DataFrame:
     """The lines, by ``file_id``, of one kind of file in a table that holds their ``content``."""
     files = archive.where((F.col("kind") == kind) & (F.col("content") != ""))
-    return split_lines(files.select("file_id", "content"), layout or LAYOUTS[kind])
+    return lines_of_texts(files.select("file_id", "content"), layout or LAYOUTS[kind])
 
 
 def on_date(time: Column, day: Column) -> Column:
@@ -156,13 +154,9 @@ def read_daily_prices(spark: SparkSession, path: str) -> DataFrame:
 def _read_ticks(
     spark: SparkSession, path: str, kind: str, symbol: str | None, day: date
 ) -> DataFrame:
-    name = F.regexp_replace(_file_name(), r"\.csv\z", "") if symbol is None else F.lit(symbol)
+    name = F.regexp_replace("file_name", r"\.csv\z", "") if symbol is None else F.lit(symbol)
     return (
         read_strictly(spark, path, LAYOUTS[kind])
         .withColumn("time", on_date(F.col("time"), F.lit(day)))
         .select(F.col("row_no").alias("seq"), name.alias("symbol"), *LAYOUTS[kind])
     )
-
-
-def _file_name() -> Column:
-    return percent_decode(F.substring_index("file", "/", -1))

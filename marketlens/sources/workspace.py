@@ -3,14 +3,18 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.sources.filesystem import ScratchFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -32,7 +36,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other job uses."""
-    return f"{shared_folder(spark).rstrip('/')}/marketlens/{purpose}-{uuid.uuid4().hex}"
+    folder = ScratchFolder(spark, f"{shared_folder(spark).rstrip('/')}/marketlens", purpose)
+    _scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the folders that :func:`new_folder` made inside the block.
+
+    Results are lazy and may read from those folders, so use or save them before the block ends.
+    """
+    made = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -9,11 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.functions.columns import mid_price
 from marketlens.functions.temporal import BAR_WIDTH
 from marketlens.jobs.ticks import bucket_table
-from marketlens.operators.frames import fill_defaults
-from marketlens.operators.ticks import bars
+from marketlens.operators.frames import fill_defaults, union_all
 from marketlens.operators.ticks.flow import liquidity_flow
-from marketlens.operators.ticks.selection import BUCKET, time_bucket, timed
+from marketlens.operators.ticks.selection import BUCKET, time_bucket
 from marketlens.operators.ticks.tape import build_tape, split_tape
+from marketlens.operators.ticks.totals import (
+    merge_totals,
+    quote_totals,
+    trade_totals,
+    with_closing_quote,
+    with_trade_statistics,
+)
 from marketlens.sources.store import Table
 from marketlens.sources.workspace import cached
 from marketlens.streaming.runner import start
@@ -30,14 +36,12 @@ def start_bars(
     table = bucket_table(trades.sparkSession, out_dir, "live_bars")
 
     def combine(parts: DataFrame) -> DataFrame:
-        totals = fill_defaults(bars.merge_totals(parts), {"n_trd": 0, "n_quo": 0})
-        return bars.with_closing_quote(bars.with_trade_statistics(totals))
+        totals = fill_defaults(merge_totals(parts), {"volume": 0, "n_trd": 0, "n_quo": 0})
+        return with_closing_quote(with_trade_statistics(totals))
 
     def apply_batch(tape: DataFrame, batch: int) -> None:
         new_trades, new_quotes = split_tape(tape)
-        parts = bars.trade_totals(new_trades, width).unionByName(
-            bars.quote_totals(new_quotes, width), allowMissingColumns=True
-        )
+        parts = union_all([trade_totals(new_trades, width), quote_totals(new_quotes, width)])
         table.merge(parts, combine, batch)
 
     return start(build_tape(trades, quotes), apply_batch, f"{table.path}/checkpoint", every)
@@ -59,7 +63,7 @@ def start_liquidity_flow(
     table = bucket_table(trades.sparkSession, out_dir, "live_flow")
 
     def apply_batch(tape: DataFrame, batch: int) -> None:
-        log.append(tape, batch)
+        log.append(tape, batch, rebalance=False)
         with cached(tape.select(*BUCKET).distinct()) as touched:
             stored = log.read(log.partitions_of(touched))
             with cached(stored.join(touched, list(BUCKET), "left_semi")) as ticks:
@@ -76,18 +80,15 @@ def start_latest_quotes(
     table = Table(quotes.sparkSession, f"{out_dir}/latest_quotes")
 
     def combine(parts: DataFrame) -> DataFrame:
-        newest = (F.max(name).alias(name) for name in parts.columns if name != "symbol")
-        return bars.with_closing_quote(parts.groupBy("symbol").agg(*newest)).withColumns(
+        return with_closing_quote(merge_totals(parts, ["symbol"])).withColumns(
             {
                 "mid_price": mid_price(),
-                "last_time": F.col("last_tick.time"),
-                "last_seq": F.col("last_tick.seq"),
+                "last_time": F.col("last_quote.time"),
+                "last_seq": F.col("last_quote.seq"),
             }
         )
 
     def apply_batch(new_quotes: DataFrame, batch: int) -> None:
-        last_tick = F.max(F.struct("time", "seq")).alias("last_tick")
-        parts = new_quotes.groupBy("symbol").agg(*bars.last_quote_values(), last_tick)
-        table.merge(parts, combine, batch)
+        table.merge(quote_totals(new_quotes, timedelta(days=1)).drop("bucket_end"), combine, batch)
 
-    return start(timed(quotes), apply_batch, f"{table.path}/checkpoint", every)
+    return start(quotes, apply_batch, f"{table.path}/checkpoint", every)

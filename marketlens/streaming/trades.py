@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.temporal import BAR_WIDTH, bucket_date
-from marketlens.operators.ticks.bars import merge_totals, trade_totals
 from marketlens.operators.ticks.selection import regular_trades, timed, untimed
+from marketlens.operators.ticks.totals import merge_totals, trade_totals
 from marketlens.sources.store import Table
 from marketlens.streaming.runner import start
 
