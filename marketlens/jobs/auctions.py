@@ -91,7 +91,8 @@ def resume_load(responses: DataFrame, out_dir: str) -> DataFrame:
         for feed, state, part in states
     )
     counts = (
-        F.count_if(F.col("state") == name).alias(name) for name in ("n_before", "n_added", "n_after")
+        F.count_if(F.col("state") == name).alias(name)
+        for name in ("n_before", "n_added", "n_after")
     )
     return rows.groupBy("target", "issuer", "version").agg(*counts)
 

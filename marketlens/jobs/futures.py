@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs.ledger import file_ledger, with_earlier_files
+from marketlens.jobs.parallel import side_by_side
 from marketlens.operators.futures.panel import (
     PRICE_KEY,
     as_deliveries,
@@ -69,8 +70,11 @@ def run_futures_job(spark: SparkSession, in_dir: str, out_dir: str, n: int = 3)
 
     Returns the stored series, ``n`` of each kind per product.
     """
-    contracts = load_contract_files(spark, f"{in_dir}/ref", out_dir)
-    prices = load_price_files(spark, f"{in_dir}/price", out_dir)
+    contracts, prices = side_by_side(
+        spark,
+        lambda: load_contract_files(spark, f"{in_dir}/ref", out_dir),
+        lambda: load_price_files(spark, f"{in_dir}/price", out_dir),
+    )
     series = publish(continuous_series(contract_panel(contracts, prices), n), out_dir, "series")
     publish(roll_markers(series), out_dir, "roll_dates")
     return series

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.temporal import BAR_WIDTH, bucket_date
 from marketlens.jobs.ledger import file_ledger, with_earlier_files
+from marketlens.jobs.parallel import side_by_side
 from marketlens.operators.ticks.bars import bars
 from marketlens.operators.ticks.flow import liquidity_flow
 from marketlens.operators.ticks.selection import SESSION
@@ -62,17 +63,23 @@ def run_tick_job(
 
     Only the sessions in the delivery are computed again.
     """
-    sessions = set()
-    for kind in TICK_KINDS:
-        sessions.update(load_tick_files(spark, f"{in_dir}/{kind}", out_dir, kind))
+    trade_sessions, quote_sessions = side_by_side(
+        spark,
+        lambda: load_tick_files(spark, f"{in_dir}/trade", out_dir, "trade"),
+        lambda: load_tick_files(spark, f"{in_dir}/quote", out_dir, "quote"),
+    )
+    sessions = {*trade_sessions, *quote_sessions}
     trades, quotes = (
         tick_table(spark, out_dir, kind).read(sessions).withColumnRenamed("row_no", "seq")
         for kind in TICK_KINDS
     )
     bar_table = bucket_table(spark, out_dir, "bars")
     flow_table = bucket_table(spark, out_dir, "liquidity_flow")
-    bar_table.replace(sessions, bars(trades, quotes, width))
-    flow_table.replace(sessions, liquidity_flow(trades, quotes, width))
+    side_by_side(
+        spark,
+        lambda: bar_table.replace(sessions, bars(trades, quotes, width)),
+        lambda: flow_table.replace(sessions, liquidity_flow(trades, quotes, width)),
+    )
     return bar_table.read(), flow_table.read()
 
 

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.skew import task_count
 from marketlens.sources.workspace import materialize
 
 _SKETCH_WORDS = 8
@@ -65,8 +66,14 @@ def _candidates(vectors: DataFrame, threshold: float, miss_rate: float) -> DataF
 
     # A crowded cell is cut into tiles, each of which meets the whole cell in a task of its own.
     n_tiles = F.ceil(F.col("count") / _SYMBOLS_PER_TILE)
-    left = shared.withColumn("tile", F.pmod(F.xxhash64("symbol"), n_tiles)).alias("a")
-    right = shared.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1))).alias("b")
+    tile = ["band", "cell", "tile"]
+    left, right = (
+        shared.withColumn("tile", tiles).repartition(task_count(vectors), *tile)
+        for tiles in (
+            F.pmod(F.xxhash64("symbol"), n_tiles),
+            F.explode(F.sequence(F.lit(0), n_tiles - 1)),
+        )
+    )
 
     differing_bits = sum(
         F.bit_count(F.col("a.sketch")[word].bitwiseXOR(F.col("b.sketch")[word]))
@@ -75,7 +82,8 @@ def _candidates(vectors: DataFrame, threshold: float, miss_rate: float) -> DataF
     expected = _SKETCH_BITS * separation
     limit = expected + _SKETCH_DEVIATIONS * math.sqrt(expected * (1 - separation))
     return (
-        left.join(right.hint("merge"), ["band", "cell", "tile"])
+        left.alias("a")
+        .join(right.alias("b").hint("merge"), tile)
         .where((F.col("a.symbol") < F.col("b.symbol")) & (differing_bits <= limit))
         .select(F.col("a.symbol").alias("symbol_a"), F.col("b.symbol").alias("symbol_b"))
         .distinct()

@@ -11,8 +11,9 @@ from marketlens.sources.workspace import cached, materialize
 
 PROFILE = ("log_spread", "log_depth", "log_quotes")
 
-_IQR_PER_DEVIATION = 1.349
-_MIN_SCALE_SHARE = 0.1
+# The central 95 percent of a normal distribution span this many standard deviations.
+_CENTRAL_QUANTILES = (0.025, 0.5, 0.975)
+_CENTRAL_DEVIATIONS = 3.92
 
 
 def liquidity_profiles(quotes: DataFrame) -> DataFrame:
@@ -82,26 +83,23 @@ def _bucket_features() -> dict[str, Column]:
 def anomaly_scores(bars: DataFrame, flow_totals: DataFrame) -> DataFrame:
     """Score every bucket by how far its bar and liquidity flow lie from its symbol's normal.
 
-    Each feature is measured from its median in units of its interquartile range, neither of which
-    the anomalies themselves can drag along. ``score`` is the root mean square of these deviations,
-    about 1 for an ordinary bucket, and ``percentile`` its rank within the symbol. ``top_feature``
-    and ``top_deviation`` say what stands out most.
+    Each feature is measured from its median, in units taken from the range of its central 95
+    percent; rare anomalies drag neither along. ``score`` is the root mean square of these
+    deviations, about 1 for an ordinary bucket, and ``percentile`` its rank within the symbol.
+    ``top_feature`` and ``top_deviation`` say what stands out most.
     """
     symbol = Window.partitionBy("symbol")
     features = _bucket_features()
 
     def deviation(name: str) -> Column:
-        quartiles = F.col(f"{name}_quartiles")
-        # A feature that mostly has one value has no interquartile range to measure by.
-        scale = F.greatest(
-            (quartiles[2] - quartiles[0]) / _IQR_PER_DEVIATION,
-            _MIN_SCALE_SHARE * F.col(f"{name}_sd"),
-        )
-        return F.coalesce(F.try_divide(F.col(name) - quartiles[1], scale), F.lit(0.0))
+        low, median, high = (F.col(f"{name}_usual")[index] for index in range(3))
+        # A feature that nearly always has one value has no central range to measure by.
+        scale = F.coalesce(F.when(low < high, (high - low) / _CENTRAL_DEVIATIONS), f"{name}_sd")
+        return F.coalesce(F.try_divide(F.col(name) - median, scale), F.lit(0.0))
 
     normal = {}
     for name in features:
-        normal[f"{name}_quartiles"] = F.percentile_approx(name, [0.25, 0.5, 0.75]).over(symbol)
+        normal[f"{name}_usual"] = F.percentile_approx(name, _CENTRAL_QUANTILES).over(symbol)
         normal[f"{name}_sd"] = F.stddev_pop(name).over(symbol)
     by_size = (
         F.struct(F.abs(name).alias("size"), F.lit(name).alias("name"), F.col(name).alias("value"))

@@ -1,10 +1,13 @@
 """Learning who initiated a trade from audited examples.
 
-The evidence is where the price lies in the spread, what the simple rules say, and on which side
-the neighbouring trades fell, because order flow persists. All of it is coarse, so the training set
-reduces to a table of at most a few thousand counts, however many trades were audited.
+The clues are what the simple rules say and on which side the neighbouring trades fell, because
+order flow persists. How much each clue counts depends on where the price lies in the spread. All
+of this is coarse, so the training set reduces to a few thousand counts however many trades were
+audited.
 """
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -16,64 +19,60 @@ from marketlens.operators.ticks.direction import direction_benchmarks, side_agai
 from marketlens.operators.ticks.selection import SESSION
 from marketlens.sources.workspace import cached, materialize
 
-FEATURES = ("inside", "beyond", "quote_side", "bucket_side", "tick_side", "prev_side", "next_side")
+CLUES = ("quote_side", "bucket_side", "tick_side", "prev_side", "next_side")
 
-_STEPS_PER_HALF_SPREAD = 4
+# Where a price can lie, each place with its greatest distance from the mid in half spreads.
+PLACES = {"middle": 0.125, "inside": 0.875, "at_quote": 1.125, "outside": 4.0, "far": math.inf}
 
 
 def side_features(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each distinct timed trade with ``FEATURES``: positive for buying, 0 for no evidence."""
-    price, offset = F.col("price"), F.col("offset")
+    """Each distinct timed trade with its ``place`` and ``CLUES``: 1 to buy, -1 to sell, or 0."""
+    price, place = F.col("price"), F.col("place")
     excess = price - F.col("carried_mid")
     half_spread = (F.col("carried_ask") - F.col("carried_bid")) / 2
-    half_spreads = F.when(half_spread > 0, excess / half_spread).otherwise(2 * F.signum(excess))
-    steps = F.rint(F.coalesce(half_spreads, F.lit(0.0)) * _STEPS_PER_HALF_SPREAD)
+    places = (F.when(F.abs(excess) <= half_spread * limit, name) for name, limit in PLACES.items())
     placed = materialize(
-        direction_benchmarks(trades, quotes).withColumns(
-            {
-                "offset": _clip(steps / _STEPS_PER_HALF_SPREAD, 2),
-                "time_back": micros_between("time", F.col("session_date").cast("timestamp_ntz")),
-                "seq_back": F.bitwise_not("seq"),
-            }
-        )
-    )
-
-    known_side = latest(F.when(offset != 0, F.signum(offset)))
-    before = look_back(placed, SESSION, {"prev_side": known_side}).drop("copies")
-    both = look_back(before, SESSION, {"next_side": known_side}, order=("time_back", "seq_back"))
-    return (
-        both.withColumns(
-            {
-                "inside": _clip(offset, 1),
-                "beyond": offset - _clip(offset, 1),
-                "quote_side": F.signum(offset),
-                "bucket_side": F.signum(price - F.col("bucket_mid")),
-                "tick_side": F.signum(price - F.col("tick")),
-            }
+        direction_benchmarks(trades, quotes)
+        .withColumn("place", F.coalesce(*places, F.lit("far")))
+        .select(
+            *SESSION,
+            "time",
+            "seq",
+            place,
+            side_against("bucket_mid").alias("mid_rule"),
+            F.when(place != "middle", F.signum(excess)).alias("quote_side"),
+            F.signum(price - F.col("bucket_mid")).alias("bucket_side"),
+            F.signum(price - F.col("tick")).alias("tick_side"),
+            micros_between("time", F.col("session_date").cast("timestamp_ntz")).alias("time_back"),
+            F.bitwise_not("seq").alias("seq_back"),
         )
-        .fillna(0.0, list(FEATURES))
-        .select("seq", *SESSION, side_against("bucket_mid").alias("mid_rule"), *FEATURES)
     )
+    neighbour = latest("quote_side")
+    before = look_back(placed, SESSION, {"prev_side": neighbour}).drop("copies")
+    both = look_back(before, SESSION, {"next_side": neighbour}, order=("time_back", "seq_back"))
+    return both.fillna(0.0, list(CLUES)).select("seq", *SESSION, "mid_rule", place, *CLUES)
 
 
 def fit_side_model(labelled: DataFrame) -> dict[str, float]:
-    """Logistic weights for trades with ``FEATURES`` and a ``side``; all 0 if there are none."""
+    """Logistic weights, by place and clue, from trades with a ``side``; all 0 without any."""
+    terms = _terms()
     is_buy = (F.col("side") == "buy").cast("double").alias("label")
-    counts = labelled.groupBy(*FEATURES, is_buy).count()
+    counts = labelled.groupBy("place", *CLUES, is_buy).count()
     # The few counts are put in one fixed order, so the same labels give the very same weights.
     with cached(counts.repartition(1).sortWithinPartitions(*counts.columns)) as cells:
         if cells.isEmpty():
-            return dict.fromkeys(FEATURES, 0.0)
-        examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells)
+            return dict.fromkeys(terms, 0.0)
+        assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
         learner = LogisticRegression(
-            weightCol="count", family="binomial", fitIntercept=False, regParam=1e-3, tol=1e-4
+            weightCol="count", family="binomial", fitIntercept=False, regParam=2e-3, tol=1e-4
         )
-        return dict(zip(FEATURES, map(float, learner.fit(examples).coefficients.toArray())))
+        model = learner.fit(assembler.transform(cells.withColumns(terms)))
+    return dict(zip(terms, map(float, model.coefficients.toArray())))
 
 
 def predict_sides(features: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Add ``buy_probability`` and the likelier ``side``."""
-    log_odds = sum(weight * F.col(name) for name, weight in weights.items())
+    log_odds = sum(weights[name] * term for name, term in _terms().items())
     return features.withColumn("buy_probability", 1 / (1 + F.exp(-log_odds))).withColumn(
         "side", F.when(F.col("buy_probability") >= 0.5, "buy").otherwise("sell")
     )
@@ -98,5 +97,9 @@ def side_accuracy(predictions: DataFrame, sides: DataFrame) -> DataFrame:
     )
 
 
-def _clip(value: Column, limit: float) -> Column:
-    return F.greatest(F.lit(-limit), F.least(F.lit(limit), value))
+def _terms() -> dict[str, Column]:
+    return {
+        f"{place}_{clue}": F.when(F.col("place") == place, F.col(clue)).otherwise(0.0)
+        for place in PLACES
+        for clue in CLUES
+    }

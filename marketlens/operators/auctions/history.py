@@ -62,7 +62,7 @@ def change_history(results: DataFrame) -> DataFrame:
 
 
 def results_as_of(results: DataFrame, cutoff: datetime | Column) -> DataFrame:
-    """Each auction's yield and price as known at ``cutoff``, and whether they were revised since."""
+    """Each auction's yield and price as known at ``cutoff``, and whether they changed since."""
     cutoff = timestamp(cutoff) if isinstance(cutoff, datetime) else cutoff
     record, then, now = _by_recency("high_yield", "high_price"), F.col("then"), F.col("now")
     same_yield = then["high_yield"].eqNullSafe(now["high_yield"])

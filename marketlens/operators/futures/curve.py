@@ -18,7 +18,10 @@ def _live(panel: DataFrame) -> DataFrame:
 
 
 def calendar_spreads(panel: DataFrame) -> DataFrame:
-    """Spread and annualised carry between neighbouring expiries; the smallest code stands for each."""
+    """Spread and annualised carry between neighbouring expiries.
+
+    Of several contracts with one expiry, only the smallest code counts.
+    """
     curve = Window.partitionBy(*DAY).orderBy("days", "ts_code")
     near, far, spread = F.col("close"), F.col("far_close"), F.col("spread")
     shape = F.when(spread > 0, "contango").when(spread < 0, "backwardation").otherwise("flat")

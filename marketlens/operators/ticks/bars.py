@@ -122,7 +122,8 @@ def fill_empty_buckets(rows: DataFrame, width: timedelta = BAR_WIDTH) -> DataFra
         covered = F.col("bucket_end").between(F.col(f"{count}_from"), F.col(f"{count}_to"))
         zeros |= {name: F.coalesce(name, F.when(covered, 0)) for name in _ZERO_WHEN_SILENT[count]}
 
-    dated = rows if "session_date" in rows.columns else rows.withColumn("session_date", bucket_date())
+    is_dated = "session_date" in rows.columns
+    dated = rows if is_dated else rows.withColumn("session_date", bucket_date())
     return (
         repeat_through_gaps(dated.withColumns(spans), width)
         .withColumns({name: F.when(~F.col("is_gap"), F.col(name)) for name in values})

@@ -106,7 +106,9 @@ def direction_benchmarks(
 
 def rule_accuracy(trades: DataFrame, quotes: DataFrame, sides: DataFrame) -> DataFrame:
     """How often each direction rule agrees with the audited side, per symbol."""
-    calls = (F.struct(F.lit(rule).alias("rule"), side_against(rule).alias("call")) for rule in RULES)
+    calls = (
+        F.struct(F.lit(rule).alias("rule"), side_against(rule).alias("call")) for rule in RULES
+    )
     call, side = F.col("call"), F.col("side")
     return (
         direction_benchmarks(trades, quotes)

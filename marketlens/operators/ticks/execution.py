@@ -78,8 +78,8 @@ def trades_outside_quotes(
 ) -> DataFrame:
     """Trades priced outside every sound quote that stood during the ``span`` before them."""
     trades = regular_trades(trades)
-    price = F.col("price")
-    breach = F.when(price < F.col("lowest_bid"), "below").when(price > F.col("highest_ask"), "above")
+    price, low, high = F.col("price"), F.col("lowest_bid"), F.col("highest_ask")
+    breach = F.when(price < low, "below").when(price > high, "above")
     return (
         trades.distinct()
         .join(_quote_range(trades, sound_quotes(quotes), span), [*SESSION, "time"])

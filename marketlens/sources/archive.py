@@ -47,7 +47,7 @@ def restore_files(archive: DataFrame, kinds: Sequence[str]) -> str:
 
 
 def replay(rows: DataFrame, table: str, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """A stream that delivers the rows of the named input table in at least ``n_batches`` batches."""
+    """A stream that delivers rows of the named input table in at least ``n_batches`` batches."""
     spark = rows.sparkSession
     landing = Folder(spark, new_folder(spark, "landing"))
     rows_per_file = min(_ROWS_PER_FILE, math.ceil(rows.count() / n_batches))

@@ -14,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.parsing import percent_decode
+from marketlens.functions.parsing import matches, percent_decode
 from marketlens.sources.workspace import materialize
 
 # The declared schema of a kind of file: each needed column and how its cells are read.
@@ -162,7 +162,7 @@ def _lines_by_block(text: DataFrame, layout: Layout) -> DataFrame:
         F.monotonically_increasing_id().alias("arrival"),
         F.col("value").alias("line"),
     )
-    leaves_quote_open = line.contains('"') & ~line.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")
+    leaves_quote_open = line.contains('"') & ~matches(line, f"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
     file = Window.partitionBy("file")
     blocks = materialize(
         numbered.groupBy("file", "block")
@@ -185,8 +185,8 @@ def _lines_by_block(text: DataFrame, layout: Layout) -> DataFrame:
     lines = numbered.join(blocks.where(~F.col("wraps")), ["file", "block"]).select(
         "file_name", "places", (F.col("before") + in_block - 1).alias("row_no"), line
     )
-    wrapping = [unquote(uri) for (uri,) in blocks.where("wraps").select("file").distinct().collect()]
+    wrapping = blocks.where("wraps").select("file").distinct().collect()
     if not wrapping:
         return lines
-    whole = text.sparkSession.read.text(wrapping, wholetext=True)
+    whole = text.sparkSession.read.text([unquote(uri) for (uri,) in wrapping], wholetext=True)
     return lines.unionByName(_split_lines(_contents(whole), layout))

@@ -93,7 +93,7 @@ def read_delivery(spark: SparkSession, folder: str, kind: str) -> tuple[DataFram
 
 
 def with_tick_status(files: DataFrame) -> DataFrame:
-    """Add ``status``: the reason for rejection, else ``replaced`` by a later file, else ``loaded``."""
+    """Add ``status``: why a file is rejected, or ``replaced`` by a later one, or ``loaded``."""
     slot = ["symbol", "session_date", "kind"]
     newest = files.where(F.isnull("reason")).groupBy(*slot).agg(F.max("file_id").alias("newest"))
     standing = F.when(F.col("file_id") < F.col("newest"), "replaced").otherwise("loaded")

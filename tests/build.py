@@ -88,5 +88,6 @@ def feed_run(
         body = json.dumps(content) if isinstance(content, list | tuple) else content
         for kind in SECURITY_TYPES:
             answer = (status, body) if kind == "Note" else (200, "[]")
-            responses.append((100 * day + len(responses), issuer, fetched(day), feed, kind, *answer))
+            response_id = 100 * day + len(responses)
+            responses.append((response_id, issuer, fetched(day), feed, kind, *answer))
     return responses

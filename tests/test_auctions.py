@@ -87,7 +87,8 @@ def test_a_new_version_appends_and_a_rerun_does_not(spark, tmp_path):
         (fetched(2), 1, json.dumps(listed[:1])),
     ]
     assert stored(spark, tmp_path, "upcoming") == []
-    assert rows_of(report.where("NOT accepted"), "fetched_at", "reason") == [(fetched(3), "bad_body")]
+    rejected = report.where("NOT accepted")
+    assert rows_of(rejected, "fetched_at", "reason") == [(fetched(3), "bad_body")]
 
 
 def test_records_can_keep_only_their_own_json(spark, tmp_path):
@@ -209,7 +210,8 @@ def test_the_implied_yield_recovers_the_rate_that_gave_the_price(spark):
         for coupon in (0.0, 3.5):
             for years in (1, 30, 100):
                 discounts = [(1 + rate / 200) ** -k for k in range(1, 2 * years + 1)]
-                bonds.append((rate, coupon / 2 * sum(discounts) + 100 * discounts[-1], coupon, years))
+                price = coupon / 2 * sum(discounts) + 100 * discounts[-1]
+                bonds.append((rate, price, coupon, years))
     priced = frame(spark, "rate DOUBLE, price DOUBLE, coupon DOUBLE, years INT", bonds)
     solved = rows_of(priced.select("rate", implied_yield("price", "coupon", "years").alias("y")))
     assert [found for _, found in solved] == pytest.approx([rate for rate, _ in solved], abs=1e-8)

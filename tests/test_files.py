@@ -67,7 +67,7 @@ def test_cells_are_read_strictly(spark, parse, good, bad):
 def test_dialects_do_not_matter(either_reader, spark, tmp_path):
     dialects = {
         "plain.csv": f"{HEADER}09:30:00.1,1.5,10\n09:29:00.0,,\n",
-        "windows.csv": "﻿\r\nvolume,time,price\r\n\r\n10,09:30:00.1,1.5\r\nNaN,09:29:00.0",
+        "windows.csv": "\N{BYTE ORDER MARK}\r\nvolume,time,price\r\n\r\n10,09:30:00.1,1.5\r\nNaN,09:29:00.0",
         "quoted.csv": ',"price",note,"time",volume\n0,"1.5","a, ""b""",9:30:00.100,"10"\n'
         '1,"",é,"09:29:00.0","NaN",surplus\n',
         "wrapped 100%.csv": 'note,time,price,volume\n"two\n\nlines",09:30:00.1,1.5,10\n'
@@ -113,7 +113,8 @@ def test_faulty_files_are_quarantined_whole_with_a_reason(either_reader, spark,
         "notes.csv": good,
     }
     load_tick_files(spark, deliver(tmp_path / "in", files), tmp_path, "trade")
-    assert rows_of(tick_table(spark, tmp_path, "trade").read(), "file_id", "time") == [(1, at("09:30"))]
+    stored = tick_table(spark, tmp_path, "trade").read()
+    assert rows_of(stored, "file_id", "time") == [(1, at("09:30"))]
     rejected = quarantined_files(spark, tmp_path, "trade")
     assert rows_of(rejected, "file_id", "reason", "n_rows", "n_bad_rows", "first_bad_row") == [
         (2, "bad_cells", 3, 2, 2),
@@ -152,7 +153,7 @@ def test_any_symbol_survives_being_a_file_name(spark, tmp_path):
 
 
 def test_an_archive_is_audited_in_place(either_reader, spark):
-    contents = [None, "", "﻿", "\n", HEADER, f"{HEADER},,\n", f"{HEADER} \n"]
+    contents = [None, "", "\N{BYTE ORDER MARK}", "\n", HEADER, f"{HEADER},,\n", f"{HEADER} \n"]
     files = [(i, "X", SESSION_DAY, "trade", content) for i, content in enumerate(contents)]
     audit = vendor_files.audit_tick_archive(frame(spark, TICK_FILES, files))
     assert [row[1:] for row in rows_of(audit, "file_id", "status", "n_rows")] == [

@@ -55,7 +55,8 @@ def panel(contracts, prices):
 
 
 def test_nearest_expiry_series(panel):
-    result = rows_of(series.nearest_expiry_series(panel), "series", "trade_date", "is_roll", "px_adj")
+    built = series.nearest_expiry_series(panel)
+    result = rows_of(built, "series", "trade_date", "is_roll", "px_adj")
     assert [label for label, *_ in result] == ["c1"] * 5 + ["c2"] * 5 + ["c3"] * 5
     assert [is_roll for *_, is_roll, _ in result] == [True, False, False, True, False] * 3
     c1 = [102, 102, 104.04, 107, 108]
@@ -153,4 +154,5 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tmp_path):
     expected = rows_of(rebuild(delivered))
     assert rows_of(table.read()) != expected
     for _ in range(2):
-        assert rows_of(refresh_series(table, listed, delivered, delivered.where(is_new))) == expected
+        refreshed = refresh_series(table, listed, delivered, delivered.where(is_new))
+        assert rows_of(refreshed) == expected

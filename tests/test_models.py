@@ -120,11 +120,10 @@ def test_volume_forecasts_beat_the_usual_level_on_the_held_out_day(spark, data_d
 
 def test_a_forecast_ignores_trades_from_its_own_bar_on(spark):
     noon = at("12:00", day(3))
-    history = [
-        (100 * number + slot, symbol, at("09:30", day(number)) + timedelta(minutes=7 * slot), 1.0, size)
-        for number, slot in itertools.product(range(4), range(50))
-        for symbol, size in [("AB"[slot % 2], 1 + slot * slot % 17 * (1 + number))]
-    ]
+    history = []
+    for number, step in itertools.product(range(4), range(50)):
+        time = at("09:30", day(number)) + timedelta(minutes=7 * step)
+        history.append((len(history), "AB"[step % 2], time, 1.0, 1 + step**2 % 17 * (1 + number)))
     surge = [(-1, "A", noon, 1.0, 10**9), (-2, "NEW", noon, 1.0, 5), (-3, "B", None, NAN, None)]
 
     def morning(trades):
@@ -184,7 +183,8 @@ def test_a_planted_price_spike_gets_the_top_anomaly_score(spark):
     trades = frame(
         spark, TRADES, [*prints, (-1, "X", at("12:02"), 13.0, 100), (-2, "Y", times[0], NAN, None)]
     )
-    book = frame(spark, QUOTES, [(s, "X", t, p - 0.01, 100, p + 0.01, 100) for s, _, t, p, _ in prints])
+    around = [(seq, "X", time, p - 0.01, 100, p + 0.01, 100) for seq, _, time, p, _ in prints]
+    book = frame(spark, QUOTES, around)
     totals = flow.flow_totals(flow.liquidity_flow(trades, book))
     scores = to_pandas(liquidity.anomaly_scores(bars.bars(trades, book), totals))
     top = scores.loc[scores.score.idxmax()]
@@ -249,7 +249,7 @@ def test_yield_curves_equal_a_least_squares_solution(spark):
         "FEW": [1, 1, 2, 3, 5],
     }
     draw = np.random.default_rng(0)
-    rows = [(name, at("06:00"), float(t), draw.normal(4, 0.2)) for name in terms for t in terms[name]]
+    rows = [(name, at("06:00"), t, draw.normal(4, 0.2)) for name in terms for t in terms[name]]
     schema = "issuer STRING, version TIMESTAMP_NTZ, term_years DOUBLE, high_yield DOUBLE"
 
     def loadings(years):

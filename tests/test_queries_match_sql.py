@@ -10,6 +10,7 @@ import pytest
 from marketlens.operators.skew import MIN_HOT_ROWS_SETTING
 from marketlens.plans import auctions, auctions_sql, futures, models, ticks
 from marketlens.plans.catalog import all_queries, sql_of
+from marketlens.sources.workspace import scratch_scope
 from tests.compare import assert_same_rows, run_sql
 from tests.markets import write_market
 
@@ -23,8 +24,13 @@ ON_MARKET = [
 
 def run_all(spark, names: Iterable[str], folder: str) -> dict[str, Future]:
     """Small queries spend their time being planned, so several are run at once."""
+
+    def run(name: str) -> pa.Table:
+        with scratch_scope():
+            return EXACT[name](spark, folder).toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda n: EXACT[n](spark, folder).toArrow(), name) for name in names}
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module")

@@ -68,10 +68,10 @@ def test_sparse_bars_of_another_width(trades, quotes):
 
 
 def test_nights_are_not_filled(spark, quotes):
-    monday = date(2024, 3, 11)
-    late = frame(spark, TRADES, [(1, "X", at("23:59"), 1.0, 1), (2, "X", at("09:30", monday), 1.0, 1)])
-    result = bars.bars(late, quotes.limit(0))
-    assert rows_of(result, "bucket_end") == [(at("00:00", date(2024, 3, 9)),), (at("09:35", monday),)]
+    saturday, monday = date(2024, 3, 9), date(2024, 3, 11)
+    rows = [(1, "X", at("23:59"), 1.0, 1), (2, "X", at("09:30", monday), 1.0, 1)]
+    result = bars.bars(frame(spark, TRADES, rows), quotes.limit(0))
+    assert rows_of(result, "bucket_end") == [(at("00:00", saturday),), (at("09:35", monday),)]
 
 
 @pytest.mark.parametrize(("price", "size"), [(NAN, 5), (None, 5), (2.0, None)])
@@ -146,7 +146,8 @@ def test_the_second_before_a_trade_includes_both_ends(spark):
     ]
     clocks = ("09:30:02.5", "09:30:02.500001", "09:30:03.999999", "09:30:04")
     prints = [(seq, "X", at(clock), 15.0, 1) for seq, clock in enumerate(clocks)]
-    result = execution.trades_outside_quotes(frame(spark, TRADES, prints), frame(spark, QUOTES, book))
+    ticks_in = frame(spark, TRADES, prints), frame(spark, QUOTES, book)
+    result = execution.trades_outside_quotes(*ticks_in)
     assert rows_of(result, "seq", "highest_ask", "breach") == [(1, 11, "above"), (2, 11, "above")]
 
 
