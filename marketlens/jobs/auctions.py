@@ -1,23 +1,26 @@
 """From saved feed responses to the append-only ``auctioned`` and ``upcoming`` tables."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.jobs.parallel import side_by_side
 from marketlens.operators.auctions.feed import FEEDS, FIELDS, RUN
 from marketlens.operators.auctions.issuance import SECURITY_COLUMNS, as_sightings, merge_sightings
 from marketlens.operators.auctions.records import (
     accepted_records,
-    accepted_responses,
     attach_blob,
     audit_runs,
     check_responses,
     explode_records,
     project_auction_columns,
+    stamp_version,
 )
 from marketlens.operators.auctions.validation import SNAPSHOT_KEY, validate_runs
 from marketlens.operators.frames import union_all
 from marketlens.sources.store import Table
-from marketlens.sources.workspace import cached
+from marketlens.sources.workspace import materialize
 
 
 def _month(column: str) -> Column:
@@ -48,36 +51,49 @@ def ingest_auctions(
     Records that are already stored are skipped, so a stopped load is finished by repeating it.
     """
     spark = responses.sparkSession
+    runs = audit_runs(check_responses(responses, FIELDS), ["records", "body"], feeds)
+    audit = [name for name in runs.columns if name != "responses"]
+    staged = materialize(
+        runs.withColumn("one", F.explode("responses")).select(
+            *audit, "one.feed", "one.request_type", "one.records", "one.body"
+        )
+    )
+    if strict:
+        validate_runs(staged.select(*audit).distinct(), responses)
+
+    accepted = attach_blob(stamp_version(staged.where("accepted")), blob)
+    side_by_side(spark, *(partial(append_snapshots, accepted, out_dir, feed) for feed in feeds))
     report = run_table(spark, out_dir)
-    with cached(audit_runs(check_responses(responses, FIELDS), ["records", "body"])) as runs:
-        if strict:
-            validate_runs(runs, responses)
-        accepted = attach_blob(accepted_responses(runs), blob)
-        for feed in feeds:
-            append_snapshots(accepted, snapshot_table(spark, out_dir, feed), feed)
-        report.merge(runs.drop("responses"), _keep_fullest_audit)
+    report.merge(staged.select(*audit), _keep_fullest_audit)
     return report.read()
 
 
-def append_snapshots(accepted: DataFrame, table: Table, feed: str) -> None:
-    """Append one feed's records from accepted responses, except those whose key is stored.
-
-    A whole-response blob is repeated on each record, so it is attached after the last shuffle.
-    """
+def append_snapshots(accepted: DataFrame, out_dir: str, feed: str) -> None:
+    """Append one feed's records from accepted responses, except those whose key is stored."""
+    table = snapshot_table(accepted.sparkSession, out_dir, feed)
     responses = accepted.where(F.col("feed") == feed)
-    if not table.exists():
-        records = explode_records(responses)
-    else:
-        stored = table.read(table.partitions_of(responses)).select(*SNAPSHOT_KEY).alias("stored")
-        is_stored = [F.col(f"new.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in SNAPSHOT_KEY]
-        records = explode_records(responses.drop("blob")).alias("new")
-        records = records.join(stored.distinct(), is_stored, "left_anti")
-        if "blob" in responses.columns:
-            response = ["issuer", "version", "request_type"]
-            records = records.join(responses.select(*response, "blob").hint("merge"), response)
+    records = explode_records(responses)
+    if table.exists():
+        nearby = table.read(table.partitions_of(responses))
+        stored = nearby.join(responses, ["issuer", "version"], "left_semi")
+        if not stored.isEmpty():
+            records = _records_not_in(stored, responses)
     table.append(project_auction_columns(records, feed), rebalance=False)
 
 
+def _records_not_in(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """A whole-response blob is repeated on each record, so it joins them after the comparison."""
+    keys = stored.select(*SNAPSHOT_KEY).distinct().alias("stored")
+    is_stored = [F.col(f"new.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in SNAPSHOT_KEY]
+    candidates = explode_records(responses.drop("blob")).alias("new")
+    records = candidates.join(keys, is_stored, "left_anti")
+    if "blob" in records.columns:
+        return records
+    response = ["issuer", "version", "request_type"]
+    # Bodies compress so well that their size on disk must not decide on a broadcast.
+    return records.join(responses.select(*response, "blob").hint("merge"), response)
+
+
 def resume_load(responses: DataFrame, out_dir: str) -> DataFrame:
     """Finish a load that stopped, and account for it: rows before, added and after, per version."""
     tables = {feed: snapshot_table(responses.sparkSession, out_dir, feed) for feed in FEEDS}

@@ -77,13 +77,16 @@ def check_responses(responses: DataFrame, columns: Iterable[str] = ()) -> DataFr
     )
 
 
-def audit_runs(checked: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def audit_runs(
+    checked: DataFrame, carry: Sequence[str] = (), feeds: Sequence[str] = FEEDS
+) -> DataFrame:
     """One row per run with its summed counts, whether it is ``accepted``, and else the ``reason``.
 
     A run is accepted only if all ten responses are there and faultless. ``responses`` lists them,
-    each with the columns named in ``carry``.
+    those of ``feeds`` with the columns named in ``carry``.
     """
-    response = F.struct("feed", "request_type", *COUNTS, *carry)
+    carried = (F.when(F.col("feed").isin(*feeds), F.col(name)).alias(name) for name in carry)
+    response = F.struct("feed", "request_type", *COUNTS, *carried)
     zero = F.lit(0).cast("bigint")
     sums = {name: F.aggregate(F.col("responses")[name], zero, operator.add) for name in COUNTS}
     faults = {"incomplete": F.col("n_responses") != RESPONSES_PER_RUN} | {
@@ -153,10 +156,7 @@ def accepted_records(
 ) -> DataFrame:
     """The typed records that accepted runs have in ``feeds``. Both feeds decide on acceptance."""
     carry = ["records", "body"] if blob else ["records"]
-    checked = check_responses(responses, columns).withColumns(
-        {name: F.when(F.col("feed").isin(*feeds), F.col(name)) for name in carry}
-    )
-    accepted = accepted_responses(audit_runs(checked, carry))
+    accepted = accepted_responses(audit_runs(check_responses(responses, columns), carry, feeds))
     if blob:
         accepted, columns = attach_blob(accepted, blob), [*columns, "blob"]
     return explode_records(accepted).select(

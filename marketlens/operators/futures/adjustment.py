@@ -1,6 +1,8 @@
 """From labelled contracts to gap-free series with roll flags and back-adjusted prices."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.operators.futures.panel import DAY
@@ -15,27 +17,31 @@ def along_series() -> WindowSpec:
     return Window.partitionBy("fut_code", "series").orderBy("trade_date")
 
 
-def forward_fill(labelled: DataFrame) -> DataFrame:
+def forward_fill(labelled: DataFrame, labels: Sequence[str]) -> DataFrame:
     """One row per date of a product and label it ever has, with ``ts_code`` and ``px`` carried.
 
     Contract and price carry separately, and rows before a series' first value stay null. The grid
     is unfolded from one row per date, so it takes no join.
     """
-    picks = F.collect_list(F.struct("series", F.struct("ts_code", "close")))
-    labels_by_day = F.collect_set(F.sort_array(F.map_keys("picks")))
-    labels = F.array_distinct(F.flatten(labels_by_day.over(Window.partitionBy("fut_code"))))
-    pick = F.try_element_at("picks", F.col("series"))
+
+    def cell(label: str) -> Column:
+        pick = F.max(F.when(F.col("series") == label, F.struct("ts_code", "close")))
+        return F.struct(F.lit(label).alias("series"), pick.alias("pick"))
+
     so_far = along_series().rowsBetween(Window.unboundedPreceding, 0)
+    ever = along_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         labelled.groupBy(*DAY)
-        .agg(F.map_from_entries(picks).alias("picks"))
-        .withColumn("labels", labels)
-        .withColumn("series", F.explode("labels"))
+        .agg(F.array(*map(cell, labels)).alias("cells"))
+        .select(*DAY, F.inline("cells"))
         .select(
             *SERIES_KEY,
-            F.last(pick["ts_code"], ignorenulls=True).over(so_far).alias("ts_code"),
-            F.last(pick["close"], ignorenulls=True).over(so_far).alias("px"),
+            F.last("pick.ts_code", ignorenulls=True).over(so_far).alias("ts_code"),
+            F.last("pick.close", ignorenulls=True).over(so_far).alias("px"),
+            F.count("pick.ts_code").over(ever).alias("n_picks"),
         )
+        .where(F.col("n_picks") > 0)
+        .drop("n_picks")
     )
 
 

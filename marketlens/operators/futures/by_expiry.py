@@ -1,6 +1,6 @@
 """Choosing contracts by nearest expiry, and the filter on dates with an unusual front contract."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import whole_quotient
@@ -11,10 +11,10 @@ from marketlens.operators.futures.panel import DAY, PICK
 MAX_ZSCORE = 1.5
 
 
-def _earliest_expiring(panel: DataFrame, *within: Column) -> DataFrame:
+def _earliest_expiring(panel: DataFrame, *within: str) -> DataFrame:
     pick = F.min(F.struct("delist_date", "ts_code", "close", "oi"))
     picks = panel.groupBy(*DAY, *within).agg(pick.alias("pick"))
-    return picks.select(*DAY, *(f"pick.{name}" for name in PICK))
+    return picks.select(*DAY, *(f"pick.{name}" for name in PICK), *within)
 
 
 def front_contract(panel: DataFrame) -> DataFrame:
@@ -36,15 +36,13 @@ def label_calendar_series(panel: DataFrame, n: int = 3) -> DataFrame:
     Months are counted modulo 12, and the earliest expiry takes a contested label. A month with no
     contract leaves its label out that day.
     """
-    # At most twelve rows per date remain, so one shuffle by product serves every later window.
-    monthly = _earliest_expiring(panel, F.month("delist_date")).repartition("fut_code")
     offset = month_offset("delist_date", "front_month")
-    return (
-        spread_front_month(monthly)
+    contenders = (
+        spread_front_month(panel)
         .where(offset < n)
         .withColumn("series", F.concat(F.lit("c"), offset + 1))
-        .drop("front_month")
     )
+    return _earliest_expiring(contenders, "gap_days", "series")
 
 
 def gap_stats(front: DataFrame) -> DataFrame:

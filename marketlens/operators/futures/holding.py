@@ -16,13 +16,13 @@ def _history() -> WindowSpec:
 def _handovers(panel: DataFrame) -> DataFrame:
     """Each date's leader, with the previous leader and its close then and now."""
     closes = panel.select(
-        *DAY, F.col("ts_code").alias("held_code"), F.col("close").alias("held_close_now")
+        F.col("ts_code").alias("held_code"), "trade_date", F.col("close").alias("held_close_now")
     )
     return (
         most_active_contract(panel)
         .withColumn("held_code", F.lag("ts_code").over(_history()))
         .withColumn("held_close_then", F.lag("close").over(_history()))
-        .join(closes, [*DAY, "held_code"], "left")
+        .join(closes, ["held_code", "trade_date"], "left")
     )
 
 

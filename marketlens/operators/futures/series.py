@@ -29,7 +29,7 @@ def nearest_expiry_series(
 ) -> DataFrame:
     """Series ``c1`` to ``cn`` by nearest expiry, for one product or all, without outlier dates."""
     labelled = label_calendar_series(dated_contracts(filter_product(panel, code)), n)
-    return back_adjust(forward_fill(drop_gap_outliers(labelled, z)), method)
+    return back_adjust(forward_fill(drop_gap_outliers(labelled, z), series_labels(n, "c")), method)
 
 
 def most_active_series(
@@ -41,7 +41,7 @@ def most_active_series(
 ) -> DataFrame:
     """Series ``v1`` to ``vn`` by open interest, for one product or all."""
     labelled = rank_by_open_interest(dated_contracts(filter_product(panel, code)), n, floor)
-    return back_adjust(forward_fill(labelled), method)
+    return back_adjust(forward_fill(labelled, series_labels(n, "v")), method)
 
 
 def continuous_series(panel: DataFrame, n: int = 3) -> DataFrame:
@@ -49,9 +49,11 @@ def continuous_series(panel: DataFrame, n: int = 3) -> DataFrame:
     return nearest_expiry_series(panel, n).unionByName(most_active_series(panel, n))
 
 
-def series_labels(n: int = 3) -> list[str]:
-    """The labels that :func:`continuous_series` can give."""
-    return [f"{kind}{rank}" for kind in "cv" for rank in range(1, n + 1)]
+def series_labels(n: int = 3, kinds: str = "cv") -> list[str]:
+    """The labels of ``n`` series by nearest expiry (``c``), by open interest (``v``) or both."""
+    if n < 1:
+        raise ValueError(f"there must be at least one series, got {n}")
+    return [f"{kind}{rank}" for kind in kinds for rank in range(1, n + 1)]
 
 
 def pivot_series(series: DataFrame, values: Mapping[str, str], labels: Sequence[str]) -> DataFrame:

@@ -1,8 +1,11 @@
 """Backfills: archived tables run through the incremental jobs, giving the tables these keep."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.auctions import snapshot_inventory
+from marketlens.jobs.parallel import side_by_side
 from marketlens.jobs.ticks import merge_trades_into_bars
 from marketlens.operators.ticks.bars import QUOTE_COLUMNS, TRADE_COLUMNS
 from marketlens.operators.ticks.selection import BUCKET, QUOTE_VALUES, SESSION, TRADE_VALUES
@@ -91,8 +94,9 @@ def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return replay(read_table(spark, data_dir, table), table)
 
 
-def _replay_ticks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _replay(spark, data_dir, "trades"), _replay(spark, data_dir, "quotes")
+def _replay_ticks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    feeds = (partial(_replay, spark, data_dir, table) for table in ("trades", "quotes"))
+    return side_by_side(spark, *feeds)
 
 
 def _stored(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

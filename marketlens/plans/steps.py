@@ -17,6 +17,7 @@ from marketlens.sources.vendor_files import archived_lines
 from marketlens.sources.workspace import output_folder
 
 _TRADE = ("seq", "symbol", "time", "price", "volume")
+_ACTIVE_LABELS = series.series_labels(kinds="v")
 
 
 def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,12 +180,12 @@ def attach_series_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most-active series with contracts and prices carried across gaps, not yet adjusted."""
-    return adjustment.forward_fill(rank_by_open_interest(spark, data_dir))
+    return adjustment.forward_fill(rank_by_open_interest(spark, data_dir), _ACTIVE_LABELS)
 
 
 def pivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unadjusted prices of the most-active series, one column per series."""
-    return series.pivot_series(forward_fill(spark, data_dir), {"px": "px"}, ["v1", "v2", "v3"])
+    return series.pivot_series(forward_fill(spark, data_dir), {"px": "px"}, _ACTIVE_LABELS)
 
 
 def roll_flags(spark: SparkSession, data_dir: str) -> DataFrame:

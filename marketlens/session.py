@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streams repeat the same plans in every batch, and these overflow the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a hot join key even where the aggregate after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -24,4 +26,6 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        # With one session there is nothing to isolate, and generated code then compiles faster.
+        "spark.sql.artifact.isolation.enabled": "false",
     }

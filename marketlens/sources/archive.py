@@ -47,11 +47,14 @@ def restore_files(archive: DataFrame, kinds: Sequence[str]) -> str:
 
 
 def replay(rows: DataFrame, table: str, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """A stream that delivers rows of the named input table in at least ``n_batches`` batches."""
+    """A stream that delivers rows of the named input table in at least ``n_batches`` batches.
+
+    They follow the arrival number in the table's first column, so each touches few partitions.
+    """
     spark = rows.sparkSession
     landing = Folder(spark, new_folder(spark, "landing"))
-    rows_per_file = min(_ROWS_PER_FILE, math.ceil(rows.count() / n_batches))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing.path)
+    for arrived in in_batches(rows, rows.columns[0], n_batches):
+        arrived.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(landing.path, "append")
     n_files = len(landing.names())
     # Evenly sized batches, unless there are so few files that this would make too few of them.
     files_per_batch = math.ceil(n_files / n_batches)

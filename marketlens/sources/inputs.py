@@ -16,14 +16,17 @@ def read_ticks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of CSV or JSON texts so that every core takes part in parsing them.
+    """Read a table of CSV or JSON texts so that every core takes part in parsing them."""
+    return on_all_cores(read_table(spark, data_dir, name))
 
-    Such text compresses so well that a scan can have fewer splits than the cluster has cores.
-    Only then is it shuffled.
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Shuffle freshly read rows, but only if their splits would leave half the cores idle.
+
+    Text compresses so well that a few small splits can hold a great deal of parsing.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 
 
 def read_stream(

@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ class _Commit:
     last_batch: int = -1
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    newest: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -69,14 +71,14 @@ class Table:
         return self._scan(head, [name for label in labels for name in head.folders.get(label, [])])
 
     def last_written(self) -> DataFrame:
-        """The rows that the latest write stored."""
+        """The rows that the latest write stored, compactions aside."""
         head = self._head()
-        names = (name for folders in head.folders.values() for name in folders)
-        return self._scan(head, [name for name in names if name.startswith(f"{head.number:010}-")])
+        return self._scan(head, head.newest)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for a retention policy to remove."""
-        used = {name.split("/")[0] for names in self._head().folders.values() for name in names}
+        head = self._head()
+        used = {name.split("/")[0] for name in chain(head.newest, *head.folders.values())}
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
@@ -86,13 +88,20 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None, rebalance: bool = True) -> None:
         """Add ``rows``. Rows too wide to shuffle can be written as they are distributed."""
-        self._write(rows, (), batch, rebalance)
+        self._write(rows, (), batch, rebalance=rebalance)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, batch: int | None = None
     ) -> None:
         """Drop the named partitions and add ``rows``, in one step."""
-        self._write(rows, partitions, batch, rebalance=True)
+        self._write(rows, partitions, batch)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite each partition that appends have scattered over more than so many folders."""
+        folders = self._head().folders
+        scattered = [label for label in folders if len(folders[label]) > max_folders]
+        if scattered:
+            self._write(self.read(scattered), scattered, batch=None, has_new_rows=False)
 
     def merge(
         self,
@@ -148,7 +157,13 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
-        self, rows: DataFrame, dropped: Collection[str], batch: int | None, rebalance: bool
+        self,
+        rows: DataFrame,
+        dropped: Collection[str],
+        batch: int | None,
+        *,
+        rebalance: bool = True,
+        has_new_rows: bool = True,
     ) -> None:
         if self.has_applied(batch):
             return
@@ -159,7 +174,8 @@ class Table:
         for label, name in written.items():
             folders[label] = [*folders.get(label, []), name]
         last_batch = head.last_batch if batch is None else batch
-        commit = _Commit(number, last_batch, rows.schema.jsonValue(), folders)
+        newest = list(written.values()) if has_new_rows else head.newest
+        commit = _Commit(number, last_batch, rows.schema.jsonValue(), folders, newest)
         self._commits.create_text(f"{number:010}.json", json.dumps(asdict(commit)))
 
     def _write_files(self, rows: DataFrame, name: str, rebalance: bool) -> dict[str, str]:

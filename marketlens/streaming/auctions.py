@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.jobs.auctions import ingest_auctions, run_table
 from marketlens.operators.auctions.feed import RESPONSE, RESPONSES_PER_RUN, RUN
+from marketlens.sources.inputs import on_all_cores
 from marketlens.sources.store import Table
 from marketlens.streaming.runner import start
 
@@ -27,7 +28,7 @@ def ingest_auctions_incremental(
     def apply_batch(rows: DataFrame, batch: int) -> None:
         if pending.exists():
             rows = rows.unionByName(pending.read())
-        ingest_auctions(rows, out_dir)
+        ingest_auctions(on_all_cores(rows), out_dir)
         finished = runs.last_written().where(F.col("n_responses") == RESPONSES_PER_RUN)
         waiting = rows.join(finished, list(RUN), "left_anti").dropDuplicates(list(RESPONSE))
         pending.overwrite(waiting, batch)

@@ -28,7 +28,7 @@ def start_roll_events(
         quarters = leaders.partitions_of(rows)
         current = upsert_prices(rows, out_dir).read(quarters)
         panel = dated_contracts(contract_panel(contracts, current))
-        leaders.replace(quarters, most_active_contract(panel), batch)
+        leaders.replace(quarters, most_active_contract(panel))
         events.overwrite(roll_events(leaders.read()), batch)
 
     return start(prices, apply_batch, f"{events.path}/checkpoint", every)

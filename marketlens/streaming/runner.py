@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.temporal import duration_text
-from marketlens.sources.workspace import cached
+from marketlens.sources.workspace import scratch_scope
+
+# A stream compacts a partition that it appends to once this many batches have piled up there.
+MAX_APPENDS = 50
 
 
 def start(
@@ -21,10 +24,10 @@ def start(
     After a stop Spark repeats the unfinished batch, with the same rows and the same number.
     """
 
-    def apply_cached(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
             apply_batch(rows, batch)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": duration_text(every)}
-    writer = stream.writeStream.foreachBatch(apply_cached).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()

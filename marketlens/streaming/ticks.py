@@ -21,8 +21,8 @@ from marketlens.operators.ticks.totals import (
     with_trade_statistics,
 )
 from marketlens.sources.store import Table
-from marketlens.sources.workspace import cached
-from marketlens.streaming.runner import start
+from marketlens.sources.workspace import materialize
+from marketlens.streaming.runner import MAX_APPENDS, start
 
 
 def start_bars(
@@ -56,18 +56,19 @@ def start_liquidity_flow(
 ) -> StreamingQuery:
     """Keep ``live_flow`` current.
 
-    A late quote can turn a bucket's buys into sells. So ticks are kept in ``live_flow_ticks``, and
+    A late quote can turn a bucket's buys into sells. So ticks are kept in ``live_flow/ticks``, and
     every bucket that a batch touches is computed again from there.
     """
-    log = bucket_table(trades.sparkSession, out_dir, "live_flow_ticks")
+    log = bucket_table(trades.sparkSession, out_dir, "live_flow/ticks")
     table = bucket_table(trades.sparkSession, out_dir, "live_flow")
 
     def apply_batch(tape: DataFrame, batch: int) -> None:
         log.append(tape, batch, rebalance=False)
-        with cached(tape.select(*BUCKET).distinct()) as touched:
-            stored = log.read(log.partitions_of(touched))
-            with cached(stored.join(touched, list(BUCKET), "left_semi")) as ticks:
-                table.replace_groups(touched, liquidity_flow(*split_tape(ticks), width), batch)
+        log.compact(MAX_APPENDS)
+        touched = materialize(log.last_written().select(*BUCKET).distinct())
+        nearby = log.read(log.partitions_of(touched))
+        ticks = materialize(nearby.join(touched, list(BUCKET), "left_semi"))
+        table.replace_groups(touched, liquidity_flow(*split_tape(ticks), width), batch)
 
     stream = time_bucket(build_tape(trades, quotes), width)
     return start(stream, apply_batch, f"{table.path}/checkpoint", every)
@@ -89,6 +90,7 @@ def start_latest_quotes(
         )
 
     def apply_batch(new_quotes: DataFrame, batch: int) -> None:
-        table.merge(quote_totals(new_quotes, timedelta(days=1)).drop("bucket_end"), combine, batch)
+        hourly = quote_totals(new_quotes, timedelta(hours=1))
+        table.merge(hourly.drop("bucket_end"), combine, batch)
 
     return start(quotes, apply_batch, f"{table.path}/checkpoint", every)

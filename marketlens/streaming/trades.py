@@ -13,7 +13,7 @@ from marketlens.functions.temporal import BAR_WIDTH, bucket_date
 from marketlens.operators.ticks.selection import regular_trades, timed, untimed
 from marketlens.operators.ticks.totals import merge_totals, trade_totals
 from marketlens.sources.store import Table
-from marketlens.streaming.runner import start
+from marketlens.streaming.runner import MAX_APPENDS, start
 
 
 def start_trade_capture(
@@ -23,9 +23,10 @@ def start_trade_capture(
     table = _trade_log(trades, f"{out_dir}/captured_trades")
     quarantine = Table(trades.sparkSession, f"{out_dir}/untimed_trades")
 
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        table.insert_missing(timed(rows), ["seq"], batch)
-        quarantine.insert_missing(untimed(rows), ["seq"], batch)
+    def apply_batch(rows: DataFrame, _: int) -> None:
+        for target, part in ((table, timed(rows)), (quarantine, untimed(rows))):
+            target.insert_missing(part, ["seq"])
+            target.compact(MAX_APPENDS)
 
     return start(trades, apply_batch, f"{table.path}/checkpoint", every)
 
@@ -43,7 +44,7 @@ def start_sliding_vwap(
     """
     if length < slide or length % slide:
         raise ValueError(f"length must be a multiple of slide, got {length} and {slide}")
-    seen = _trade_log(trades, f"{out_dir}/sliding_vwap_trades")
+    seen = _trade_log(trades, f"{out_dir}/sliding_vwap/seen")
     table = Table(trades.sparkSession, f"{out_dir}/sliding_vwap", bucket_date("window_end"))
     end = F.col("bucket_end")
     window_ends = F.sequence(end, end + F.lit(length - slide), F.lit(slide))
@@ -73,7 +74,7 @@ def start_trade_bursts(
     The trades within one clock interval of that length always share a burst, so they are summed
     first. These parts then merge with the stored bursts, which they may extend or bridge.
     """
-    seen = _trade_log(trades, f"{out_dir}/trade_bursts_trades")
+    seen = _trade_log(trades, f"{out_dir}/trade_bursts/seen")
     table = Table(trades.sparkSession, f"{out_dir}/trade_bursts", F.col("end_time").cast("date"))
     totals = ("symbol", "first_trade", "last_trade", "n_trd", "volume", "turnover")
 
@@ -116,6 +117,7 @@ def _trade_log(trades: DataFrame, path: str) -> Table:
 def _first_deliveries(rows: DataFrame, seen: Table, batch: int) -> DataFrame:
     """The batch's trades that no earlier batch had; the same again if the batch is repeated."""
     seen.insert_missing(rows, ["seq"], batch)
+    seen.compact(MAX_APPENDS)
     return seen.last_written()
 
 

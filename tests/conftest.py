@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 from marketlens.operators.skew import MIN_HOT_ROWS_SETTING
 from marketlens.session import get_session, local_settings
 
+# The jobs here are too short to repay the JVM's optimising compiler or its default collector.
+SHORT_JOB_FLAGS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -16,8 +25,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "OFF",
-        # The jobs here are too short to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_FLAGS),
     }
     session = get_session(local_settings(cores=8) | settings)
     yield session

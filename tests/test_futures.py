@@ -117,8 +117,9 @@ def test_leading_gaps_roll_and_a_zero_divisor_does_not_scale(spark):
     second = {2: ("B", 0.0), 3: ("B", 5.0), 4: ("C", None)}
     rows = [("X", "c1", day(number), "A", 1.0) for number in range(6)]
     rows += [("X", "c2", day(number), *pick) for number, pick in second.items()]
-    result = adjustment.back_adjust(adjustment.forward_fill(frame(spark, LABELLED, rows)))
-    assert [row[3:] for row in rows_of(result.where("series = 'c2'"))] == [
+    filled = adjustment.forward_fill(frame(spark, LABELLED, rows), ["c1", "c2", "c3"])
+    result = adjustment.back_adjust(filled)
+    assert [row[3:] for row in rows_of(result.where("series <> 'c1'"))] == [
         (None, None, True, 1, None),
         (None, None, True, 1, None),
         ("B", 0, True, 1, 0),

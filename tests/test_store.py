@@ -66,6 +66,17 @@ def test_only_missing_rows_are_inserted(table, rows):
     assert table.read().count() == 2
 
 
+def test_compaction_changes_only_the_files(table, rows):
+    table.append(rows(("a", 1, 1), ("b", 1, 1)), batch=0)
+    table.append(rows(("a", 2, 1)), batch=1)
+    before, untouched = rows_of(table.read()), table.read(["b"]).inputFiles()
+    table.compact()
+    assert (rows_of(table.read()), table.read(["b"]).inputFiles()) == (before, untouched)
+    assert len(table.read(["a"]).inputFiles()) == 1
+    assert rows_of(table.last_written()) == [("a", 2, 1)]
+    assert table.has_applied(1) and not table.has_applied(2)
+
+
 def test_an_empty_result_keeps_its_schema(table, rows):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
