@@ -7,18 +7,22 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.jobs.auctions import ingest_auctions
 from marketlens.jobs.futures import SERIES_BUILDERS, product_series, run_futures_job
+from marketlens.jobs.ledger import quarantined_files
 from marketlens.jobs.ticks import run_tick_job
 from marketlens.operators.auctions.records import BLOBS
+from marketlens.operators.frames import union_all
 from marketlens.plans.catalog import all_queries
 from marketlens.plans.inputs import read_futures
 from marketlens.session import get_session, local_settings
 from marketlens.sources.inputs import read_stream
 from marketlens.sources.response_files import read_response_files
 from marketlens.sources.store import Table
+from marketlens.sources.vendor_files import FUTURES_KINDS, TICK_KINDS
 from marketlens.sources.workspace import scratch_scope
 from marketlens.streaming.auctions import ingest_auctions_incremental
 
@@ -44,11 +48,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _ticks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load IN_DIR/trade and IN_DIR/quote; store bars and liquidity flow."""
     run_tick_job(spark, options.in_dir, options.out_dir, timedelta(minutes=options.minutes))
+    _show_quarantine(spark, options.out_dir, TICK_KINDS)
 
 
 def _futures(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load IN_DIR/ref and IN_DIR/price; store continuous series and roll dates."""
     run_futures_job(spark, options.in_dir, options.out_dir, options.n)
+    _show_quarantine(spark, options.out_dir, FUTURES_KINDS)
 
 
 def _auctions(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,6 +89,13 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(Table(spark, options.path).read(), options)
 
 
+def _show_quarantine(spark: SparkSession, out_dir: str, kinds: Sequence[str]) -> None:
+    rejected = union_all(
+        quarantined_files(spark, out_dir, kind).withColumn("kind", F.lit(kind)) for kind in kinds
+    )
+    rejected.groupBy("kind", "reason").agg(F.count("*").alias("quarantined_files")).show()
+
+
 def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         rows.write.parquet(options.save)

@@ -20,7 +20,7 @@ def quarantined_files(spark: SparkSession, out_dir: str, kind: str) -> DataFrame
 
 
 def with_earlier_files(files: DataFrame, ledger: Table) -> DataFrame:
-    """A delivery's judged files, plus the other files that the ledger knows."""
+    """A delivery's checked files, plus the other files that the ledger knows."""
     if not ledger.exists():
         return files
     earlier = ledger.read().join(files, "file_name", "left_anti")

@@ -49,7 +49,8 @@ def side_features(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     neighbour = latest("quote_side")
     before = look_back(placed, SESSION, {"prev_side": neighbour}).drop("copies")
-    both = look_back(before, SESSION, {"next_side": neighbour}, order=("time_back", "seq_back"))
+    backwards = ("time_back", "seq_back")
+    both = look_back(before, SESSION, {"next_side": neighbour}, backwards, sized_like=placed)
     return both.fillna(0.0, list(CLUES)).select("seq", *SESSION, "mid_rule", place, *CLUES)
 
 

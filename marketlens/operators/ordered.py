@@ -54,13 +54,15 @@ def look_back(
     folds: Mapping[str, Fold],
     order: Sequence[str] = TICK_ORDER,
     distinct: bool = False,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add each fold, under its name, over the group's strictly earlier rows; null if none.
 
     Only equal rows may tie in ``order``. They are always merged if ``distinct`` is set, and
     otherwise only in hot groups; the added column ``copies`` counts the rows that one stands for.
+    ``sized_like`` is passed on to :func:`split_hot_groups`.
     """
-    ordinary, hot = split_hot_groups(rows, keys)
+    ordinary, hot = split_hot_groups(rows, keys, sized_like)
     if distinct:
         ordinary = _merge_neighbours(ordinary, keys, order)
     else:

@@ -46,19 +46,20 @@ class HotGroups:
         return rows
 
 
-def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotGroups | None]:
+def split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+) -> tuple[DataFrame, HotGroups | None]:
     """Separate the rows of ordinary groups from those of hot groups, if there are any.
 
     A group is hot if it exceeds a quarter of an average task's rows, so there are at most four
-    per shuffle partition. Finding them runs one aggregate over the key columns.
+    per shuffle partition. Finding them runs one aggregate over the key columns. If ``rows`` are
+    costly to compute, pass cheaper rows with the same groups as ``sized_like``.
     """
     floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    n_slices = _slice_count(rows)
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group).count().where(F.col("count") > floor)
-    largest = sizes.orderBy(F.desc("count")).limit(n_slices).collect()
-    slice_rows = rows.count() / n_slices if largest else 0
-    hot = {name: size for name, size in largest if size > slice_rows}
+    group, size = F.xxhash64(*keys), F.col("count")
+    sizes = (rows if sized_like is None else sized_like).groupBy(group).count()
+    slice_rows = sizes.agg(F.sum(size) / _slice_count(rows)).scalar()
+    hot = dict(sizes.where((size > floor) & (size > slice_rows)).collect())
     if not hot:
         return rows, None
     is_hot = group.isin(list(hot))

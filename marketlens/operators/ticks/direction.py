@@ -62,7 +62,8 @@ def tick_benchmark(trades: DataFrame) -> DataFrame:
     priced = timed(trades).where(F.col("price").isNotNull())
     stepped = look_back(priced.drop("volume"), SESSION, {"before": latest("price")}, distinct=True)
     moved_from = F.when(F.col("before") != F.col("price"), F.col("before"))
-    carried = look_back(stepped.drop("copies"), SESSION, {"earlier": latest(moved_from)})
+    last_move = {"earlier": latest(moved_from)}
+    carried = look_back(stepped.drop("copies"), SESSION, last_move, sized_like=priced)
     return carried.select("symbol", "seq", F.coalesce(moved_from, "earlier").alias("tick"))
 
 

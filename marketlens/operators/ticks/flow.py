@@ -78,7 +78,7 @@ def trade_imbalance(
 
 
 def quote_size_changes(quotes: DataFrame, width: timedelta = BAR_WIDTH) -> DataFrame:
-    """Size added to and withdrawn from the best bid and ask, judged by successive quotes.
+    """Size added to and withdrawn from the best bid and ask, inferred from successive quotes.
 
     At an unchanged price the difference in size counts. A better price adds its whole size, and
     a worse one withdraws the whole previous size.

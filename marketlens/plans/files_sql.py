@@ -11,7 +11,7 @@ _TEXT = "{0}"
 
 
 def _parsed(archive: str, kind: str, layout: dict[str, str]) -> str:
-    """Common table expressions ``<kind>_lines``, typed, and ``<kind>_files``, judged."""
+    """Common table expressions ``<kind>_lines``, typed, and ``<kind>_files``, checked."""
     texts = ", ".join(
         f"nullif(nullif(cells[list_position(header, '{name}')], ''), 'NaN') AS {name}_text"
         for name in layout

@@ -34,7 +34,7 @@ def liquidity_flow(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def liquidity_flow_carried(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Liquidity flow that judges trades by the session's strictly earlier quotes."""
+    """Liquidity flow that classifies trades by the session's strictly earlier quotes."""
     return flow.liquidity_flow(*read_ticks(spark, data_dir), tie="trade_first", carry_quotes=True)
 
 

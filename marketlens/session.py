@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Streams repeat the same plans in every batch, and these overflow the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Write a few partitions at once instead of sorting rows, which may carry large blobs, first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Split a hot join key even where the aggregate after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

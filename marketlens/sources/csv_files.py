@@ -1,4 +1,4 @@
-"""Vendors' CSV files, each with its own column order, read with line numbers and judged whole.
+"""Vendors' CSV files, each with its own column order, read with line numbers and checked whole.
 
 Spark's CSV source binds a declared schema by position and does not number lines, so these files
 are read as text, and cells are found by the names in each file's own header.
@@ -70,7 +70,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
+def check_files(files: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
     """Add to each file its line counts and the ``reason`` to reject it, null if there is none.
 
     A file that has no parsed lines at all, not even a header, is taken to have no content.
@@ -111,7 +111,7 @@ def _whole_file_limit(spark: SparkSession) -> int:
 def _split_lines(files: DataFrame, layout: Layout) -> DataFrame:
     """The lines of the texts in ``content``, without empty lines and a byte-order mark."""
     identity = [name for name in files.columns if name != "content"]
-    text = F.regexp_replace("content", "\\A\ufeff", "")
+    text = F.regexp_replace("content", "\\A\N{BYTE ORDER MARK}", "")
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(f"{_CELL}(?:,{_CELL})*+"), 0), "")
     return (
         files.withColumn("lines", lines)

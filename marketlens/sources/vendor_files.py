@@ -1,4 +1,4 @@
-"""The four kinds of CSV file that vendors deliver, and how deliveries are named and judged."""
+"""The four kinds of CSV file that vendors deliver, and how deliveries are named and checked."""
 
 from datetime import date
 
@@ -16,7 +16,7 @@ from marketlens.functions.parsing import (
 )
 from marketlens.sources.csv_files import (
     Layout,
-    judge_files,
+    check_files,
     lines_of_texts,
     parse_lines,
     read_lines,
@@ -67,7 +67,7 @@ def delivery_name(files: DataFrame) -> Column:
 
 
 def read_delivery(spark: SparkSession, folder: str, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Parse a folder of delivered files once; return the judged files and all their data lines.
+    """Parse a folder of delivered files once; return the checked files and all their data lines.
 
     Both have ``file_name``. Each file also has what its name says, and a ``reason`` if rejected.
     """
@@ -85,7 +85,7 @@ def read_delivery(spark: SparkSession, folder: str, kind: str) -> tuple[DataFram
 
     # Scans skip empty files, so the names come from a listing.
     names = pa.table({"file_name": pa.array(Folder(spark, folder).names(), pa.string())})
-    files = judge_files(spark.createDataFrame(names).withColumns(identity), parsed, "file_name")
+    files = check_files(spark.createDataFrame(names).withColumns(identity), parsed, "file_name")
     return (
         files.withColumn("reason", F.when(is_misnamed, "bad_name").otherwise(F.col("reason"))),
         parsed.where(F.col("row_no") > 0).select("file_name", "row_no", *layout),
@@ -103,12 +103,12 @@ def with_tick_status(files: DataFrame) -> DataFrame:
 
 
 def audit_tick_archive(archive: DataFrame) -> DataFrame:
-    """Judge the tick files held in a table, without unpacking them."""
+    """Check the tick files held in a table, without unpacking them."""
     trade_lines, quote_lines = (
         parse_lines(archived_lines(archive, kind), LAYOUTS[kind]) for kind in TICK_KINDS
     )
     parsed = trade_lines.unionByName(quote_lines, allowMissingColumns=True)
-    return with_tick_status(materialize(judge_files(archive.drop("content"), parsed, "file_id")))
+    return with_tick_status(materialize(check_files(archive.drop("content"), parsed, "file_id")))
 
 
 def archived_lines(archive: DataFrame, kind: str, layout: Layout | None = None) -> DataFrame:

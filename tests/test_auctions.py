@@ -182,6 +182,23 @@ def test_the_calendar_is_compared_across_empty_and_rejected_runs(either_way, spa
     ]
 
 
+def test_optional_fields_are_null_unless_well_formed(spark):
+    listed = [
+        {"bidToCoverRatio": 2.5, "allotment": {"dealers": "41"}, "notice": 'a "b"\n\\ 📌'},
+        {"bidToCoverRatio": "", "allotment": '{"dealers": 1}', "notice": "", "other": None},
+        {"bidToCoverRatio": "high", "allotment": [{"dealers": 1}], "notice": None},
+        {},
+    ]
+    own = records.accepted_records(frame(spark, RESPONSES, feed_run(1, listed)), blob="record")
+    columns = ("position", "n_fields", "bid_to_cover", "dealer_percent", "notice")
+    assert rows_of(fields.with_extra_fields(own), *columns) == [
+        (1, 3, 2.5, 41, listed[0]["notice"]),
+        (2, 4, None, None, ""),
+        (3, 3, None, None, None),
+        (4, 0, None, None, None),
+    ]
+
+
 def test_every_json_kind_is_told_apart(spark):
     values = ["", "1", "null", -1, 2.5, True, False, None, {"b": 1}, []]
     listed = [{"a.b": value} for value in values] + [{"A.B": 1}]

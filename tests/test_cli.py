@@ -42,3 +42,12 @@ def test_new_auctions_can_be_shown_afterwards(spark, tmp_path, capsys):
     main(["new-auctions", f"{tmp_path}/responses", str(tmp_path)])
     main(["table", f"{tmp_path}/upcoming"])
     assert "TEST00AA1" in capsys.readouterr().out
+
+
+def test_the_tick_job_reports_what_it_quarantined(spark, tmp_path, capsys):
+    for kind, content in (("trade", "time,price,volume\n09:30:00.0,1,1"), ("quote", "made up")):
+        (tmp_path / kind).mkdir()
+        (tmp_path / kind / "1_2024-03-08_X.csv").write_text(content)
+    main(["ticks", str(tmp_path), f"{tmp_path}/out", "--minutes", "15"])
+    assert "quote|bad_header" in capsys.readouterr().out
+    assert rows_of(Table(spark, tmp_path / "out/bars").read(), "bucket_end") == [(at("09:45"),)]

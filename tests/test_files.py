@@ -20,6 +20,7 @@ from marketlens.sources.csv_files import WHOLE_FILE_BYTES_SETTING
 from marketlens.sources.store import Table
 from tests.build import SESSION_DAY, at, frame, rows_of
 
+BOM = "\N{BYTE ORDER MARK}"
 HEADER = "time,price,volume\n"
 QUOTE_HEADER = "time,bid_price,bid_size,ask_price,ask_size\n"
 
@@ -67,7 +68,7 @@ def test_cells_are_read_strictly(spark, parse, good, bad):
 def test_dialects_do_not_matter(either_reader, spark, tmp_path):
     dialects = {
         "plain.csv": f"{HEADER}09:30:00.1,1.5,10\n09:29:00.0,,\n",
-        "windows.csv": "\N{BYTE ORDER MARK}\r\nvolume,time,price\r\n\r\n10,09:30:00.1,1.5\r\nNaN,09:29:00.0",
+        "windows.csv": f"{BOM}\r\nvolume,time,price\r\n\r\n10,09:30:00.1,1.5\r\nNaN,09:29:00.0",
         "quoted.csv": ',"price",note,"time",volume\n0,"1.5","a, ""b""",9:30:00.100,"10"\n'
         '1,"",é,"09:29:00.0","NaN",surplus\n',
         "wrapped 100%.csv": 'note,time,price,volume\n"two\n\nlines",09:30:00.1,1.5,10\n'
@@ -153,7 +154,7 @@ def test_any_symbol_survives_being_a_file_name(spark, tmp_path):
 
 
 def test_an_archive_is_audited_in_place(either_reader, spark):
-    contents = [None, "", "\N{BYTE ORDER MARK}", "\n", HEADER, f"{HEADER},,\n", f"{HEADER} \n"]
+    contents = [None, "", BOM, "\n", HEADER, f"{HEADER},,\n", f"{HEADER} \n"]
     files = [(i, "X", SESSION_DAY, "trade", content) for i, content in enumerate(contents)]
     audit = vendor_files.audit_tick_archive(frame(spark, TICK_FILES, files))
     assert [row[1:] for row in rows_of(audit, "file_id", "status", "n_rows")] == [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.models import bar_volume, correlation, futures, liquidity, regressions, trade_side
 from marketlens.operators.ticks import bars, flow, quotes
 from marketlens.plans import models, models_sql
+from marketlens.plans.ticks import approx_price_level_counts
 from marketlens.plans.ticks_sql import TICKS
 from marketlens.schemas import QUOTES, TRADE_SIDES, TRADES
 from marketlens.sources.inputs import read_table
@@ -98,6 +99,26 @@ def test_learned_sides_beat_the_mid_rule_on_the_held_out_day(spark, data_dir, tm
     assert report.model_accuracy > report.mid_rule_accuracy + 0.02
 
 
+def test_sides_at_the_mid_are_learned_from_the_order_flow(either_way, spark):
+    draw = np.random.default_rng(0)
+    prints, book, sides, sign = [], [], [], 1
+    for number, step in itertools.product(range(3), range(400)):
+        time = at("10:00", day(number)) + timedelta(seconds=step)
+        sign *= 1 if draw.random() < 0.9 else -1
+        price = draw.choice([10 + sign / 4, 10.0, NAN], p=[0.6, 0.35, 0.05])
+        book.append((len(prints), "X", time - timedelta(seconds=0.5), 9.75, 1, 10.25, None))
+        sides.append((len(prints), "buy" if sign > 0 else "sell"))
+        prints.append((len(prints), "X", time, price, None))
+    prints += [*prints[-5:], (-1, "X", None, 10.0, 1), (-2, "UNQUOTED", prints[-1][2], 1.0, 1)]
+
+    audited = frame(spark, TRADE_SIDES, sides)
+    ticks = frame(spark, TRADES, prints), frame(spark, QUOTES, book)
+    labelled = trade_side.label_last_session(*ticks, audited)
+    report = trade_side.side_accuracy(labelled, audited).first()
+    assert (labelled.count(), report.n_labelled) == (401, 400)
+    assert report.model_accuracy > 0.9 > 0.85 > report.mid_rule_accuracy
+
+
 def test_sides_of_the_last_day_are_never_learned_from(spark):
     trades = markets.trades()
     last_day = {seq for seq, _, time, *_ in trades if time and time.date() == date(2024, 3, 10)}
@@ -118,6 +139,24 @@ def test_volume_forecasts_beat_the_usual_level_on_the_held_out_day(spark, data_d
     assert report.model_loss < report.naive_loss
 
 
+def test_forecasts_pick_up_the_time_of_day_and_a_busy_session(spark):
+    draw = np.random.default_rng(0)
+    prints = []
+    for symbol, number in itertools.product("ABCDEF", range(5)):
+        mood = draw.normal(5, 1)
+        for slot in range(78):
+            size = np.exp(mood + ((slot - 39) / 30) ** 2 + draw.normal(0, 0.2))
+            time = at("09:30", day(number)) + timedelta(minutes=5 * slot)
+            prints.append((len(prints), symbol, time, 1.0, int(size) + 1))
+    _, symbol, time, _, size = prints[-1]
+    prints += [prints[-1], (-1, symbol, time, NAN, 500), (-2, symbol, time, 1.0, -500)]
+
+    forecasts = bar_volume.forecast_last_session(frame(spark, TRADES, prints))
+    report = bar_volume.forecast_loss(forecasts).first()
+    assert rows_of(forecasts, "symbol", "bucket_end", "volume")[-1][2] == size
+    assert report.n_bars == 6 * 78 and report.model_loss < report.naive_loss / 4
+
+
 def test_a_forecast_ignores_trades_from_its_own_bar_on(spark):
     noon = at("12:00", day(3))
     history = []
@@ -192,6 +231,21 @@ def test_a_planted_price_spike_gets_the_top_anomaly_score(spark):
     assert np.isfinite(scores.score).all() and scores.score.median() < 2
 
 
+def test_anomaly_scores_equal_deviations_worked_out_in_numpy(spark):
+    sizes = np.random.default_rng(0).integers(1, 500, 77)
+    times = [at("09:30") + timedelta(minutes=5 * slot) for slot in range(len(sizes))]
+    prints = [(seq, "X", time, 10.0, size) for seq, (time, size) in enumerate(zip(times, sizes))]
+    ticks = frame(spark, TRADES, [*prints, (-1, "X", None, NAN, 9)]), frame(spark, QUOTES, [])
+    totals = flow.flow_totals(flow.liquidity_flow(*ticks))
+    scores = to_pandas(liquidity.anomaly_scores(bars.bars(*ticks), totals).orderBy("bucket_end"))
+
+    values = np.arcsinh(sizes)
+    low, median, high = np.quantile(values, [0.025, 0.5, 0.975], method="inverted_cdf")
+    deviations = (values - median) / ((high - low) / 3.92)
+    assert scores.top_deviation.to_numpy() == pytest.approx(deviations)
+    assert scores.score.to_numpy() == pytest.approx(np.abs(deviations) / 3)
+
+
 def test_curve_factors_equal_a_decomposition_of_the_moves(spark):
     draw = np.random.default_rng(0)
     moves = draw.normal(0, 0.01, (60, 1)) + draw.normal(0, [0.004, 0.001, 0.002], (60, 3))
@@ -273,3 +327,19 @@ def test_a_market_that_stands_still_gives_no_beta(spark):
     rows += [("STEADY", end, 0.003) for end in ends]
     result = regressions.market_beta(frame(spark, RETURNS, rows)).where(F.col("n_obs") == 12)
     assert rows_of(result, "symbol", "beta", "alpha", "r_squared") == [("STEADY", 0, 0.003, None)]
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (approx_price_level_counts, ["symbol", "session_date"]),
+        (models.tick_anomaly_scores, ["symbol", "bucket_end"]),
+        (models.futures_curve_factors, ["fut_code", "component"]),
+        (models.futures_volatility_model, ["fut_code"]),
+        (models.yield_curve_fit, ["issuer", "version"]),
+    ],
+)
+def test_results_on_the_sample_tables_are_complete_and_unique(spark, data_dir, query, key):
+    result = to_pandas(query(spark, data_dir))
+    assert len(result) > 0 and not result.duplicated(key).any()
+    assert np.isfinite(result.select_dtypes("number")).all(axis=None)
