@@ -3,12 +3,15 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """The steps' results, once all have ended. They keep the caller's Spark job group."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1 +1,4 @@
-"""Models fitted to the operators' results: regressions, forecasts, clusters and similarity."""
+"""Models fitted to the operators' results: regressions, forecasts, clusters and similarity.
+
+Windows and groups by symbol or product hold one row per bucket or date, never raw ticks or prices.
+"""

@@ -1,7 +1,7 @@
 """How auctions change from one snapshot to the next.
 
 An auction is identified by issuer, CUSIP and issue date, because a reopening sells the same CUSIP
-again. Windows here run over one row per auction and version, or per issuer and run.
+again.
 """
 
 from collections.abc import Sequence
@@ -42,22 +42,34 @@ def newest_records(
 def change_history(results: DataFrame) -> DataFrame:
     """One row per auction and stretch of versions over which its results stayed the same.
 
-    A version that omits the auction neither ends nor splits a stretch.
+    A version that omits the auction neither ends nor splits a stretch. Stretches are formed within
+    each day first, so an issuer that is polled very often does not fill a task with one auction.
     """
-    versions = Window.partitionBy(*AUCTION).orderBy("version")
+    appearances = newest_records(results, RESULT_COLUMNS, per=(*AUCTION, "version")).withColumns(
+        {"valid_from": F.col("version"), "last_seen": F.col("version"), "n_versions": F.lit(1)}
+    )
+    by_day = appearances.withColumn("day", F.col("version").cast("date"))
+    next_start = F.lead("valid_from").over(Window.partitionBy(*AUCTION).orderBy("valid_from"))
+    return (
+        _join_stretches(_join_stretches(by_day, (*AUCTION, "day")), AUCTION)
+        .withColumn("valid_to", next_start)
+        .select(*AUCTION, "valid_from", "valid_to", "last_seen", "n_versions", *RESULT_COLUMNS)
+    )
+
+
+def _join_stretches(stretches: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Join successive stretches whose results are equal."""
+    in_order = Window.partitionBy(*within).orderBy("valid_from")
     state = F.struct(*RESULT_COLUMNS)
     return (
-        newest_records(results, RESULT_COLUMNS, per=(*AUCTION, "version"))
-        .withColumn("changed", ~state.eqNullSafe(F.lag(state).over(versions)))
-        .withColumn("stretch", F.count_if("changed").over(versions))
-        .groupBy(*AUCTION, "stretch", *RESULT_COLUMNS)
+        stretches.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_order)))
+        .withColumn("stretch", F.count_if("changed").over(in_order))
+        .groupBy(*within, "stretch", *RESULT_COLUMNS)
         .agg(
-            F.min("version").alias("valid_from"),
-            F.max("version").alias("last_seen"),
-            F.count("*").alias("n_versions"),
+            F.min("valid_from").alias("valid_from"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("n_versions").alias("n_versions"),
         )
-        .withColumn("valid_to", F.lead("valid_from").over(versions.orderBy("stretch")))
-        .select(*AUCTION, "valid_from", "valid_to", "last_seen", "n_versions", *RESULT_COLUMNS)
     )
 
 

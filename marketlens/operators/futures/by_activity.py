@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.operators.futures.panel import DAY, PICK, PRICE_KEY
+from marketlens.operators.skew import task_count
 
 FLOORS = ("same_day", "row_order")
 
@@ -132,6 +133,7 @@ def forward_only_series(panel: DataFrame) -> DataFrame:
         spread_expiry_floor(panel)
         .where(floor.isNull() | (F.col("delist_date") > floor))
         .select(*DAY, "ts_code", "delist_date", "close")
+        .repartition(task_count(panel), "fut_code")
         .groupBy("fut_code")
         .applyInPandas(_hold_forward, schema)
         .withColumn("is_roll", ~F.col("ts_code").eqNullSafe(F.lag("ts_code").over(history)))

@@ -18,6 +18,7 @@ from marketlens.operators.futures.by_expiry import (
     label_calendar_series,
 )
 from marketlens.operators.futures.panel import DAY, dated_contracts, filter_product
+from marketlens.operators.skew import task_count
 
 
 def nearest_expiry_series(
@@ -29,7 +30,8 @@ def nearest_expiry_series(
 ) -> DataFrame:
     """Series ``c1`` to ``cn`` by nearest expiry, for one product or all, without outlier dates."""
     labelled = label_calendar_series(dated_contracts(filter_product(panel, code)), n)
-    return back_adjust(forward_fill(drop_gap_outliers(labelled, z), series_labels(n, "c")), method)
+    kept = drop_gap_outliers(_by_product(labelled), z)
+    return back_adjust(forward_fill(kept, series_labels(n, "c")), method)
 
 
 def most_active_series(
@@ -41,7 +43,15 @@ def most_active_series(
 ) -> DataFrame:
     """Series ``v1`` to ``vn`` by open interest, for one product or all."""
     labelled = rank_by_open_interest(dated_contracts(filter_product(panel, code)), n, floor)
-    return back_adjust(forward_fill(labelled, series_labels(n, "v")), method)
+    return back_adjust(forward_fill(_by_product(labelled), series_labels(n, "v")), method)
+
+
+def _by_product(labelled: DataFrame) -> DataFrame:
+    """One shuffle for all that follows, of at most ``n`` rows per product and date.
+
+    They are few bytes but much work, so the number of tasks is fixed rather than left to shrink.
+    """
+    return labelled.repartition(task_count(labelled), "fut_code")
 
 
 def continuous_series(panel: DataFrame, n: int = 3) -> DataFrame:

@@ -1,4 +1,7 @@
-"""How much traded, when and at which prices. Every function counts each regular trade once."""
+"""How much traded, when and at which prices. Every function counts each regular trade once.
+
+Plain windows here run only over sums: one row per session, bucket or price level of a symbol.
+"""
 
 from datetime import timedelta
 

@@ -1,6 +1,7 @@
 """Backfills: feeding archived tables to the jobs that normally take deliveries as they arrive."""
 
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ _DRAWS_PER_BATCH = 100
 def restore_files(archive: DataFrame, kinds: Sequence[str]) -> str:
     """Write archived files back out, one subfolder per kind, and return the new shared folder.
 
-    Executors write the files. A repeated task writes the same bytes to the same names.
+    Executors write the files. Each appears whole, so a lost or repeated task does no harm.
     """
     spark = archive.sparkSession
     root = new_folder(spark, "delivery")
@@ -34,8 +35,10 @@ def restore_files(archive: DataFrame, kinds: Sequence[str]) -> str:
         filesystem, base = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
-                with filesystem.open_output_stream(f"{base}/{name}", compression=None) as file:
+                draft = f"{base}/_draft-{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(draft, compression=None) as file:
                     file.write(content.as_buffer())
+                filesystem.move(draft, f"{base}/{name}")
             yield batch.select(["name"])
 
     files = archive.where(F.col("kind").isin(*kinds)).select(

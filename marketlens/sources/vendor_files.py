@@ -128,7 +128,8 @@ def read_trades(
     """Read plain ``time,price,volume`` files as trades, failing on any malformed cell.
 
     The files name neither instrument nor date, so both are arguments; by default each file is an
-    instrument named after it. ``seq`` is the line's number, so line order breaks ties in time.
+    instrument named after it. ``seq`` is the line's number, so line order breaks ties in time, and
+    an instrument's day must lie in a single file.
     """
     return _read_ticks(spark, path, "trade", symbol, day)
 

@@ -90,7 +90,10 @@ def start_trade_bursts(
 
 
 def merge_bursts(parts: DataFrame, pause: timedelta) -> DataFrame:
-    """Join the totals of stretches of trades that overlap or lie at most ``pause`` apart."""
+    """Join the totals of stretches of trades that overlap or lie at most ``pause`` apart.
+
+    However busy a symbol is, it has only a few such rows per ``pause`` of clock time.
+    """
     in_order = Window.partitionBy("symbol").orderBy("first_trade")
     reach = F.max("last_trade.time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = parts.withColumn(

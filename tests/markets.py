@@ -1,13 +1,17 @@
 """A tiny made-up market in which the awkward cases are the rule.
 
 Ticks crowd onto few instants and prices, around midnight and around the hour that daylight saving
-skips. Contracts share expiries and open interest. Everything has holes and repeats.
+skips. Contracts share expiries and open interest, and auctions share CUSIPs and dates. Everything
+has holes and repeats.
 """
 
+import itertools
+import json
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+from marketlens.operators.auctions.feed import FEEDS, SECURITY_TYPES
 from tests.build import NAN, save
 
 _SYMBOLS = ["HOT"] * 6 + ["hot", "B.B", "Ç"]
@@ -20,6 +24,19 @@ _MOMENTS = (
 )
 _OFFSETS = (-1, -0.000001, 0, 0, 0.25, 1, 1.000001, 2, 10, 20, 30.5, 300, 600, 900, 1200, 1500)
 
+_RECORD_VALUES = {
+    "type": ["Bill", "Note", "Note", "Bond", "TIPS", "CMB", None],
+    "term": ["4-Week", "0-Day", "2-Year", "2-Year", "101-Year", "9-Year 10-Month", "x-Days", None],
+    "reopening": ["Yes", "No"],
+    "cusip": ["TEST00AA1", "test00aa1", *(f"TEST00AB{digit}" for digit in range(6)), None],
+    "auctionDate": ["2022-03-14T00:00:00", "2024-03-01T00:00:00", "2024-03-10T02:30:00", "TBD"],
+    "issueDate": ["2024-02-29T00:00:00", "2024-03-01T00:00:00", "2024-03-12T00:00:00", ""],
+    "offeringAmount": ["1000", 1000, 3000, 0, -5, "", None],
+    "highYield": ["4.5", 4.5, "-0.25", "", "pending"],
+    "interestRate": ["0", 3.875, -1, ""],
+    "highPrice": ["99.5", 101, 0, None],
+}
+
 
 def _time(draw: random.Random) -> datetime | None:
     if draw.random() < 0.03:
@@ -94,9 +111,31 @@ def daily_prices(seed: int = 0) -> list[tuple]:
     ]
 
 
+def _body(draw: random.Random, crowd: int) -> str:
+    listed = [
+        {name: draw.choice(pool) for name, pool in _RECORD_VALUES.items() if draw.random() < 0.95}
+        for _ in range(draw.randrange(crowd))
+    ]
+    listed += listed[: draw.random() < 0.2]
+    faulty = ["<html>", json.dumps([{"term": "6-Month", "cusip": ""}, *listed])]
+    return draw.choice(faulty) if draw.random() < 0.02 else json.dumps(listed)
+
+
+def responses(seed: int = 0) -> list[tuple]:
+    draw, rows = random.Random(f"responses {seed}"), []
+    for issuer in ("OFFICE", "office", "BÜRO"):
+        for hours in draw.sample(range(0, 16 * 24, 12), 9):
+            run = (issuer, datetime(2024, 3, 1) + timedelta(hours=hours))
+            crowd = draw.choice([1, 2, 5])
+            for request in itertools.product(FEEDS, SECURITY_TYPES):
+                status = draw.choices([200, 500, None], [200, 1, 1])[0]
+                rows.append((len(rows), *run, *request, status, _body(draw, crowd)))
+    return _with_repeats(draw, rows[:-1])
+
+
 def write_market(folder: Path, seed: int = 0) -> str:
-    """Write the tick and futures tables into a data folder."""
-    for build in (trades, quotes, contracts, daily_prices):
+    """Write the tick, futures and auction tables into a data folder."""
+    for build in (trades, quotes, contracts, daily_prices, responses):
         save(folder, build.__name__, build(seed))
     save(folder, "trade_sides", [(seq, ("buy", "sell")[seq % 2]) for seq in range(0, 600, 3)])
     return str(folder)

@@ -18,7 +18,7 @@ EXACT = {name: query for name, query in all_queries().items() if sql_of(query)}
 ON_MARKET = [
     name
     for name, query in EXACT.items()
-    if query.__module__ in (ticks.__name__, futures.__name__, models.__name__)
+    if query.__module__ in (ticks.__name__, futures.__name__, auctions.__name__, models.__name__)
 ]
 
 
