@@ -11,7 +11,6 @@ from marketlens.operators.futures.panel import (
     PRICE_KEY,
     as_deliveries,
     contract_panel,
-    dated_contracts,
     filter_product,
     merge_deliveries,
     panel_of,
@@ -24,7 +23,7 @@ from marketlens.operators.futures.series import (
 )
 from marketlens.sources.store import Table, publish
 from marketlens.sources.vendor_files import read_delivery
-from marketlens.sources.workspace import cached
+from marketlens.sources.workspace import cached, materialize
 
 SERIES_BUILDERS = {"nearest_expiry": nearest_expiry_series, "most_active": most_active_series}
 
@@ -109,11 +108,12 @@ def product_series(
 ) -> DataFrame:
     """``n`` series of one product, by ``nearest_expiry`` or ``most_active``.
 
-    A product without prices is logged as a warning and gives no rows.
+    A product that gives no rows, such as one without prices, is logged as a warning.
     """
     if method not in SERIES_BUILDERS:
         raise ValueError(f"method must be one of {tuple(SERIES_BUILDERS)}, got {method!r}")
-    own = dated_contracts(filter_product(contracts, code))
-    if prices.join(own, "ts_code", "left_semi").isEmpty():
-        logger.warning("product %r has no priced contracts", code)
-    return SERIES_BUILDERS[method](panel_of(own, prices), n)
+    panel = panel_of(filter_product(contracts, code), prices)
+    series = materialize(SERIES_BUILDERS[method](panel, n))
+    if series.isEmpty():
+        logger.warning("product %r has no priced contracts that give a %s series", code, method)
+    return series

@@ -1,6 +1,6 @@
 """How much traded, when and at which prices. Every function counts each regular trade once.
 
-Plain windows here run only over sums: one row per session, bucket or price level of a symbol.
+Plain windows here run only over sums: one row per session or bucket of a symbol.
 """
 
 from datetime import timedelta
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import relative_change, whole_quotient
 from marketlens.functions.temporal import BAR_WIDTH, minute_of_day
-from marketlens.operators.ordered import look_back, total
+from marketlens.operators.ordered import highest, look_back, total
 from marketlens.operators.ticks.selection import BUCKET, SESSION, regular_trades, time_bucket
+from marketlens.sources.workspace import materialize
 
 _OHLC = ("open", "high", "low", "close")
 
@@ -128,24 +129,21 @@ def value_area(trades: DataFrame, percent: int = 70) -> DataFrame:
     needs no loop: a level is reached as soon as the thinnest level on its way from the peak is,
     so sorting by that bottleneck gives the order in which levels join.
     """
-    ladder = (
-        regular_trades(trades)
-        .distinct()
-        .groupBy(*SESSION, "price")
-        .agg(F.sum("volume").alias("size"))
-    )
+    levels = regular_trades(trades).distinct().groupBy(*SESSION, "price")
+    ladder = materialize(levels.agg(F.sum("volume").alias("size")))
     price, size = F.col("price"), F.col("size")
-    session = Window.partitionBy(*SESSION)
-    outward = Window.partitionBy(*SESSION, "side").orderBy("distance")
-    joining = session.orderBy(F.desc("bottleneck"), "side", "distance")
+    peaks = ladder.groupBy(*SESSION).agg(
+        F.sum(size).alias("volume"), F.min(F.struct(-size, price))["price"].alias("peak_price")
+    )
+    side = F.signum(price - F.col("peak_price")).cast("int")
+    sided = ladder.join(peaks, list(SESSION)).withColumns({"side": side, "outward": side * price})
+
+    reached = look_back(sided, [*SESSION, "side"], {"thinness": highest(-size)}, ["outward"])
+    ranked = reached.withColumn("thinness", F.greatest("thinness", -size)).drop("copies")
+    joining = ["thinness", "side", "outward"]
     return (
-        ladder.withColumn("volume", F.sum(size).over(session))
-        .withColumn("peak_price", F.min(F.struct(-size, price)).over(session)["price"])
-        .withColumn("side", F.signum(price - F.col("peak_price")).cast("int"))
-        .withColumn("distance", F.col("side") * price)
-        .withColumn("bottleneck", F.min(size).over(outward))
-        .withColumn("before", F.sum(size).over(joining) - size)
-        .where(100 * F.col("before") < percent * F.col("volume"))
+        look_back(ranked, SESSION, {"before": total(size)}, joining, sized_like=ladder)
+        .where(100 * F.coalesce("before", F.lit(0)) < percent * F.col("volume"))
         .groupBy(*SESSION, "volume", "peak_price")
         .agg(
             F.min(price).alias("area_low"),

@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder: functions of ``(spark, data_dir)`` that give a DataFrame.
 
-Those that store tables also take ``out_dir``, which defaults to a new folder under
-``spark.checkpoint.dir``, and return what they stored.
+Those that store tables return what they stored. They write to a new folder under
+``spark.checkpoint.dir`` or, except for the backfills in ``incremental``, to a given ``out_dir``.
 
 Beside each module, one ending in ``_sql`` states the same results in plain DuckDB SQL, under the
 queries' names in capitals. The tests hold the two against each other.

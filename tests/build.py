@@ -38,9 +38,11 @@ def save(folder: Path, name: str, rows: Iterable[tuple]) -> None:
 
 
 def land(folder: Path, name: str, rows: Iterable[tuple]) -> None:
-    """Deliver one more file to the landing folder ``<folder>/<name>``."""
+    """Deliver one more file, whole, to the landing folder ``<folder>/<name>``."""
     (folder / name).mkdir(exist_ok=True)
-    pq.write_table(arrow(schemas.TABLES[name], rows), folder / name / f"{uuid.uuid4()}.parquet")
+    file = folder / f"{uuid.uuid4()}.parquet"
+    pq.write_table(arrow(schemas.TABLES[name], rows), file)
+    file.rename(folder / name / file.name)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

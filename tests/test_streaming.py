@@ -1,6 +1,7 @@
 """Each stream, fed out of order and stopped mid-batch, must end like one pass over all the data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -118,6 +119,22 @@ def test_a_late_trade_bridges_two_bursts(spark, tmp_path):
     assert bursts_after((3, "10:00:10"), (2, "10:00:20")) == [(at("10:00"), 3)]
 
 
+def test_a_running_stream_picks_up_new_files_and_compacts_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlens.streaming.trades.MAX_APPENDS", 1)
+    trades = [(seq, "X", at("10:00"), 1.0, 1) for seq in range(3)]
+    land(tmp_path, "trades", trades[:1])
+    stream = read_stream(spark, tmp_path / "trades", "trades")
+    query = start_sliding_vwap(stream, tmp_path, every=timedelta(milliseconds=100))
+    try:
+        query.processAllAvailable()
+        land(tmp_path, "trades", trades)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(Table(spark, tmp_path / "sliding_vwap").read(), "n_trd") == [(3,)] * 6
+    assert len(Table(spark, tmp_path / "sliding_vwap/seen").read().inputFiles()) == 1
+
+
 def test_a_run_waits_for_its_responses_and_is_stored_once(spark, tmp_path, crashes):
     split, whole = feed_run(1, [record()] * 2, [record()]), feed_run(2, [record()])
     rejected, unfinished = feed_run(3, [record(cusip="")]), feed_run(4, [record()])[:9]

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from marketlens.functions.temporal import bucket_end
+from marketlens.jobs.ticks import merge_trades_into_bars
 from marketlens.operators.ticks import bars, direction, execution, flow, quality, returns, volume
 from marketlens.operators.ticks.quotes import time_weighted_quotes
 from marketlens.plans import ticks
@@ -191,3 +192,12 @@ def test_ewma_follows_its_recurrence_through_many_blocks(spark):
 def test_a_rerun_leaves_each_bar_once(spark, data_dir, tmp_path):
     first = rows_of(ticks.tick_bars(spark, data_dir, tmp_path), "symbol", "bucket_end")
     assert rows_of(ticks.tick_bars(spark, data_dir, tmp_path), "symbol", "bucket_end") == first
+
+
+def test_a_late_trade_corrects_its_stored_bar_once(spark, trades, tmp_path):
+    columns = ("bucket_end", "open", "close", "volume", "last_seq")
+    before = rows_of(merge_trades_into_bars(trades.where("seq > 1"), tmp_path, batch=0), *columns)
+    late = frame(spark, TRADES, [(7, "X", at("09:30:00"), 9.0, 5)] * 2)
+    for _ in range(2):
+        after = rows_of(merge_trades_into_bars(late, tmp_path, batch=1), *columns)
+        assert after == [(at("09:35"), 9.0, 11.0, 55, 7), *before[1:]]
