@@ -2,7 +2,26 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of every file, empty ones too, straight from Spark's own file index."""
+    jvm = spark.sparkContext._jvm
+    paths = jvm.scala.Predef.genericWrapArray(spark.read.text(str(path))._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_path")
+
+
+class OwnPath:
+    """A file that this run has made, and may therefore remove."""
+
+    def __init__(self, file_system, path):
+        self._fs, self._path = file_system, path
+
+    def remove(self) -> None:
+        """Delete the file."""
+        self._fs.delete(self._path, False)
 
 
 class Folder:
@@ -18,7 +37,8 @@ class Folder:
     @property
     def uri(self) -> str:
         """The folder's full, escaped URI, for clients that do not know Hadoop's defaults."""
-        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+        uri = self._fs.makeQualified(self._root).toUri().toASCIIString()
+        return uri.replace("s3a://", "s3://", 1)
 
     def create(self) -> None:
         """Make the folder and any missing parents."""
@@ -42,7 +62,7 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_text(self, name: str, text: str) -> OwnPath:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         draft = self._to_path(self._root, f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
@@ -53,14 +73,16 @@ class Folder:
         target = self._to_path(self._root, name)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+        return OwnPath(self._fs, target)
 
 
 class ScratchFolder(Folder):
     """A folder with a new random name. It is the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        """Delete the folder and all that was written to it."""
-        self._fs.delete(self._root, True)
+    def remove(self, child: str = "") -> None:
+        """Delete the folder and all that was written to it, or only the named subfolder."""
+        self._fs.delete(self._to_path(self._root, child) if child else self._root, True)

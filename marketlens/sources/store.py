@@ -3,25 +3,30 @@
 Spark's own overwrite deletes before it writes, and its append can stop halfway. Here every write
 goes to a new folder under ``data/`` and becomes visible through one small JSON file under
 ``commits/`` that lists the current folders. A job that stops leaves the previous state intact, an
-update rewrites only the partitions it touches, and nothing is ever deleted. A table has one
-writer at a time.
+update rewrites only the partitions it touches, and a job frees what it wrote itself a few commits
+after replacing it. A table has one writer at a time.
 """
 
 import json
-import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.sources.filesystem import Folder
+from marketlens.sources.filesystem import Folder, ScratchFolder
+from marketlens.sources.retention import DEFAULT_KEPT_COMMITS, KEPT_COMMITS_SETTING, OwnWrites
 from marketlens.sources.workspace import output_folder
 
 _PART = "part"
 _WHOLE = "all"
+# Spark sets this property, to the id kept in a stream's checkpoint, while it runs a batch.
+_STREAM_ID = "sql.streaming.queryId"
+
+_own_writes: dict[str, OwnWrites] = defaultdict(OwnWrites)
 
 
 @dataclass(frozen=True)
@@ -31,13 +36,25 @@ class _Commit:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     newest: list[str] = field(default_factory=list)
+    stream: str | None = None
+    # The ranges of batch numbers below the last that have not come yet, ends included.
+    awaited: list[list[int]] = field(default_factory=list)
+
+    def has_applied(self, batch: int) -> bool:
+        return batch <= self.last_batch and not any(a <= batch <= b for a, b in self.awaited)
+
+    def with_batch(self, batch: int, stream: str | None) -> "_Commit":
+        gaps = [*self.awaited, [self.last_batch + 1, batch]]
+        cut = (part for a, b in gaps for part in ([a, min(b, batch - 1)], [max(a, batch + 1), b]))
+        awaited = [[a, b] for a, b in cut if a <= b]
+        return replace(self, last_batch=max(self.last_batch, batch), stream=stream, awaited=awaited)
 
 
 class Table:
     """A stored table, optionally partitioned by a date or a plain label.
 
-    ``partition`` is needed for writing only. Writes that take a ``batch`` number ignore a number
-    that is not above the last one stored, which makes replays harmless.
+    ``partition`` is needed for writing only. Writes that take a ``batch`` number apply each
+    number once, in any order, which makes replays harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
@@ -51,15 +68,27 @@ class Table:
         return bool(self._commits.names())
 
     def has_applied(self, batch: int | None) -> bool:
-        """Whether the numbered batch is already stored."""
-        return batch is not None and batch <= self._head().last_batch
+        """Whether the numbered batch is already stored. Another stream's numbers are refused."""
+        if batch is None:
+            return False
+        head = self._head()
+        if head.last_batch >= 0 and head.stream != self._stream():
+            raise ValueError(
+                f"{self.path} holds the batches of another stream; restore that one's checkpoint"
+                " or write to a new table"
+            )
+        return head.has_applied(batch)
+
+    def paths(self) -> list[str]:
+        """The Parquet folders that hold the current rows, for any other reader."""
+        return [f"{self.path}/data/{name}" for name in chain(*self._head().folders.values())]
 
     def partitions(self) -> list[str]:
         """The labels of the partitions that hold rows."""
         return sorted(self._head().folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that ``rows`` fall into; at most one per calendar day."""
+        """The labels of the partitions that ``rows`` fall into; the calendar bounds them."""
         if self._partition is None:
             return [_WHOLE]
         return sorted(label for (label,) in rows.select(self._label()).distinct().collect())
@@ -139,6 +168,9 @@ class Table:
             new = new.join(self.read(self.partitions_of(rows)), list(keys), "left_anti")
         self.append(new.select(*rows.columns), batch)
 
+    def _stream(self) -> str | None:
+        return self.spark.sparkContext.getLocalProperty(_STREAM_ID)
+
     def _label(self) -> Column:
         return F.coalesce(self._partition.cast("string"), F.lit("none"))
 
@@ -170,16 +202,24 @@ class Table:
         head = self._head()
         number = head.number + 1
         folders = {label: names for label, names in head.folders.items() if label not in dropped}
-        written = self._write_files(rows, f"{number:010}-{uuid.uuid4().hex}", rebalance)
+        target = ScratchFolder(self.spark, f"{self.path}/data", f"{number:010}")
+        written = self._write_files(rows, target, rebalance)
         for label, name in written.items():
             folders[label] = [*folders.get(label, []), name]
-        last_batch = head.last_batch if batch is None else batch
         newest = list(written.values()) if has_new_rows else head.newest
-        commit = _Commit(number, last_batch, rows.schema.jsonValue(), folders, newest)
-        self._commits.create_text(f"{number:010}.json", json.dumps(asdict(commit)))
-
-    def _write_files(self, rows: DataFrame, name: str, rebalance: bool) -> dict[str, str]:
-        target = Folder(self.spark, f"{self.path}/data/{name}")
+        head = head if batch is None else head.with_batch(batch, self._stream())
+        schema = rows.schema.jsonValue()
+        commit = replace(head, number=number, schema=schema, folders=folders, newest=newest)
+        file = self._commits.create_text(f"{number:010}.json", json.dumps(asdict(commit)))
+
+        kept = int(self.spark.conf.get(KEPT_COMMITS_SETTING, str(DEFAULT_KEPT_COMMITS)))
+        _own_writes[self.path].add(number, file, target, written.values())
+        _own_writes[self.path].retire(number, set(chain(newest, *folders.values())), kept)
+
+    def _write_files(
+        self, rows: DataFrame, target: ScratchFolder, rebalance: bool
+    ) -> dict[str, str]:
+        name = target.name
         if self._partition is None:
             rows.write.parquet(target.path)
             return {_WHOLE: name}

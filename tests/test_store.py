@@ -1,17 +1,20 @@
 """Stored tables and the shared folder."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marketlens.sources import workspace
+from marketlens.sources import store, workspace
 from marketlens.sources.archive import in_batches
 from marketlens.sources.filesystem import Folder
+from marketlens.sources.retention import KEPT_COMMITS_SETTING
 from marketlens.sources.store import Table
 from tests.build import frame, rows_of
 
@@ -52,6 +55,37 @@ def test_a_numbered_batch_is_applied_once(table, rows):
     assert rows_of(table.read()) == [("a", 1, 2)]
 
 
+def test_a_batch_that_comes_out_of_order_is_not_lost(table, rows):
+    for batch in (3, 1, 3, 1):
+        table.merge(rows(("a", 1, 10**batch)), add_up, batch)
+    assert rows_of(table.read()) == [("a", 1, 1010)]
+    assert [table.has_applied(batch) for batch in range(5)] == [False, True, False, True, False]
+
+
+def test_a_job_frees_only_what_it_wrote_and_replaced(table, rows, tmp_path, configure):
+    configure(KEPT_COMMITS_SETTING, 2)
+    table.overwrite(rows(("a", 0, 0)))
+    earlier_run = table.read()
+    store._own_writes.pop(table.path)
+    table.overwrite(rows(("a", 1, 1), ("b", 1, 1)))
+    for batch in range(6):
+        previous = table.read()
+        table.merge(rows(("a", 1, 1)), add_up, batch)
+    assert rows_of(table.read()) == [("a", 1, 7), ("b", 1, 1)]
+    assert (previous.count(), earlier_run.count()) == (2, 1)
+    assert len(list(tmp_path.glob("data/*/*/*.parquet"))) == 4
+    assert len(list(tmp_path.glob("commits/*.json"))) == 3
+
+
+def test_any_reader_finds_the_current_rows_in_the_newest_commit(table, rows, tmp_path):
+    for _ in range(2):
+        table.overwrite(rows(("a", 1, 1), ("b", 2, 1)))
+    folders = json.loads(max(tmp_path.glob("commits/*.json")).read_text())["folders"]
+    paths = [f"{tmp_path}/data/{name}" for names in folders.values() for name in names]
+    assert [key for path in paths for key in pq.read_table(path)["key"].to_pylist()] == [1, 2]
+    assert table.paths() == paths
+
+
 def test_replacing_groups_can_empty_a_partition(table, rows):
     table.overwrite(rows(("a", 1, 1), ("b", 1, 1), ("b", 2, 1)))
     table.replace_groups(rows(("a", 1, 0), ("b", 1, 0)).drop("amount"), rows(("b", 1, 9)))
