@@ -4,6 +4,7 @@ Spark's casts trim blanks and accept such text as ``1d``, ``Infinity`` or a bare
 cast here stands behind a pattern.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column
@@ -32,8 +33,9 @@ def _cast_if(text: ColumnOrName, pattern: str, data_type: str) -> Column:
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
-    """A decimal number, as a double."""
-    return _cast_if(text, DECIMAL, "double")
+    """A decimal number, as a double; one too large for a double is malformed."""
+    number = as_column(text).try_cast("double")
+    return F.when((F.abs(number) < math.inf) & matches(text, DECIMAL), number)
 
 
 def parse_integer(text: ColumnOrName) -> Column:

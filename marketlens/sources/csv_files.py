@@ -9,12 +9,12 @@ columns have in that file's header.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.parsing import matches, percent_decode
+from marketlens.functions.parsing import percent_decode
+from marketlens.sources.csv_records import CELL, records_of_blocks, records_of_text
 from marketlens.sources.workspace import materialize
 
 # The declared schema of a kind of file: each needed column and how its cells are read.
@@ -23,22 +23,32 @@ Layout = Mapping[str, Callable[[Column], Column]]
 WHOLE_FILE_BYTES_SETTING = "spark.marketlens.maxWholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 4 * 1024 * 1024
 NULL_CELLS = ("", "NaN")
-
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf"(?:{_QUOTED})?[^,\r\n]*+"
-_CLOSED_CELL = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+# A line's ``seq`` is its number within its file, with the file's rank above so many bits.
+LINE_BITS = 36
 
 
 def read_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The lines of the files at ``path``, identified by ``file_name``.
+    """The lines of the files at ``path``, with the URI ``file_path`` and the ``file_name``.
 
     Small files are read whole, which needs no shuffle. Large ones are read in parallel blocks.
     """
     is_large = F.col("_metadata.file_size") > _whole_file_limit(spark)
-    files = spark.read.text(str(path), wholetext=True)
-    lines = _split_lines(_contents(files.where(~is_large)), layout)
-    large = spark.read.text(str(path)).where(is_large)
-    return lines if large.isEmpty() else lines.unionByName(_lines_by_block(large, layout))
+    small = spark.read.text(str(path), wholetext=True).where(~is_large)
+    small = small.select("_metadata.file_path", F.col("value").alias("content"))
+    name = path_step(-1).alias("file_name")
+    lines = _split_lines(small.select("*", name), layout)
+    large = spark.read.text(str(path), lineSep="\n").where(is_large)
+    if large.isEmpty():
+        return lines
+    records = records_of_blocks(large)
+    headers = records.where(F.col("row_no") == 0).select(
+        "file_path", name, _places(F.col("line"), layout).alias("places")
+    )
+    # A file of nothing but empty lines has content, and lacks a header.
+    blank = _paths(spark, path, is_large).join(headers, "file_path", "left_anti")
+    blank = blank.select("*", name, F.lit(0).alias("row_no"))
+    lines = lines.unionByName(records.join(materialize(headers), "file_path"))
+    return lines.unionByName(blank, allowMissingColumns=True)
 
 
 def lines_of_texts(files: DataFrame, layout: Layout) -> DataFrame:
@@ -94,14 +104,35 @@ def check_files(files: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
     return files.join(findings, key, "left").withColumn("reason", reason).drop("bad_header")
 
 
-def read_strictly(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The typed data lines at ``path``. A bad header or cell fails the job, saying where it is."""
-    complaint = F.format_string("cannot read row %d of %s", "row_no", "file_name")
+def read_strictly(spark: SparkSession, path: str, layout: Layout, **of_file: Column) -> DataFrame:
+    """The typed data lines at ``path``. A bad header or cell fails the job, saying where it is.
+
+    ``seq`` is unique, and rises through the files in the order of their paths. ``of_file`` adds
+    columns that are worked out once from each ``file_path``.
+    """
+    complaint = F.format_string("cannot read row %d of %s", "row_no", "file_path")
     is_bad = F.col("bad_header") | F.col("bad_cells")
-    line = F.array(F.struct("file_name", "row_no", *layout))
+    line = F.array(F.struct("file_path", "row_no", *layout))
     # A filter would be pushed below the parsing, and would repeat it for every cell it tests.
     kept = F.when(is_bad, F.raise_error(complaint)).when(F.col("row_no") > 0, line)
-    return parse_lines(read_lines(spark, path, layout), layout).select(F.inline(kept))
+    lines = parse_lines(read_lines(spark, path, layout), layout).select(F.inline(kept))
+
+    rank = F.row_number().over(Window.orderBy(percent_decode("file_path"))).cast("bigint") - 1
+    files = materialize(_paths(spark, path, F.lit(True)).withColumns({"rank": rank, **of_file}))
+    rank = F.coalesce("rank", F.raise_error(F.lit(f"{path} changed while it was read")))
+    return lines.join(files, "file_path", "left").select(
+        (F.shiftleft(rank, LINE_BITS) + F.col("row_no")).alias("seq"), *of_file, *layout
+    )
+
+
+def path_step(place: int) -> Column:
+    """A name in ``file_path``: -1 is the file's and -2 its folder's."""
+    return percent_decode(F.element_at(F.split("file_path", "/"), place))
+
+
+def _paths(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+    files = spark.read.format("binaryFile").load(str(path))
+    return files.where(wanted).select("_metadata.file_path")
 
 
 def _whole_file_limit(spark: SparkSession) -> int:
@@ -111,26 +142,16 @@ def _whole_file_limit(spark: SparkSession) -> int:
 def _split_lines(files: DataFrame, layout: Layout) -> DataFrame:
     """The lines of the texts in ``content``, without empty lines and a byte-order mark."""
     identity = [name for name in files.columns if name != "content"]
-    text = F.regexp_replace("content", "\\A\N{BYTE ORDER MARK}", "")
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(f"{_CELL}(?:,{_CELL})*+"), 0), "")
     return (
-        files.withColumn("lines", lines)
+        files.withColumn("lines", records_of_text(F.col("content")))
         .withColumn("places", _places(F.get("lines", 0), layout))
         .select(*identity, "places", F.posexplode_outer("lines").alias("row_no", "line"))
         .withColumn("row_no", F.coalesce("row_no", F.lit(0)).cast("bigint"))
     )
 
 
-def _contents(files: DataFrame) -> DataFrame:
-    return files.select(_file_name("_metadata.file_path"), F.col("value").alias("content"))
-
-
-def _file_name(uri: str) -> Column:
-    return percent_decode(F.substring_index(uri, "/", -1)).alias("file_name")
-
-
 def _cells(line: Column) -> Column:
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CELL}),"), 1)
     return F.when(line.contains('"'), quoted_cells).otherwise(F.split(line, ","))
 
 
@@ -147,46 +168,3 @@ def _places(header: Column, names: Sequence[str]) -> Column:
     """Where each name stands in the header, from 1, or 0 if it is missing."""
     headings = F.transform(_cells(header), _unquote)
     return F.array(*(F.array_position(headings, name).cast("int") for name in names))
-
-
-def _lines_by_block(text: DataFrame, layout: Layout) -> DataFrame:
-    """Number the lines of large files without bringing a file together in one task.
-
-    A first pass counts each block's lines and finds the header. A file with a line break inside
-    quotes cannot be cut at line ends; only such a file is read whole after all.
-    """
-    line = F.col("line")
-    numbered = text.where(F.col("value") != "").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("arrival"),
-        F.col("value").alias("line"),
-    )
-    leaves_quote_open = line.contains('"') & ~matches(line, f"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
-    file = Window.partitionBy("file")
-    blocks = materialize(
-        numbered.groupBy("file", "block")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.min_by(line, "arrival").alias("first_line"),
-            F.max(leaves_quote_open).alias("wraps"),
-        )
-        .select(
-            "file",
-            "block",
-            (F.sum("n_lines").over(file.orderBy("block")) - F.col("n_lines")).alias("before"),
-            F.first("first_line").over(file.orderBy("block")).alias("header"),
-            F.max("wraps").over(file).alias("wraps"),
-        )
-        .withColumns({"places": _places(F.col("header"), layout), "file_name": _file_name("file")})
-    )
-
-    in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("arrival"))
-    lines = numbered.join(blocks.where(~F.col("wraps")), ["file", "block"]).select(
-        "file_name", "places", (F.col("before") + in_block - 1).alias("row_no"), line
-    )
-    wrapping = blocks.where("wraps").select("file").distinct().collect()
-    if not wrapping:
-        return lines
-    whole = text.sparkSession.read.text([unquote(uri) for (uri,) in wrapping], wholetext=True)
-    return lines.unionByName(_split_lines(_contents(whole), layout))

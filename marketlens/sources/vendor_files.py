@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +18,11 @@ from marketlens.sources.csv_files import (
     check_files,
     lines_of_texts,
     parse_lines,
+    path_step,
     read_lines,
     read_strictly,
 )
-from marketlens.sources.filesystem import Folder
+from marketlens.sources.filesystem import list_files
 from marketlens.sources.workspace import materialize
 
 TICK_KINDS = ("trade", "quote")
@@ -72,7 +72,7 @@ def read_delivery(spark: SparkSession, folder: str, kind: str) -> tuple[DataFram
     Both have ``file_name``. Each file also has what its name says, and a ``reason`` if rejected.
     """
     layout = LAYOUTS[kind]
-    parsed = materialize(parse_lines(read_lines(spark, folder, layout), layout))
+    parsed = materialize(parse_lines(read_lines(spark, folder, layout).drop("file_path"), layout))
 
     def name_part(index: int) -> Column:
         return F.regexp_extract("file_name", _FILE_NAME, index)
@@ -84,8 +84,8 @@ def read_delivery(spark: SparkSession, folder: str, kind: str) -> tuple[DataFram
     is_misnamed = F.greatest(F.lit(False), *map(F.isnull, identity))
 
     # Scans skip empty files, so the names come from a listing.
-    names = pa.table({"file_name": pa.array(Folder(spark, folder).names(), pa.string())})
-    files = check_files(spark.createDataFrame(names).withColumns(identity), parsed, "file_name")
+    names = list_files(spark, folder).select(path_step(-1).alias("file_name"))
+    files = check_files(names.withColumns(identity), parsed, "file_name")
     return (
         files.withColumn("reason", F.when(is_misnamed, "bad_name").otherwise(F.col("reason"))),
         parsed.where(F.col("row_no") > 0).select("file_name", "row_no", *layout),
@@ -128,8 +128,8 @@ def read_trades(
     """Read plain ``time,price,volume`` files as trades, failing on any malformed cell.
 
     The files name neither instrument nor date, so both are arguments; by default each file is an
-    instrument named after it. ``seq`` is the line's number, so line order breaks ties in time, and
-    an instrument's day must lie in a single file.
+    instrument named after it. ``seq`` rises through the lines, and through the files in the order
+    of their names, so that order breaks ties in time.
     """
     return _read_ticks(spark, path, "trade", symbol, day)
 
@@ -147,17 +147,26 @@ def read_contracts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_daily_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain price file, failing on any malformed cell. ``seq`` is the line's number."""
-    lines = read_strictly(spark, path, LAYOUTS["price"])
-    return lines.select(F.col("row_no").alias("seq"), *LAYOUTS["price"])
+    """Read plain price files, failing on any malformed cell. Later lines get a greater ``seq``."""
+    return read_strictly(spark, path, LAYOUTS["price"]).select("seq", *LAYOUTS["price"])
+
+
+def read_session_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read plain trade or quote files that lie in folders named ``<date>_<URL-encoded symbol>``."""
+    folder = F.split(path_step(-2), "_", 2)
+    return _as_ticks(spark, path, kind, F.url_decode(folder[1]), F.to_date(folder[0], "yyyy-MM-dd"))
 
 
 def _read_ticks(
     spark: SparkSession, path: str, kind: str, symbol: str | None, day: date
 ) -> DataFrame:
-    name = F.regexp_replace("file_name", r"\.csv\z", "") if symbol is None else F.lit(symbol)
+    name = F.regexp_replace(path_step(-1), r"\.csv\z", "") if symbol is None else F.lit(symbol)
+    return _as_ticks(spark, path, kind, name, F.lit(day))
+
+
+def _as_ticks(spark: SparkSession, path: str, kind: str, symbol: Column, day: Column) -> DataFrame:
     return (
-        read_strictly(spark, path, LAYOUTS[kind])
-        .withColumn("time", on_date(F.col("time"), F.lit(day)))
-        .select(F.col("row_no").alias("seq"), name.alias("symbol"), *LAYOUTS[kind])
+        read_strictly(spark, path, LAYOUTS[kind], symbol=symbol, day=day)
+        .withColumn("time", on_date(F.col("time"), F.col("day")))
+        .select("seq", "symbol", *LAYOUTS[kind])
     )

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import date
 from pathlib import Path
 
@@ -13,10 +14,12 @@ from marketlens.functions import parsing
 from marketlens.jobs.futures import load_contract_files, run_futures_job
 from marketlens.jobs.ledger import file_ledger, quarantined_files
 from marketlens.jobs.ticks import load_tick_files, run_tick_job, tick_table
-from marketlens.schemas import TICK_FILES
-from marketlens.sources import vendor_files
+from marketlens.operators.futures.panel import latest_prices
+from marketlens.operators.ticks.flow import flow_totals, liquidity_flow
+from marketlens.schemas import QUOTES, TICK_FILES
+from marketlens.sources import csv_records, vendor_files
 from marketlens.sources.archive import restore_files
-from marketlens.sources.csv_files import WHOLE_FILE_BYTES_SETTING
+from marketlens.sources.csv_files import LINE_BITS, WHOLE_FILE_BYTES_SETTING, read_lines
 from marketlens.sources.store import Table
 from tests.build import SESSION_DAY, at, frame, rows_of
 
@@ -45,7 +48,7 @@ def either_reader(request, configure):
         (
             parsing.parse_decimal,
             {"-1.5": -1.5, "7": 7.0, "1e-05": 0.00001},
-            [" 1", "1\n", "1d", "Infinity", "1.2.3", "--", "１"],
+            [" 1", "1\n", "1d", "Infinity", "1.2.3", "--", "１", "1e999"],
         ),
         (parsing.parse_integer, {"-5": -5, str(2**63 - 1): 2**63 - 1}, ["1.0", "5 ", str(2**63)]),
         (
@@ -69,6 +72,7 @@ def test_dialects_do_not_matter(either_reader, spark, tmp_path):
     dialects = {
         "plain.csv": f"{HEADER}09:30:00.1,1.5,10\n09:29:00.0,,\n",
         "windows.csv": f"{BOM}\r\nvolume,time,price\r\n\r\n10,09:30:00.1,1.5\r\nNaN,09:29:00.0",
+        "lone return.csv": "note,time,price,volume\na\rb,09:30:00.1,1.5,10\n\r,09:29:00.0\r",
         "quoted.csv": ',"price",note,"time",volume\n0,"1.5","a, ""b""",9:30:00.100,"10"\n'
         '1,"",é,"09:29:00.0","NaN",surplus\n',
         "wrapped 100%.csv": 'note,time,price,volume\n"two\n\nlines",09:30:00.1,1.5,10\n'
@@ -76,7 +80,11 @@ def test_dialects_do_not_matter(either_reader, spark, tmp_path):
     }
     trades = vendor_files.read_trades(spark, deliver(tmp_path, dialects), day=SESSION_DAY)
     lines = [(1, at("09:30:00.1"), 1.5, 10), (2, at("09:29"), None, None)]
-    expected = [(Path(name).stem, *line) for name in sorted(dialects) for line in lines]
+    expected = [
+        (Path(name).stem, (rank << LINE_BITS) + number, *cells)
+        for rank, name in enumerate(sorted(dialects))
+        for number, *cells in lines
+    ]
     assert rows_of(trades, "symbol", "seq", "time", "price", "volume") == expected
 
 
@@ -98,6 +106,55 @@ def test_a_large_file_is_numbered_in_order_by_many_tasks(spark, tmp_path, config
     assert rows_of(prices, "seq", "close") == [(number, number) for number in range(1, 2001)]
 
 
+def test_blocks_and_whole_files_give_the_same_lines(spark, tmp_path, configure):
+    draw = random.Random(0)
+    pieces = ['"', '"', '""', ",", ',"', "\n", "\n", "\r\n", "\r", "a", "é"]
+    files = {f"{i}.csv": "".join(draw.choices(pieces, k=draw.randint(1, 45))) for i in range(25)}
+    deliver(tmp_path, files | {"blank.csv": "\n\r\n", "stray.csv": 'a\n"b\n' + "c\n" * 30})
+    layout = vendor_files.LAYOUTS["trade"]
+    whole = rows_of(read_lines(spark, tmp_path, layout), "file_name", "row_no", "line")
+    configure(WHOLE_FILE_BYTES_SETTING, 0)
+    configure("spark.sql.files.maxPartitionBytes", 16)
+    assert rows_of(read_lines(spark, tmp_path, layout), "file_name", "row_no", "line") == whole
+
+
+def test_no_row_is_lost_when_the_split_size_keeps_changing(spark, tmp_path, configure, monkeypatch):
+    sizes, store, n_tasks = iter(range(3000, 90_000, 1700)), csv_records.materialize, []
+
+    def store_then_resize(rows):
+        stored = store(rows)
+        n_tasks.append(len(stored.inputFiles()))
+        configure("spark.sql.files.maxPartitionBytes", next(sizes))
+        return stored
+
+    configure(WHOLE_FILE_BYTES_SETTING, 1000)
+    configure("spark.sql.files.maxPartitionBytes", next(sizes))
+    monkeypatch.setattr(csv_records, "materialize", store_then_resize)
+    lines = "".join(f'09:30:00.0,1,{number},"two\nlines"\n' for number in range(1, 501))
+    deliver(tmp_path / "in", {"1_2024-03-08_X.csv": HEADER + lines})
+    load_tick_files(spark, tmp_path / "in", tmp_path, "trade")
+    stored = tick_table(spark, tmp_path, "trade").read()
+    assert rows_of(stored, "row_no", "volume") == [(number, number) for number in range(1, 501)]
+    assert n_tasks[0] > 3
+
+
+def test_a_later_file_restates_an_earlier_one(spark, tmp_path):
+    header = "ts_code,trade_date,close,oi\n"
+    first, second = "B,20240102,1,1\nA,20240102,100,1\n", "A,20240102,200,1\n"
+    deliver(tmp_path, {"1.csv": header + first, "2.csv": header + second})
+    prices = latest_prices(vendor_files.read_daily_prices(spark, tmp_path))
+    assert rows_of(prices, "ts_code", "close") == [("A", 200), ("B", 1)]
+
+
+def test_equally_named_files_with_tied_lines_stay_apart(either_way, spark, tmp_path):
+    deliver(tmp_path / "a", {"trade.csv": f"{HEADER}09:31:00.0,10.5,100\n"})
+    deliver(tmp_path / "b", {"trade.csv": f"{HEADER}09:31:00.0,9.5,7\n"})
+    trades = vendor_files.read_trades(spark, tmp_path / "*", "X", SESSION_DAY)
+    quotes = frame(spark, QUOTES, [(1, "X", at("09:30"), 9.0, 1, 11.0, 1)])
+    totals = flow_totals(liquidity_flow(trades, quotes))
+    assert rows_of(totals, "take_buy_size", "take_sell_size") == [(100, 7)]
+
+
 def test_the_plain_readers_say_where_a_file_is_malformed(spark, tmp_path):
     deliver(tmp_path, {"q.csv": f"{QUOTE_HEADER}09:30:00.0,1,1,2,1\n09:30:01.0,1,1,2x,1\n"})
     with pytest.raises(SparkRuntimeException, match=r"row 2 of .*q\.csv"):
