@@ -12,8 +12,9 @@ RESULT_DAYS = 720
 RESPONSES_PER_RUN = len(FEEDS) * len(SECURITY_TYPES)
 HTTP_OK = 200
 
-# The patterns that a record's term and CUSIP must match whole.
-PATTERNS = {"term": r"(?s).+-(Week|Day|Year).*", "cusip": r"[A-Za-z0-9]{9}"}
+# The patterns that a record's term and CUSIP must match whole. A line break in a term may only
+# follow its unit.
+PATTERNS = {"term": r"[^\n]+-(Week|Day|Year)(?s:.*)", "cusip": r"[A-Za-z0-9]{9}"}
 
 RUN = ("issuer", "fetched_at")
 RESPONSE = (*RUN, "feed", "request_type")

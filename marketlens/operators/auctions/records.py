@@ -5,6 +5,7 @@ gathers each run's responses. Copies of a response merge before it, so a run is
 """
 
 import operator
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
@@ -31,11 +32,7 @@ from marketlens.operators.frames import union_all
 BLOBS = ("response", "record")
 COUNTS = ("n_bad_status", "n_bad_body", "n_records", "n_bad_term", "n_bad_cusip")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def check_responses(responses: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
@@ -46,15 +43,16 @@ def check_responses(responses: DataFrame, columns: Iterable[str] = ()) -> DataFr
     """
     names = dict.fromkeys(FIELDS[column][0] for column in (*PATTERNS, *columns))
     record = ", ".join(f"{name}: STRING" for name in names)
-    schema = f"records ARRAY<STRUCT<{record}>>, complete BOOLEAN, corrupt STRING"
+    schema = f"ARRAY<ARRAY<STRUCT<{record}>>>"
     is_ok = F.col("status_code").eqNullSafe(HTTP_OK)
     # Left to itself, Spark's parser takes a lone object for an array and ignores trailing text.
-    wrapped = F.concat(F.lit('{"records":'), "body", F.lit(',"complete":true}'))
+    # So the body must be exactly one element, before a second that it cannot foresee.
+    seal = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',[{{"term":"{seal}"}}]]'))
 
     parsed, records = F.col("parsed"), F.col("records")
-    is_array_of_objects = (
-        parsed["complete"] & parsed["corrupt"].isNull() & ~F.exists(parsed["records"], F.isnull)
-    )
+    is_sealed = (F.array_size(parsed) == 2) & (F.get(F.get(parsed, 1), 0)["term"] == seal)
+    is_array_of_objects = is_sealed & ~F.exists(F.get(parsed, 0), F.isnull)
 
     def count(items: Column) -> Column:
         return F.coalesce(F.array_size(items), F.lit(0))
@@ -64,7 +62,7 @@ def check_responses(responses: DataFrame, columns: Iterable[str] = ()) -> DataFr
 
     return (
         responses.withColumn("parsed", F.from_json(F.when(is_ok, wrapped), schema, _STRICT_JSON))
-        .withColumn("records", F.when(is_array_of_objects, parsed["records"]))
+        .withColumn("records", F.when(is_array_of_objects, F.get(parsed, 0)))
         .withColumns(
             {
                 "n_bad_status": (~is_ok).cast("int"),

@@ -259,8 +259,12 @@ def stamp_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_blob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted record with the SHA-256 digest of the response text that it keeps."""
-    rows = records.accepted_records(read_responses(spark, data_dir), ["cusip"], blob="response")
-    return rows.withColumn("blob_sha256", F.sha2("blob", 256)).drop("blob")
+    runs = read_runs(spark, data_dir, carry=["records", "body"])
+    with_blob = records.attach_blob(records.accepted_responses(runs))
+    hashed = with_blob.withColumn("blob_sha256", F.sha2("blob", 256))
+    return records.explode_records(hashed).select(
+        "issuer", "version", "feed", "request_type", "position", "cusip", "blob_sha256"
+    )
 
 
 def project_auction_columns(spark: SparkSession, data_dir: str) -> DataFrame:

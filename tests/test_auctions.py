@@ -11,7 +11,18 @@ from marketlens.operators.auctions import fields, history, records, validation
 from marketlens.schemas import RESPONSES
 from tests.build import feed_run, fetched, frame, record, rows_of
 
+# Text after the array that would go on with whatever the body is wrapped in.
+RUN_ON_BODIES = (
+    '[],"x":1',
+    '[],"complete":true}<html>',
+    '[{"term":"bad","cusip":"x"}],"records":[]',
+    '[],[{"term":"x"}]]',
+    "[],[]",
+)
 VERDICTS = [
+    (None, [record(term=term) for term in ("13-Week\n", "a\r-Day", "2-Year\n3-Month")]),
+    *(("bad_term", [record(term=term)]) for term in ("\n13-Week", "13\n-Week")),
+    *(("bad_body", body) for body in (*RUN_ON_BODIES, '""', '[""]', "[{},1]", "[{},[]]")),
     (None, [record(term=term) for term in ("4-Week", "42-Day", "9-Year 10-Month", None)]),
     (None, [record(cusip="test00aa1"), record(cusip=None), {}]),
     (None, " [ ]\n"),
@@ -106,6 +117,7 @@ def test_records_can_keep_only_their_own_json(spark, tmp_path):
         (feed_run(2, [record(term="6-Month")]), "invalid terms.*6-Month"),
         (feed_run(2, [record(cusip="SHORT")]), "invalid CUSIPs.*SHORT"),
         (feed_run(2, status=500), "failed responses.*500"),
+        (feed_run(2, RUN_ON_BODIES[0]), "failed responses.*bad_body"),
         (feed_run(2)[:9], "incomplete runs"),
     ],
 )
