@@ -1,11 +1,10 @@
 """Learning without labels: liquidity classes of sessions, and unusual buckets."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import varies
+from marketlens.models.clusters import cluster_numbers
 from marketlens.operators.ticks.selection import BUCKET, SESSION, sound_quotes
 from marketlens.sources.workspace import cached, materialize
 
@@ -39,8 +38,8 @@ def liquidity_profiles(quotes: DataFrame) -> DataFrame:
     )
 
 
-def liquidity_clusters(profiles: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
-    """Add ``cluster``: the best of several k-means fits, numbered from the tightest spreads up."""
+def liquidity_clusters(profiles: DataFrame, k: int = 4) -> DataFrame:
+    """Add ``cluster``: k-means on the standardised profiles, from the tightest spreads up."""
     profiles = materialize(profiles)
     moments = profiles.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name), varies(name)) for name in PROFILE)
@@ -52,14 +51,9 @@ def liquidity_clusters(profiles: DataFrame, k: int = 4, starts: int = 3) -> Data
         f"z_{name}": (F.col(name) - mean) / deviation if differs else F.lit(0.0)
         for name, (mean, deviation, differs) in zip(PROFILE, moments)
     }
-    assembler = VectorAssembler(inputCols=list(scores), outputCol="features")
-    with cached(assembler.transform(profiles.withColumns(scores))) as points:
-        fits = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in range(starts))
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = best.clusterCenters()
-    by_spread = sorted(range(len(centres)), key=lambda index: tuple(centres[index]))
-    cluster = F.array_position(F.lit(by_spread), F.col("prediction")).cast("int")
-    return best.transform(points).select(*profiles.columns, cluster.alias("cluster"))
+    with cached(profiles.withColumns(scores)) as points:
+        cluster = cluster_numbers(points, list(scores), k)
+    return points.select(*profiles.columns, cluster.alias("cluster"))
 
 
 def _contrast(left: str, right: str) -> Column:

@@ -204,6 +204,7 @@ def test_clusters_are_settled_and_tighter_than_any_quartile_split(spark, either_
     [
         ([], []),
         ([1.0, 1.0], [1, 1]),
+        ([0.0] * 50 + [1e-5, 1e-2, 10.0], [1] * 50 + [2, 3, 4]),
         ([1.0, 1.0, 1.0, 1.0, 2.0], [1, 1, 1, 1, 2]),
         ([1.0] * 40 + [1.001, 1.003, 900.0], [1] * 40 + [2, 3, 4]),
     ],
