@@ -7,12 +7,14 @@ with the market so that unrelated symbols rarely do. Every reported value is com
 """
 
 import math
+import operator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.temporal import bucket_date
 from marketlens.operators.skew import task_count
 from marketlens.sources.workspace import materialize
 
@@ -41,16 +43,23 @@ def correlated_pairs(
         .select("symbol", "bucket_end", "log_return", "squares")
     )
 
+    # A pair meets once per date, not once per bucket.
+    by_bucket = F.map_from_entries(F.collect_list(F.struct("bucket_end", "log_return")))
+    days = vectors.groupBy("symbol", bucket_date()).agg(by_bucket, F.max("squares"))
+
     def side(suffix: str) -> DataFrame:
-        return vectors.toDF(f"symbol_{suffix}", "bucket_end", suffix, f"squares_{suffix}")
+        return days.toDF(f"symbol_{suffix}", "day", suffix, f"squares_{suffix}")
 
-    correlation = F.sum(F.col("a") * F.col("b")) / F.sqrt(F.max("squares_a") * F.max("squares_b"))
+    products = F.array_compact(F.map_values(F.map_zip_with("a", "b", lambda _, a, b: a * b)))
+    dot = F.sum(F.aggregate("products", F.lit(0.0), operator.add))
+    correlation = dot / F.sqrt(F.max("squares_a") * F.max("squares_b"))
     return (
         _candidates(vectors, threshold, miss_rate)
         .join(side("a"), "symbol_a")
-        .join(side("b"), ["symbol_b", "bucket_end"])
+        .join(side("b"), ["symbol_b", "day"])
+        .withColumn("products", products)
         .groupBy("symbol_a", "symbol_b")
-        .agg(F.count("*").alias("n_shared"), correlation.alias("correlation"))
+        .agg(F.sum(F.size("products")).alias("n_shared"), correlation.alias("correlation"))
         .where(F.col("correlation") >= threshold)
     )
 

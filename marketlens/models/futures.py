@@ -56,20 +56,15 @@ def curve_factors(
 
 
 def _principal_components(matrices: pd.Series) -> pd.Series:
-    def decompose(entries: np.ndarray) -> list[dict]:
-        size = math.isqrt(len(entries))
-        variances, directions = np.linalg.eigh(entries.reshape(size, size))
-        variances = variances.clip(min=0)
-        return [
-            {
-                "variance": variance,
-                "share": variance / variances.sum(),
-                "loads": direction * np.sign(direction[np.abs(direction).argmax()]),
-            }
-            for variance, direction in zip(variances[::-1], directions.T[::-1])
-        ]
-
-    return matrices.map(decompose)
+    size = math.isqrt(len(matrices.iat[0]))
+    variances, directions = np.linalg.eigh(np.stack(matrices).reshape(-1, size, size))
+    variances, loads = variances[:, ::-1].clip(min=0), directions.mT[:, ::-1]
+    shares = variances / variances.sum(axis=1, keepdims=True)
+    largest = np.take_along_axis(loads, np.abs(loads).argmax(axis=2, keepdims=True), axis=2)
+    return pd.Series(
+        [dict(zip(("variance", "share", "loads"), factor)) for factor in zip(*product)]
+        for product in zip(variances, shares, loads * np.sign(largest))
+    )
 
 
 def volatility_model(returns: DataFrame, min_observations: int = 40) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.temporal import micros_between
 from marketlens.operators.ordered import latest, look_back
+from marketlens.operators.skew import find_hot_groups
 from marketlens.operators.ticks.direction import direction_benchmarks, side_against
 from marketlens.operators.ticks.selection import SESSION
 from marketlens.sources.workspace import cached, materialize
@@ -48,9 +49,10 @@ def side_features(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         )
     )
     neighbour = latest("quote_side")
-    before = look_back(placed, SESSION, {"prev_side": neighbour}).drop("copies")
+    hot = find_hot_groups(placed, SESSION)
+    before = look_back(placed, SESSION, {"prev_side": neighbour}, hot_sizes=hot).drop("copies")
     backwards = ("time_back", "seq_back")
-    both = look_back(before, SESSION, {"next_side": neighbour}, backwards, sized_like=placed)
+    both = look_back(before, SESSION, {"next_side": neighbour}, backwards, hot_sizes=hot)
     return both.fillna(0.0, list(CLUES)).select("seq", *SESSION, "mid_rule", place, *CLUES)
 
 

@@ -1,9 +1,5 @@
 """Choosing contracts by open interest. Ties go to the earliest expiry, then the smallest code."""
 
-from itertools import groupby
-from operator import attrgetter
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -127,25 +123,37 @@ def forward_only_series(panel: DataFrame) -> DataFrame:
     expire later than every more active one.
     """
     floor = F.col("expiry_floor")
-    history = Window.partitionBy("fut_code").orderBy("trade_date")
-    schema = "fut_code STRING, trade_date DATE, ts_code STRING, delist_date DATE, px DOUBLE"
+    contender = F.struct("trade_date", "delist_date", "ts_code", "close")
+
+    def pick(day: Column, held: Column) -> Column:
+        # Among a date's contenders an earlier expiry is more active, so the first that fits wins.
+        return F.get(F.filter(day, lambda one: one["delist_date"] >= held["delist_date"]), 0)
+
+    def note_roll(rolls: Column, day: Column) -> Column:
+        held = F.element_at(rolls, -1)
+        picked = pick(day, held)
+        has_rolled = picked["ts_code"] != held["ts_code"]
+        return F.when(has_rolled, F.array_append(rolls, picked)).otherwise(rolls)
+
+    def row(day: Column) -> Column:
+        today = day[0]["trade_date"]
+        held = F.element_at(F.filter("rolls", lambda roll: roll["trade_date"] <= today), -1)
+        return F.struct(
+            today.alias("trade_date"),
+            held["ts_code"].alias("ts_code"),
+            held["delist_date"].alias("delist_date"),
+            pick(day, held)["close"].alias("px"),
+            (held["trade_date"] == today).alias("is_roll"),
+        )
+
     return (
         spread_expiry_floor(panel)
         .where(floor.isNull() | (F.col("delist_date") > floor))
-        .select(*DAY, "ts_code", "delist_date", "close")
+        .groupBy(*DAY)
+        .agg(F.sort_array(F.collect_list(contender)).alias("day"))
         .repartition(task_count(panel), "fut_code")
         .groupBy("fut_code")
-        .applyInPandas(_hold_forward, schema)
-        .withColumn("is_roll", ~F.col("ts_code").eqNullSafe(F.lag("ts_code").over(history)))
+        .agg(F.sort_array(F.collect_list("day")).alias("days"))
+        .withColumn("rolls", F.aggregate("days", F.array(F.col("days")[0][0]), note_roll))
+        .select("fut_code", F.inline(F.transform("days", row)))
     )
-
-
-def _hold_forward(contenders: pd.DataFrame) -> pd.DataFrame:
-    """Among a date's contenders an earlier expiry is more active, so the first that fits wins."""
-    ordered = contenders.sort_values(["trade_date", "delist_date"]).itertuples()
-    held, path = None, []
-    for day, rows in groupby(ordered, attrgetter("trade_date")):
-        pick = next((row for row in rows if not held or row.delist_date >= held.delist_date), None)
-        held = pick or held
-        path.append((held.fut_code, day, held.ts_code, held.delist_date, pick and pick.close))
-    return pd.DataFrame(path, columns=[*DAY, "ts_code", "delist_date", "px"])

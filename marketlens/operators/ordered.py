@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName, as_column
-from marketlens.operators.skew import HotGroups, split_hot_groups, task_count
+from marketlens.operators.skew import HotGroups, HotSizes, split_hot_groups, task_count
 
 TICK_ORDER = ("time", "seq")
 
@@ -54,15 +54,15 @@ def look_back(
     folds: Mapping[str, Fold],
     order: Sequence[str] = TICK_ORDER,
     distinct: bool = False,
-    sized_like: DataFrame | None = None,
+    hot_sizes: HotSizes | None = None,
 ) -> DataFrame:
     """Add each fold, under its name, over the group's strictly earlier rows; null if none.
 
     Only equal rows may tie in ``order``. They are always merged if ``distinct`` is set, and
     otherwise only in hot groups; the added column ``copies`` counts the rows that one stands for.
-    ``sized_like`` is passed on to :func:`split_hot_groups`.
+    ``hot_sizes`` is passed on to :func:`split_hot_groups`.
     """
-    ordinary, hot = split_hot_groups(rows, keys, sized_like)
+    ordinary, hot = split_hot_groups(rows, keys, hot_sizes)
     if distinct:
         ordinary = _merge_neighbours(ordinary, keys, order)
     else:
@@ -79,6 +79,7 @@ def as_of(
     keys: Sequence[str],
     values: Sequence[str],
     inclusive: bool = True,
+    hot_sizes: HotSizes | None = None,
 ) -> DataFrame:
     """Give every probe the last non-null of each of ``values`` among its group's events.
 
@@ -93,7 +94,7 @@ def as_of(
     timeline = timeline.withColumn("_goes_last", F.col("_is_probe") == inclusive)
     folds, order = {name: latest(name) for name in values}, ("time", "_goes_last", "seq")
 
-    ordinary, hot = split_hot_groups(timeline, keys)
+    ordinary, hot = split_hot_groups(timeline, keys, hot_sizes)
     matched = _accumulate(ordinary, keys, order, folds).where("_is_probe")
     matched = _merge_neighbours(matched, keys, order)
     if hot is not None:

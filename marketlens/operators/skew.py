@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType
 MIN_HOT_ROWS_SETTING = "spark.marketlens.minHotGroupRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
 
+HotSizes = dict[int, int]
+
 _SLICES_PER_TASK = 4
 _DRAWS_PER_SLICE = 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -46,23 +48,29 @@ class HotGroups:
         return rows
 
 
-def split_hot_groups(
-    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
-) -> tuple[DataFrame, HotGroups | None]:
-    """Separate the rows of ordinary groups from those of hot groups, if there are any.
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotSizes:
+    """The sizes of the hot groups, by the hash of their keys; this runs one aggregate.
 
     A group is hot if it exceeds a quarter of an average task's rows, so there are at most four
-    per shuffle partition. Finding them runs one aggregate over the key columns. If ``rows`` are
-    costly to compute, pass cheaper rows with the same groups as ``sized_like``.
+    per shuffle partition.
     """
     floor = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    group, size = F.xxhash64(*keys), F.col("count")
-    sizes = (rows if sized_like is None else sized_like).groupBy(group).count()
+    sizes, size = rows.groupBy(F.xxhash64(*keys)).count(), F.col("count")
     slice_rows = sizes.agg(F.sum(size) / _slice_count(rows)).scalar()
-    hot = dict(sizes.where((size > floor) & (size > slice_rows)).collect())
+    return dict(sizes.where((size > floor) & (size > slice_rows)).collect())
+
+
+def split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], hot_sizes: HotSizes | None = None
+) -> tuple[DataFrame, HotGroups | None]:
+    """Separate the rows of ordinary groups from those of hot groups, if there are any.
+
+    Steps that work on the same groups can find ``hot_sizes`` once and pass them on.
+    """
+    hot = find_hot_groups(rows, keys) if hot_sizes is None else hot_sizes
     if not hot:
         return rows, None
-    is_hot = group.isin(list(hot))
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     return rows.where(~is_hot), HotGroups(rows.where(is_hot), sum(hot.values()))
 
 

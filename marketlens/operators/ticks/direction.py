@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import ColumnOrName, as_column, mid_price
 from marketlens.functions.temporal import BAR_WIDTH, MICROSECOND
 from marketlens.operators.ordered import as_of, latest, look_back
+from marketlens.operators.skew import HotSizes, find_hot_groups
 from marketlens.operators.ticks.selection import BUCKET, SESSION, time_bucket, timed
 
 TIES = ("quote_first", "trade_first")
@@ -57,13 +58,15 @@ def classified_trades(directed_trades: DataFrame) -> DataFrame:
     return directed_trades.where(F.col("direction") != "unknown")
 
 
-def tick_benchmark(trades: DataFrame) -> DataFrame:
+def tick_benchmark(trades: DataFrame, hot: HotSizes | None = None) -> DataFrame:
     """For each distinct priced trade, its session's last different price before it, as ``tick``."""
     priced = timed(trades).where(F.col("price").isNotNull())
-    stepped = look_back(priced.drop("volume"), SESSION, {"before": latest("price")}, distinct=True)
+    hot = find_hot_groups(priced, SESSION) if hot is None else hot
+    last_price = {"before": latest("price")}
+    stepped = look_back(priced.drop("volume"), SESSION, last_price, distinct=True, hot_sizes=hot)
     moved_from = F.when(F.col("before") != F.col("price"), F.col("before"))
     last_move = {"earlier": latest(moved_from)}
-    carried = look_back(stepped.drop("copies"), SESSION, last_move, sized_like=priced)
+    carried = look_back(stepped.drop("copies"), SESSION, last_move, hot_sizes=hot)
     return carried.select("symbol", "seq", F.coalesce(moved_from, "earlier").alias("tick"))
 
 
@@ -88,9 +91,9 @@ def direction_benchmarks(
         .withColumn("strict", F.explode(F.lit([False, True])))
         .withColumn("time", F.col("time") - F.lit(MICROSECOND) * strict.cast("int"))
     )
-    matched = as_of(
-        probes, dated_quotes, SESSION, ["bid_price", "ask_price", "bid_time", "ask_time"]
-    )
+    hot = find_hot_groups(probes.select(*SESSION).union(dated_quotes.select(*SESSION)), SESSION)
+    values = ["bid_price", "ask_price", "bid_time", "ask_time"]
+    matched = as_of(probes, dated_quotes, SESSION, values, hot_sizes=hot)
     in_bucket = F.least("bid_time", "ask_time") >= F.col("bucket_end") - F.lit(width)
     return (
         matched.groupBy(*SESSION, "seq", "price", "volume")
@@ -101,7 +104,7 @@ def direction_benchmarks(
             F.max(F.when(strict, ask)).alias("carried_ask"),
         )
         .withColumn("carried_mid", mid_price("carried_bid", "carried_ask"))
-        .join(tick_benchmark(trades), ["symbol", "seq"], "left")
+        .join(tick_benchmark(trades, hot), ["symbol", "seq"], "left")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import relative_change, whole_quotient
 from marketlens.functions.temporal import BAR_WIDTH, minute_of_day
 from marketlens.operators.ordered import highest, look_back, total
+from marketlens.operators.skew import find_hot_groups
 from marketlens.operators.ticks.selection import BUCKET, SESSION, regular_trades, time_bucket
 from marketlens.sources.workspace import materialize
 
@@ -138,11 +139,12 @@ def value_area(trades: DataFrame, percent: int = 70) -> DataFrame:
     side = F.signum(price - F.col("peak_price")).cast("int")
     sided = ladder.join(peaks, list(SESSION)).withColumns({"side": side, "outward": side * price})
 
+    hot = find_hot_groups(ladder, SESSION)
     reached = look_back(sided, [*SESSION, "side"], {"thinness": highest(-size)}, ["outward"])
     ranked = reached.withColumn("thinness", F.greatest("thinness", -size)).drop("copies")
     joining = ["thinness", "side", "outward"]
     return (
-        look_back(ranked, SESSION, {"before": total(size)}, joining, sized_like=ladder)
+        look_back(ranked, SESSION, {"before": total(size)}, joining, hot_sizes=hot)
         .where(100 * F.coalesce("before", F.lit(0)) < percent * F.col("volume"))
         .groupBy(*SESSION, "volume", "peak_price")
         .agg(

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import skew
 from marketlens.operators.auctions.records import accepted_records
-from marketlens.operators.futures import series
-from marketlens.operators.ticks import bars, execution, flow, totals, volume
+from marketlens.operators.futures import by_activity, series
+from marketlens.operators.ticks import bars, direction, execution, flow, totals, volume
 from marketlens.plans.inputs import read_panel
 from marketlens.sources.inputs import read_table, read_ticks
 
@@ -19,6 +20,7 @@ SHUFFLE_BUDGETS = {
     "costs": (lambda *source: execution.execution_costs(*read_ticks(*source)), 1),
     "nearest": (lambda *source: series.nearest_expiry_series(read_panel(*source)), 6),
     "active": (lambda *source: series.most_active_series(read_panel(*source), n=12), 6),
+    "forward": (lambda *source: by_activity.forward_only_series(read_panel(*source)), 6),
     "records": (lambda *source: accepted_records(read_table(*source, "responses")), 1),
 }
 
@@ -68,3 +70,11 @@ def test_top_symbols_are_cut_before_the_shuffle(spark, data_dir, plan_of):
 def test_bars_do_not_sort_the_ticks(spark, data_dir, plan_of):
     trades, quotes = read_ticks(spark, data_dir)
     assert "Sort" not in plan_of(totals.trade_totals(trades)) + plan_of(totals.quote_totals(quotes))
+
+
+def test_all_direction_rules_share_one_sizing_pass(spark, data_dir, monkeypatch):
+    passes = []
+    for module in (skew, direction):
+        monkeypatch.setattr(module, "find_hot_groups", lambda *call: passes.append(call) or {})
+    direction.direction_benchmarks(*read_ticks(spark, data_dir))
+    assert len(passes) == 1
