@@ -4,23 +4,29 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.functions.parsing import UNDATED
 from marketlens.jobs.auctions import ingest_auctions
-from marketlens.jobs.futures import SERIES_BUILDERS, product_series, run_futures_job
+from marketlens.jobs.futures import (
+    SERIES_BUILDERS,
+    product_series,
+    run_futures_job,
+    run_plain_futures_job,
+)
 from marketlens.jobs.ledger import quarantined_files
-from marketlens.jobs.ticks import run_tick_job
+from marketlens.jobs.ticks import run_plain_tick_job, run_tick_job
 from marketlens.operators.auctions.records import BLOBS
 from marketlens.operators.frames import union_all
 from marketlens.plans.catalog import all_queries
 from marketlens.plans.inputs import read_futures
 from marketlens.session import get_session, local_settings
 from marketlens.sources.inputs import read_stream
-from marketlens.sources.response_files import read_response_files
+from marketlens.sources.response_files import read_response_files, stream_response_files
 from marketlens.sources.store import Table
 from marketlens.sources.vendor_files import FUTURES_KINDS, TICK_KINDS
 from marketlens.sources.workspace import scratch_scope
@@ -57,6 +63,18 @@ def _futures(spark: SparkSession, options: argparse.Namespace) -> None:
     _show_quarantine(spark, options.out_dir, FUTURES_KINDS)
 
 
+def _plain_ticks(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn your own TRADES and QUOTES files into bars and liquidity flow."""
+    paths = (options.trades, options.quotes, options.out_dir)
+    width = timedelta(minutes=options.minutes)
+    run_plain_tick_job(spark, *paths, options.symbol, options.date, options.by_folder, width)
+
+
+def _plain_futures(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn your own CONTRACTS and PRICES files into continuous series and roll dates."""
+    run_plain_futures_job(spark, options.contracts, options.prices, options.out_dir, options.n)
+
+
 def _auctions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate the saved feed responses in ARCHIVE and append the accepted runs."""
     if options.json:
@@ -69,7 +87,10 @@ def _auctions(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _new_auctions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the runs whose responses have arrived in LANDING since the last call."""
-    responses = read_stream(spark, options.landing, "responses")
+    if options.json:
+        responses = stream_response_files(spark, options.landing)
+    else:
+        responses = read_stream(spark, options.landing, "responses")
     ingest_auctions_incremental(responses, options.out_dir).awaitTermination()
 
 
@@ -86,7 +107,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or export a table that a job has stored."""
-    _emit(Table(spark, options.path).read(), options)
+    if options.paths:
+        print(*Table(spark, options.path).paths(), sep="\n")
+    else:
+        _emit(Table(spark, options.path).read(), options)
 
 
 def _show_quarantine(spark: SparkSession, out_dir: str, kinds: Sequence[str]) -> None:
@@ -120,20 +144,28 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     ticks = add("ticks", _ticks, "in_dir", "out_dir")
-    ticks.add_argument("--minutes", type=int, default=5, help="width of a bar")
+    plain = add("plain-ticks", _plain_ticks, "trades", "quotes", "out_dir")
+    plain.add_argument("--symbol", default="", help="the instrument of a single pair of files")
+    plain.add_argument("--date", type=date.fromisoformat, default=UNDATED, help="its session")
+    plain.add_argument("--by-folder", action="store_true", help="pairs lie in DATE_SYMBOL folders")
+    plain_futures = add("plain-futures", _plain_futures, "contracts", "prices", "out_dir")
     futures = add("futures", _futures, "in_dir", "out_dir")
     auctions = add("auctions", _auctions, "archive", "out_dir")
-    auctions.add_argument("--json", action="store_true", help="ARCHIVE holds JSON files")
     auctions.add_argument("--blob", choices=BLOBS, default="response", help="JSON kept per row")
     auctions.add_argument("--strict", action="store_true", help="fail on any faulty run")
-    add("new-auctions", _new_auctions, "landing", "out_dir")
+    new_auctions = add("new-auctions", _new_auctions, "landing", "out_dir")
     series = add("series", _series, "data_dir", "product")
     series.add_argument("method", choices=SERIES_BUILDERS)
     query = add("query", _query, "data_dir")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     table = add("table", _table, "path")
+    table.add_argument("--paths", action="store_true", help="list its current Parquet folders")
 
-    for command in (futures, series):
+    for command in (ticks, plain):
+        command.add_argument("--minutes", type=int, default=5, help="width of a bar")
+    for command in (auctions, new_auctions):
+        command.add_argument("--json", action="store_true", help="the responses are JSON files")
+    for command in (futures, plain_futures, series):
         command.add_argument("-n", type=int, default=3, help="number of series of each kind")
     for command in (series, query, table):
         command.add_argument("--save", metavar="PATH", help="write Parquet to this new folder")

@@ -1,5 +1,7 @@
 """Terms and yields of government securities."""
 
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,17 @@ def term_years(term: ColumnOrName) -> Column:
     )
 
 
+def maturity_date(issue_date: ColumnOrName, term: ColumnOrName) -> Column:
+    """The issue date plus a valid term's months, clamped to month end, and then its days."""
+
+    def total(unit: str) -> Column:
+        counts = F.regexp_extract_all(term, F.lit(rf"(\d+)-{unit}")).cast("array<int>")
+        return F.aggregate(counts, F.lit(0), operator.add)
+
+    moved = F.add_months(as_column(issue_date).cast("date"), 12 * total("Year") + total("Month"))
+    return F.date_add(moved, 7 * total("Week") + total("Day"))
+
+
 def implied_yield(price: ColumnOrName, coupon: ColumnOrName, years: ColumnOrName) -> Column:
     """The yield in percent at which half-yearly coupons and the face value are worth ``price``.
 

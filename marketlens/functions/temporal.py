@@ -37,6 +37,13 @@ def bucket_date(end: ColumnOrName = "bucket_end") -> Column:
     return (as_column(end) - F.lit(MICROSECOND)).cast("date")
 
 
+def half_hour(time: ColumnOrName = "time") -> Column:
+    """A label, such as ``2024-03-08-0930``, of the half hour that holds ``time``; labels sort."""
+    time = as_column(time)
+    clock = F.hour(time) * 100 + F.minute(time) - F.minute(time) % 30
+    return F.concat(time.cast("date").cast("string"), F.format_string("-%04d", clock))
+
+
 def minute_of_day(end: ColumnOrName = "bucket_end") -> Column:
     """A bucket's end in minutes after its session's midnight, up to 1440."""
     minute = F.hour(end) * 60 + F.minute(end)

@@ -130,14 +130,17 @@ def upsert_securities(responses: DataFrame, out_dir: str) -> DataFrame:
     return table.read()
 
 
-def snapshot_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
-    """What both snapshot tables hold now: rows, CUSIPs and blob characters per version."""
-    stored = union_all(
-        snapshot_table(spark, out_dir, feed)
-        .read()
-        .select(F.lit(feed).alias("target"), "issuer", "version", "cusip", "blob")
+def all_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of both snapshot tables, each with its table's name as ``target``."""
+    return union_all(
+        snapshot_table(spark, out_dir, feed).read().select(F.lit(feed).alias("target"), "*")
         for feed in FEEDS
     )
+
+
+def snapshot_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What both snapshot tables hold now: rows, CUSIPs and blob characters per version."""
+    stored = all_snapshots(spark, out_dir)
     return stored.groupBy("target", "issuer", "version").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("cusip").alias("n_cusips"),

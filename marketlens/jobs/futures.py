@@ -1,6 +1,7 @@
 """From delivered futures files and prices to stored contracts, prices and continuous series."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from marketlens.operators.futures.panel import (
     as_deliveries,
     contract_panel,
     filter_product,
+    latest_prices,
     merge_deliveries,
     panel_of,
 )
@@ -22,7 +24,7 @@ from marketlens.operators.futures.series import (
     roll_markers,
 )
 from marketlens.sources.store import Table, publish
-from marketlens.sources.vendor_files import read_delivery
+from marketlens.sources.vendor_files import read_contracts, read_daily_prices, read_delivery
 from marketlens.sources.workspace import cached, materialize
 
 SERIES_BUILDERS = {"nearest_expiry": nearest_expiry_series, "most_active": most_active_series}
@@ -31,8 +33,8 @@ logger = logging.getLogger(__name__)
 
 
 def daily_table(spark: SparkSession, out_dir: str, name: str) -> Table:
-    """A table with a ``trade_date``, partitioned by quarter."""
-    return Table(spark, f"{out_dir}/{name}", F.trunc("trade_date", "quarter"))
+    """A table with a ``trade_date``, partitioned by month."""
+    return Table(spark, f"{out_dir}/{name}", F.trunc("trade_date", "month"))
 
 
 def load_contract_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -74,6 +76,26 @@ def run_futures_job(spark: SparkSession, in_dir: str, out_dir: str, n: int = 3)
         lambda: load_contract_files(spark, f"{in_dir}/ref", out_dir),
         lambda: load_price_files(spark, f"{in_dir}/price", out_dir),
     )
+    return _store_series(contracts, prices, out_dir, n)
+
+
+def run_plain_futures_job(
+    spark: SparkSession, contract_path: str, price_path: str, out_dir: str, n: int = 3
+) -> DataFrame:
+    """Store ``series`` and ``roll_dates`` from plain CSV files of any name; return the series.
+
+    A path may be a folder of files that continue one another in name order. The last line for a
+    contract and day wins. Any malformed line stops the job before anything is stored.
+    """
+    contracts, prices = side_by_side(
+        spark,
+        lambda: materialize(read_contracts(spark, contract_path)),
+        lambda: materialize(read_daily_prices(spark, price_path)),
+    )
+    return _store_series(contracts, latest_prices(prices.dropna(subset=PRICE_KEY)), out_dir, n)
+
+
+def _store_series(contracts: DataFrame, prices: DataFrame, out_dir: str, n: int) -> DataFrame:
     series = publish(continuous_series(contract_panel(contracts, prices), n), out_dir, "series")
     publish(roll_markers(series), out_dir, "roll_dates")
     return series
@@ -90,16 +112,21 @@ def upsert_prices(prices: DataFrame, out_dir: str) -> Table:
 
 
 def refresh_series(
-    table: Table, contracts: DataFrame, prices: DataFrame, arrived: DataFrame, n: int = 3
+    table: Table,
+    contracts: DataFrame,
+    prices: DataFrame,
+    arrived: DataFrame,
+    n: int = 3,
+    build: Callable[[DataFrame, int], DataFrame] = nearest_expiry_series,
 ) -> DataFrame:
-    """Rebuild the stored nearest-expiry series of the products that ``arrived`` prices belong to.
+    """Rebuild the stored series of the products that ``arrived`` prices belong to.
 
     ``prices`` is the whole history, those included. One new day can rescale a product's past or
     move dates across the outlier limit, so a product is replaced whole; the others keep their rows.
     """
     products = contracts.join(arrived, "ts_code", "left_semi").select("fut_code").distinct()
     panel = panel_of(contracts.join(products, "fut_code", "left_semi"), prices)
-    table.replace_groups(products, nearest_expiry_series(panel, n))
+    table.replace_groups(products, build(panel, n))
     return table.read()
 
 

@@ -1,10 +1,13 @@
 """From delivered tick files to stored trades, quotes, bars and liquidity flow."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.parsing import UNDATED
 from marketlens.functions.temporal import BAR_WIDTH, bucket_date
 from marketlens.jobs.ledger import file_ledger, with_earlier_files
 from marketlens.jobs.parallel import side_by_side
@@ -18,9 +21,12 @@ from marketlens.sources.vendor_files import (
     TICK_KINDS,
     on_date,
     read_delivery,
+    read_quotes,
+    read_session_files,
+    read_trades,
     with_tick_status,
 )
-from marketlens.sources.workspace import cached
+from marketlens.sources.workspace import cached, materialize
 
 
 def tick_table(spark: SparkSession, out_dir: str, kind: str) -> Table:
@@ -33,8 +39,8 @@ def bucket_table(spark: SparkSession, out_dir: str, name: str) -> Table:
     return Table(spark, f"{out_dir}/{name}", bucket_date())
 
 
-def load_tick_files(spark: SparkSession, folder: str, out_dir: str, kind: str) -> list[str]:
-    """Load a folder of trade or quote files, and return the sessions that they belong to.
+def load_tick_files(spark: SparkSession, folder: str, out_dir: str, kind: str) -> DataFrame:
+    """Load a folder of trade or quote files, and return the symbols and dates that they replace.
 
     A file with any fault is quarantined whole. Of the accepted files for a symbol and session, in
     this delivery or an earlier one, only that with the greatest id counts.
@@ -53,36 +59,107 @@ def load_tick_files(spark: SparkSession, folder: str, out_dir: str, kind: str) -
         )
         table.replace_groups(loaded.select(*SESSION), ticks)
         ledger.overwrite(known)
-        return table.partitions_of(loaded)
+    loaded = ledger.read().where(F.col("status") == "loaded")
+    return loaded.join(files, "file_name", "left_semi").select(*SESSION)
 
 
 def run_tick_job(
     spark: SparkSession, in_dir: str, out_dir: str, width: timedelta = BAR_WIDTH
 ) -> tuple[DataFrame, DataFrame]:
-    """Load ``<in_dir>/trade`` and ``<in_dir>/quote``; return the stored bars and liquidity flow.
+    """Apply the delivery in ``in_dir``; return the stored bars and liquidity flow."""
+    apply_tick_delivery(spark, in_dir, out_dir, width)
+    return stored_bars_and_flow(spark, out_dir)
 
-    Only the sessions in the delivery are computed again.
+
+def apply_tick_delivery(
+    spark: SparkSession, in_dir: str, out_dir: str, width: timedelta = BAR_WIDTH
+) -> DataFrame:
+    """Load ``<in_dir>/trade`` and ``<in_dir>/quote``, and return the symbols and dates touched.
+
+    Bars and liquidity flow are computed again for those alone.
     """
     trade_sessions, quote_sessions = side_by_side(
         spark,
         lambda: load_tick_files(spark, f"{in_dir}/trade", out_dir, "trade"),
         lambda: load_tick_files(spark, f"{in_dir}/quote", out_dir, "quote"),
     )
-    sessions = {*trade_sessions, *quote_sessions}
-    trades, quotes = (
-        tick_table(spark, out_dir, kind).read(sessions).withColumnRenamed("row_no", "seq")
-        for kind in TICK_KINDS
-    )
-    bar_table = bucket_table(spark, out_dir, "bars")
-    flow_table = bucket_table(spark, out_dir, "liquidity_flow")
-    side_by_side(
-        spark,
-        lambda: bar_table.replace(sessions, bars(trades, quotes, width)),
-        lambda: flow_table.replace(sessions, liquidity_flow(trades, quotes, width)),
-    )
+    touched = trade_sessions.unionByName(quote_sessions).distinct()
+    stored = [tick_table(spark, out_dir, kind) for kind in TICK_KINDS]
+    if not all(table.exists() for table in _result_tables(spark, out_dir)):
+        _store_results(*(_as_feed(table.read()) for table in stored), out_dir, width)
+        return touched
+    touched = materialize(touched)
+    dates = stored[0].partitions_of(touched)
+    ticks = (table.read(dates).join(touched, list(SESSION), "left_semi") for table in stored)
+    _store_results(*map(_as_feed, ticks), out_dir, width, touched)
+    return touched
+
+
+def run_plain_tick_job(
+    spark: SparkSession,
+    trade_path: str,
+    quote_path: str,
+    out_dir: str,
+    symbol: str = "",
+    day: date = UNDATED,
+    by_folder: bool = False,
+    width: timedelta = BAR_WIDTH,
+) -> tuple[DataFrame, DataFrame]:
+    """Make plain CSV files of any name the stored bars and liquidity flow, and return those.
+
+    With ``by_folder``, the paths are patterns such as ``ticks/*/trade.csv``, and each pair's folder
+    is named ``<date>_<symbol>``. Any malformed line stops the job before anything is stored.
+    """
+
+    def read(kind: str, path: str) -> DataFrame:
+        if by_folder:
+            return materialize(read_session_files(spark, path, kind))
+        reader = read_trades if kind == "trade" else read_quotes
+        return materialize(reader(spark, path, symbol, day))
+
+    reads = (partial(read, "trade", trade_path), partial(read, "quote", quote_path))
+    _store_results(*side_by_side(spark, *reads), out_dir, width)
+    return stored_bars_and_flow(spark, out_dir)
+
+
+def stored_bars_and_flow(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The tables ``bars`` and ``liquidity_flow`` as they are now."""
+    bar_table, flow_table = _result_tables(spark, out_dir)
     return bar_table.read(), flow_table.read()
 
 
+def _result_tables(spark: SparkSession, out_dir: str) -> tuple[Table, Table]:
+    return bucket_table(spark, out_dir, "bars"), bucket_table(spark, out_dir, "liquidity_flow")
+
+
+def _as_feed(loaded: DataFrame) -> DataFrame:
+    """A symbol's day comes from one file, so its line numbers order it."""
+    return loaded.withColumnRenamed("row_no", "seq")
+
+
+def _store_results(
+    trades: DataFrame,
+    quotes: DataFrame,
+    out_dir: str,
+    width: timedelta,
+    sessions: DataFrame | None = None,
+) -> None:
+    """Replace the bars and flow of the given symbols and dates, or else all."""
+    spark = trades.sparkSession
+
+    def store(table: Table, compute: Callable[..., DataFrame]) -> None:
+        rows = compute(trades, quotes, width)
+        if sessions is None:
+            return table.overwrite(rows)
+        dates = tick_table(spark, out_dir, "trade").partitions_of(sessions)
+        same_days = table.read(dates).withColumn("session_date", bucket_date())
+        others = same_days.join(sessions, list(SESSION), "left_anti").drop("session_date")
+        return table.replace(dates, rows.unionByName(others))
+
+    steps = zip(_result_tables(spark, out_dir), (bars, liquidity_flow))
+    side_by_side(spark, *(partial(store, *step) for step in steps))
+
+
 def merge_trades_into_bars(
     trades: DataFrame, out_dir: str, batch: int, width: timedelta = BAR_WIDTH
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.bonds import implied_yield, term_years
+from marketlens.functions.bonds import implied_yield, maturity_date, term_years
 from marketlens.functions.columns import sum_or_zero, weighted_mean
 from marketlens.operators.auctions.history import AUCTION, newest_records
 
@@ -93,6 +93,37 @@ def implied_yields(results: DataFrame, max_years: int = 100) -> DataFrame:
     )
 
 
+def debt_service(results: DataFrame, max_years: int = 100) -> DataFrame:
+    """The principal and coupons that each issuer pays per month, and the principal left after it.
+
+    Coupons fall in the maturity month and in every sixth before it that follows the issue month.
+    Floating rates and inflation are not projected.
+    """
+    amount, rate, ahead = F.col("offering_amount"), F.col("interest_rate"), F.col("months_ahead")
+    issue_month = F.trunc(F.col("issue_date").cast("date"), "month")
+    life = F.months_between("last_month", issue_month).cast("int")
+    first_payment = F.when(rate > 0, F.greatest(life - 1, F.lit(0))).otherwise(0)
+    later = (
+        Window.partitionBy("issuer")
+        .orderBy(F.desc("pay_month"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        newest_records(results, ["term", "offering_amount", "interest_rate"])
+        .withColumn("years", term_years("term"))
+        .where((amount > 0) & (F.col("years") > 0) & (F.col("years") <= max_years))
+        .withColumn("last_month", F.trunc(maturity_date("issue_date", "term"), "month"))
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(0), first_payment, F.lit(6))))
+        .groupBy("issuer", F.add_months("last_month", -ahead).alias("pay_month"))
+        .agg(
+            F.count("*").alias("n_auctions"),
+            sum_or_zero(F.when(ahead == 0, amount)).alias("principal"),
+            F.sum(F.when(rate > 0, amount * rate / 200).otherwise(0.0)).alias("interest"),
+        )
+        .withColumn("remaining_principal", F.zeroifnull(F.sum("principal").over(later)))
+    )
+
+
 def as_sightings(records: DataFrame) -> DataFrame:
     """Records of known securities in the shape that :func:`merge_sightings` takes and returns."""
     return records.dropna(subset=["type", "cusip"]).withColumn("first_version", F.col("version"))

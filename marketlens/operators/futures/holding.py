@@ -1,6 +1,8 @@
 """What always holding a product's most active contract earns, risks and involves."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import relative_change
@@ -8,6 +10,10 @@ from marketlens.operators.futures.by_activity import most_active_contract
 from marketlens.operators.futures.by_expiry import front_contract
 from marketlens.operators.futures.panel import DAY
 
+LOOKBACKS = (20, 60, 120, 250)
+
+_FLAT_TREND = 1e-9
+
 
 def _history() -> WindowSpec:
     return Window.partitionBy("fut_code").orderBy("trade_date")
@@ -69,6 +75,38 @@ def holding_risk(returns: DataFrame, span: int = 20) -> DataFrame:
     )
 
 
+def trend_backtest(returns: DataFrame, lookbacks: Sequence[int] = LOOKBACKS) -> DataFrame:
+    """The daily result of following every product's trend with equal weights, for each lookback.
+
+    A position has the sign of the compounded return of the ``lookback`` rows before it, so nothing
+    is known early. Returns add up without compounding, and trading is free.
+    """
+    day_return, position = F.coalesce("day_return", F.lit(0.0)), F.col("position")
+
+    def signal(lookback: int) -> Column:
+        trend = F.product(1 + day_return).over(_history().rowsBetween(-lookback, -1)) - 1
+        return F.struct(F.lit(lookback).alias("lookback"), trend.alias("trend"))
+
+    so_far = Window.partitionBy("lookback").orderBy("trade_date")
+    peak = F.greatest(F.lit(0.0), F.max("cum_return").over(so_far))
+    return (
+        returns.withColumn("signals", F.array(*map(signal, dict.fromkeys(lookbacks))))
+        .withColumn("n_earlier", F.row_number().over(_history()) - 1)
+        .select("trade_date", "day_return", "n_earlier", F.inline("signals"))
+        .where(F.col("n_earlier") >= F.col("lookback"))
+        .withColumn("position", F.when(F.abs("trend") > _FLAT_TREND, F.sign("trend")).otherwise(0))
+        .groupBy("lookback", "trade_date")
+        .agg(
+            F.count("*").alias("n_products"),
+            F.count_if(position > 0).alias("n_long"),
+            F.count_if(position < 0).alias("n_short"),
+            F.avg(position * day_return).alias("portfolio_return"),
+        )
+        .withColumn("cum_return", F.sum("portfolio_return").over(so_far))
+        .withColumn("drawdown", peak - F.col("cum_return"))
+    )
+
+
 def roll_timing(panel: DataFrame) -> DataFrame:
     """Per contract: how long it was nearest, how long most active, and how early that ended."""
     contract = ("ts_code", "fut_code", "delist_date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import sum_or_zero
 from marketlens.functions.temporal import BAR_WIDTH, bucket_date
-from marketlens.operators.frames import union_all
+from marketlens.operators.frames import fill_defaults, union_all
 from marketlens.operators.ordered import latest, look_back
 from marketlens.operators.ticks.direction import (
     classified_trades,
@@ -58,6 +58,12 @@ def flow_totals(flow: DataFrame) -> DataFrame:
     return flow.groupBy(*BUCKET).agg(F.count("*").alias("n_prices"), *sizes)
 
 
+def with_flow_totals(bars: DataFrame, flow: DataFrame) -> DataFrame:
+    """Add to each bar its bucket's :func:`flow_totals`, which are 0 if it has no flow."""
+    joined = bars.join(flow_totals(flow), list(BUCKET), "left")
+    return fill_defaults(joined, dict.fromkeys(("n_prices", *FLOW_SIZES), 0))
+
+
 def trade_imbalance(
     trades: DataFrame, quotes: DataFrame, width: timedelta = BAR_WIDTH
 ) -> DataFrame:

@@ -134,6 +134,12 @@ def auction_implied_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return issuance.implied_yields(read_results(spark, data_dir, *columns))
 
 
+def debt_service_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal and coupon interest that each issuer owes, month by month."""
+    results = read_results(spark, data_dir, "term", "offering_amount", "interest_rate")
+    return issuance.debt_service(results)
+
+
 def auction_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields each feed sends, and when they appear, vanish or change kind."""
     runs = read_runs(spark, data_dir, carry=["body"])

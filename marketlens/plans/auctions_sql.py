@@ -21,7 +21,7 @@ parsed AS (
            try_cast(record ->> 'highDiscountMargin' AS DOUBLE) AS high_discount_margin,
            try_cast(record ->> 'interestRate' AS DOUBLE) AS interest_rate,
            try_cast(record ->> 'highPrice' AS DOUBLE) AS high_price,
-           NOT regexp_full_match(term, '.+-(Week|Day|Year).*') AS bad_term,
+           NOT regexp_matches(term, '^.+-(Week|Day|Year)') AS bad_term,
            NOT regexp_full_match(cusip, '[A-Za-z0-9]{9}') AS bad_cusip
     FROM (SELECT *, unnest(objects) AS record, generate_subscripts(objects, 1) AS position
           FROM answers)),
@@ -240,3 +240,31 @@ SELECT issuer, feed, entry.key AS field,
        count(*) AS n_records, count(*) FILTER (entry.value::VARCHAR = '""') AS n_blank,
        min(version) AS first_version, max(version) AS last_version
 FROM records, LATERAL json_each(record) entry GROUP BY ALL"""
+
+_TERM_UNITS = ", ".join(
+    rf"coalesce(list_sum(regexp_extract_all(term, '(\d+)-{unit}', 1)::DOUBLE[]), 0) AS n_{unit}"
+    for unit in ("Year", "Month", "Week", "Day")
+)
+
+DEBT_SERVICE_SCHEDULE = rf"""
+WITH {RECORDS},
+bonds AS MATERIALIZED (
+    SELECT *, 12 * n_year + n_month AS n_months, 7 * n_week + n_day AS n_days
+    FROM (SELECT *, {_TERM_UNITS} FROM results
+          WHERE regexp_full_match(term || ' ', '(\d+-(Year|Month|Week|Day) )+'))
+    WHERE offering_amount > 0 AND n_months + n_days > 0 AND n_months / 12 + n_days / 365 <= 100),
+calendar AS (
+    SELECT *, unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE AS pay_month
+    FROM (SELECT *, date_trunc('month', issue_date) AS first_month,
+                 date_trunc('month', issue_date + to_months(n_months::INT) + to_days(n_days::INT))
+                     AS last_month
+          FROM bonds))
+SELECT *, (sum(principal) OVER (PARTITION BY issuer ORDER BY pay_month DESC) - principal)::BIGINT
+          AS remaining_principal
+FROM (SELECT issuer, pay_month, count(*) AS n_auctions,
+             sum(if(pay_month = last_month, offering_amount, 0))::BIGINT AS principal,
+             sum(if(interest_rate > 0, offering_amount * interest_rate / 200, 0)) AS interest
+      FROM calendar
+      WHERE pay_month = last_month OR interest_rate > 0 AND pay_month > first_month
+            AND date_diff('month', pay_month, last_month) % 6 = 0
+      GROUP BY ALL)"""

@@ -2,44 +2,22 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans import (
-    auctions,
-    auctions_sql,
-    files,
-    files_sql,
-    futures,
-    futures_sql,
-    incremental,
-    incremental_sql,
-    models,
-    models_sql,
-    steps,
-    steps_sql,
-    ticks,
-    ticks_sql,
-)
+from marketlens.plans import auctions, files, futures, incremental, models, steps, ticks
 
 Query = Callable[..., DataFrame]
 
-_SQL_BESIDE = {
-    ticks: ticks_sql,
-    futures: futures_sql,
-    auctions: auctions_sql,
-    files: files_sql,
-    incremental: incremental_sql,
-    models: models_sql,
-    steps: steps_sql,
-}
+_MODULES = (ticks, futures, auctions, files, incremental, models, steps)
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: member
-        for module in _SQL_BESIDE
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
     }
@@ -47,4 +25,4 @@ def all_queries() -> dict[str, Query]:
 
 def sql_of(query: Query) -> str | None:
     """The DuckDB SQL that states a query's result, or None if the result is not exact."""
-    return getattr(_SQL_BESIDE[inspect.getmodule(query)], query.__name__.upper(), None)
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

@@ -6,11 +6,12 @@ The loads restore the archived files to a folder and run the same jobs as for a
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.jobs import futures, ticks
-from marketlens.operators.frames import fill_defaults
-from marketlens.operators.ticks.flow import FLOW_SIZES, flow_totals
-from marketlens.operators.ticks.selection import BUCKET, SESSION
+from marketlens.operators.ticks.flow import with_flow_totals
+from marketlens.operators.ticks.revisions import bar_revisions
+from marketlens.operators.ticks.selection import SESSION
 from marketlens.sources.archive import restore_files
 from marketlens.sources.inputs import read_documents
 from marketlens.sources.vendor_files import FUTURES_KINDS, LAYOUTS, TICK_KINDS, audit_tick_archive
@@ -22,9 +23,23 @@ def tick_files_end_to_end(
 ) -> DataFrame:
     """Run the whole tick job on the CSV files; return the bars with each one's flow totals."""
     delivery = _restore(spark, data_dir, "tick_files", TICK_KINDS)
-    bars, flow = ticks.run_tick_job(spark, delivery, output_folder(spark, out_dir))
-    joined = bars.join(flow_totals(flow), list(BUCKET), "left")
-    return fill_defaults(joined, dict.fromkeys(("n_prices", *FLOW_SIZES), 0))
+    return with_flow_totals(*ticks.run_tick_job(spark, delivery, output_folder(spark, out_dir)))
+
+
+def tick_files_redelivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load each session's first files, then those sent again; show what that did to every bar."""
+    out_dir, archive = output_folder(spark, out_dir), read_documents(spark, data_dir, "tick_files")
+    firsts = archive.groupBy(*SESSION, "kind").agg(F.min("file_id").alias("file_id"))
+    first, second = (
+        restore_files(archive.join(firsts, "file_id", how), TICK_KINDS)
+        for how in ("left_semi", "left_anti")
+    )
+    old = with_flow_totals(*ticks.run_tick_job(spark, first, out_dir))
+    touched = ticks.apply_tick_delivery(spark, second, out_dir)
+    new = with_flow_totals(*ticks.stored_bars_and_flow(spark, out_dir))
+    return bar_revisions(old, new, touched, ("close", "volume", "n_quo", "n_prices"))
 
 
 def futures_files_end_to_end(

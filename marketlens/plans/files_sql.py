@@ -101,8 +101,7 @@ SELECT file_id, symbol, session_date, kind,
 FROM (SELECT *, coalesce(reason, 'bad_cells') = 'bad_cells' AS is_readable
       FROM (FROM trade_files UNION ALL FROM quote_files))"""
 
-TICK_FILES_END_TO_END = f"""
-WITH {TRADES}, {QUOTES}, {ticks_sql.ticks("loaded_trades", "loaded_quotes")}
+BARS_WITH_FLOW = f"""
 SELECT b.*, count(price) AS n_prices,
        coalesce(sum(add_bid_size), 0)::BIGINT AS add_bid_size,
        coalesce(sum(add_ask_size), 0)::BIGINT AS add_ask_size,
@@ -111,6 +110,25 @@ SELECT b.*, count(price) AS n_prices,
 FROM ({ticks_sql.DENSE_BARS}) b LEFT JOIN ({ticks_sql.flow()}) USING (symbol, bucket_end)
 GROUP BY ALL"""
 
+TICK_FILES_END_TO_END = f"""
+WITH {TRADES}, {QUOTES}, {ticks_sql.ticks("loaded_trades", "loaded_quotes")} {BARS_WITH_FLOW}"""
+
+TICK_FILES_REDELIVERY = f"""
+WITH first_files AS (
+    FROM tick_files QUALIFY file_id = min(file_id) OVER (PARTITION BY symbol, session_date, kind)),
+old_state AS ({TICK_FILES_END_TO_END.replace("FROM tick_files", "FROM first_files")}),
+new_state AS ({TICK_FILES_END_TO_END}),
+touched AS (
+    SELECT DISTINCT symbol AS resent, session_date FROM ({TICK_FILE_AUDIT})
+    WHERE status IN ('loaded', 'replaced') AND file_id NOT IN (SELECT file_id FROM first_files))
+SELECT symbol, bucket_end,
+       CASE WHEN o.n_prices IS NULL THEN 'added' WHEN n.n_prices IS NULL THEN 'removed'
+            WHEN resent IS NULL THEN 'untouched' ELSE 'rebuilt' END AS change,
+       n.* EXCLUDE (symbol, bucket_end), o.close AS close_before, o.volume AS volume_before,
+       o.n_quo AS n_quo_before, o.n_prices AS n_prices_before
+FROM new_state n FULL JOIN old_state o USING (symbol, bucket_end)
+LEFT JOIN touched ON resent = symbol AND session_date = (bucket_end - INTERVAL 5 MINUTE)::DATE"""
+
 FUTURES_FILES_END_TO_END = f"""
 WITH {CONTRACTS}, {PRICES}, {futures_sql.selections("loaded_prices", "loaded_refs")}
 SELECT * FROM ({futures_sql.BOTH_SERIES})"""

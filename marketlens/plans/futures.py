@@ -150,6 +150,13 @@ def active_series_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return holding.holding_risk(holding.holding_returns(read_panel(spark, data_dir)))
 
 
+def futures_trend_backtest(
+    spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = holding.LOOKBACKS
+) -> DataFrame:
+    """Backtest trend following on all products' most active contracts, as one portfolio."""
+    return holding.trend_backtest(holding.holding_returns(read_panel(spark, data_dir)), lookbacks)
+
+
 def roll_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract, how the nearest-expiry and most-active rules differ in holding it."""
     return holding.roll_timing(read_panel(spark, data_dir))

@@ -308,3 +308,23 @@ SELECT ts_code, min(d.trade_date) AS gap_start, max(d.trade_date) AS gap_end, p.
 FROM pairs p JOIN (SELECT DISTINCT fut_code, trade_date FROM panel) d
     ON d.fut_code = p.fut_code AND d.trade_date > p.trade_date AND d.trade_date < next_date
 GROUP BY ts_code, p.trade_date, p.fut_code, close, next_close"""
+
+FUTURES_TREND_BACKTEST = f"""
+WITH numbered AS (SELECT *, row_number() OVER {HISTORY} AS n FROM ({ACTIVE_SERIES_RISK})),
+trends AS (
+    SELECT lookback, today.trade_date, coalesce(today.day_return, 0) AS gain,
+           latest.growth / coalesce(earliest.growth, 1) - 1 AS trend
+    FROM (SELECT *, unnest([20, 60, 120, 250]) AS lookback FROM numbered) today
+    JOIN numbered latest ON latest.fut_code = today.fut_code AND latest.n = today.n - 1
+    LEFT JOIN numbered earliest
+        ON earliest.fut_code = today.fut_code AND earliest.n = today.n - 1 - lookback
+    WHERE today.n > lookback),
+days AS (
+    SELECT lookback, trade_date, count(*) AS n_products, count(*) FILTER (trend > 1e-9) AS n_long,
+           count(*) FILTER (trend < -1e-9) AS n_short,
+           avg(if(abs(trend) > 1e-9, sign(trend), 0) * gain) AS portfolio_return
+    FROM trends GROUP BY ALL)
+SELECT *, greatest(0, max(cum_return) OVER (PARTITION BY lookback ORDER BY trade_date))
+          - cum_return AS drawdown
+FROM (SELECT *, sum(portfolio_return) OVER (PARTITION BY lookback ORDER BY trade_date) AS cum_return
+      FROM days)"""

@@ -3,18 +3,20 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.jobs.auctions import snapshot_inventory
+from marketlens.jobs.auctions import all_snapshots, snapshot_inventory
 from marketlens.jobs.parallel import side_by_side
 from marketlens.jobs.ticks import merge_trades_into_bars
 from marketlens.operators.ticks.bars import QUOTE_COLUMNS, TRADE_COLUMNS
 from marketlens.operators.ticks.selection import BUCKET, QUOTE_VALUES, SESSION, TRADE_VALUES
-from marketlens.sources.archive import in_batches, replay
+from marketlens.sources.archive import in_batches, replay, restore_responses
 from marketlens.sources.inputs import read_table
+from marketlens.sources.response_files import stream_response_files
 from marketlens.sources.store import Table
 from marketlens.sources.workspace import new_folder
 from marketlens.streaming.auctions import ingest_auctions_incremental
-from marketlens.streaming.futures import start_roll_events
+from marketlens.streaming.futures import start_roll_events, start_series_refresh
 from marketlens.streaming.ticks import start_bars, start_latest_quotes, start_liquidity_flow
 from marketlens.streaming.trades import start_sliding_vwap, start_trade_bursts, start_trade_capture
 
@@ -83,6 +85,14 @@ def stream_roll_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, out_dir, "roll_events")
 
 
+def stream_series_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both kinds of back-adjusted series, kept current from a stream of prices and restatements."""
+    out_dir, contracts = new_folder(spark, "backfill"), read_table(spark, data_dir, "contracts")
+    prices = _replay(spark, data_dir, "daily_prices")
+    start_series_refresh(contracts, prices, out_dir).awaitTermination()
+    return _stored(spark, out_dir, "live_series")
+
+
 def stream_auction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest saved responses as they arrive; return what both snapshot tables then hold."""
     out_dir = new_folder(spark, "backfill")
@@ -90,6 +100,16 @@ def stream_auction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_inventory(spark, out_dir)
 
 
+def auction_files_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the daily auction job as JSON files arrive; return both snapshot tables together."""
+    landing, out_dir = new_folder(spark, "landing"), new_folder(spark, "backfill")
+    for arrived in in_batches(read_table(spark, data_dir, "responses"), "response_id"):
+        restore_responses(arrived, landing)
+        responses = stream_response_files(spark, landing)
+        ingest_auctions_incremental(responses, out_dir).awaitTermination()
+    return all_snapshots(spark, out_dir).withColumn("blob_chars", F.length("blob")).drop("blob")
+
+
 def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return replay(read_table(spark, data_dir, table), table)
 

@@ -1,7 +1,7 @@
 """What the incremental jobs must end with, as one-pass DuckDB SQL over the whole tables."""
 
-from marketlens.plans.auctions_sql import RECORDS
-from marketlens.plans.futures_sql import HISTORY, PANEL
+from marketlens.plans.auctions_sql import INGEST_AUCTION_RESULTS, INGEST_UPCOMING_AUCTIONS, RECORDS
+from marketlens.plans.futures_sql import BOTH_SERIES, HISTORY, PANEL
 from marketlens.plans.ticks_sql import (
     CLOSING_QUOTE,
     LIQUIDITY_FLOW,
@@ -66,3 +66,11 @@ WITH {RECORDS}
 SELECT feed AS target, issuer, version, count(*) AS n_rows, count(DISTINCT cusip) AS n_cusips,
        sum(blob_chars)::BIGINT AS blob_chars
 FROM records GROUP BY ALL"""
+
+STREAM_SERIES_REFRESH = f"WITH {PANEL} SELECT * FROM ({BOTH_SERIES})"
+
+AUCTION_FILES_END_TO_END = f"""
+SELECT 'auctioned' AS target, * EXCLUDE (blob_chars), NULL::BIGINT AS offering_amount,
+       NULL::TIMESTAMP AS announcement_date, NULL::TIMESTAMP AS auction_date, blob_chars
+FROM ({INGEST_AUCTION_RESULTS})
+UNION ALL BY NAME SELECT 'upcoming' AS target, * FROM ({INGEST_UPCOMING_AUCTIONS})"""

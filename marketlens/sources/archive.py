@@ -3,6 +3,8 @@
 import math
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs
@@ -11,42 +13,55 @@ from pyspark.sql import functions as F
 
 from marketlens.sources.filesystem import Folder
 from marketlens.sources.inputs import read_stream
+from marketlens.sources.response_files import response_file_name
 from marketlens.sources.vendor_files import delivery_name
 from marketlens.sources.workspace import new_folder
 
 BACKFILL_BATCHES = 3
 
+_BUFFER_BYTES = 1 << 16
 _ROWS_PER_FILE = 100_000
 _DRAWS_PER_BATCH = 100
 
 
 def restore_files(archive: DataFrame, kinds: Sequence[str]) -> str:
-    """Write archived files back out, one subfolder per kind, and return the new shared folder.
+    """Write archived files back out, one subfolder per kind, and return the new shared folder."""
+    root = new_folder(archive.sparkSession, "delivery")
+    for kind in kinds:
+        Folder(archive.sparkSession, f"{root}/{kind}").create()
+    name = F.concat_ws("/", "kind", delivery_name(archive))
+    write_files(archive.where(F.col("kind").isin(*kinds)).withColumn("name", name), root)
+    return root
+
+
+def restore_responses(responses: DataFrame, folder: str) -> None:
+    """Write archived responses back out as the JSON files that a downloader would have saved."""
+    files = responses.select(response_file_name().alias("name"), F.col("body").alias("content"))
+    write_files(files.distinct(), folder)
+
+
+def write_files(pieces: DataFrame, folder: str) -> None:
+    """Write the ``content`` of each run of neighbouring rows with one ``name`` to that file.
 
     Executors write the files. Each appears whole, so a lost or repeated task does no harm.
     """
-    spark = archive.sparkSession
-    root = new_folder(spark, "delivery")
-    for kind in kinds:
-        Folder(spark, f"{root}/{kind}").create()
-    uri = Folder(spark, root).uri.replace("s3a://", "s3://", 1)
+    root = Folder(pieces.sparkSession, folder)
+    root.create()
+    uri = root.uri
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                draft = f"{base}/_draft-{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(draft, compression=None) as file:
-                    file.write(content.as_buffer())
-                filesystem.move(draft, f"{base}/{name}")
-            yield batch.select(["name"])
-
-    files = archive.where(F.col("kind").isin(*kinds)).select(
-        F.concat_ws("/", "kind", delivery_name(archive)).alias("name"),
-        F.coalesce("content", F.lit("")).alias("content"),
-    )
-    files.mapInArrow(write_files, "name STRING").count()
-    return root
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, run in groupby(rows, itemgetter(0)):
+            draft, target = f"{base}/_draft-{uuid.uuid4().hex}", f"{base}/{name}"
+            with filesystem.open_output_stream(draft, None, _BUFFER_BYTES) as file:
+                file.writelines(content for _, content in run)
+            filesystem.create_dir(target.rpartition("/")[0])
+            filesystem.move(draft, target)
+        yield from ()
+
+    content = F.coalesce("content", F.lit("")).cast("binary").alias("content")
+    pieces.select("name", content).mapInArrow(write, "name STRING").count()
 
 
 def replay(rows: DataFrame, table: str, n_batches: int = BACKFILL_BATCHES) -> DataFrame:

@@ -1,31 +1,63 @@
-"""Feed responses that a downloader saved as plain JSON files."""
+"""Feed responses that a downloader saved as plain JSON files.
 
-from pyspark.sql import DataFrame, SparkSession
+A file is ``<folder>/<issuer>/<run>/<feed>_<type>.json`` and holds exactly the body. A run's folder
+is named for its UTC start, as in ``20240307T060000`` or ``20240307T060000.250000``. A status other
+than 200 stands before the extension, as in ``upcoming_Bill.503.json`` or ``.timeout.json``. An
+issuer that is no fit name for a folder is written ``issuer=<URL-encoded name>``. Spark does not
+read empty files, so a run that has one is reported as incomplete.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from marketlens.functions.parsing import percent_decode
 from marketlens.operators.auctions.feed import FEEDS, HTTP_OK, SECURITY_TYPES
+from marketlens.operators.auctions.records import union_security_types
+
+RUN_FOLDER_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
-RUN_FOLDER_FORMAT = "yyyyMMdd'T'HHmmss"
+_ENCODED = "issuer="
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``<folder>/<issuer>/<run>/<feed>_<type>.json`` as responses.
-
-    A run's folder is named for its UTC start, as in ``20240307T060000``. Only successful requests
-    are expected to leave a file, so a failed one shows as an incomplete run.
-    """
-    names = f"{{{','.join(FEEDS)}}}_{{{','.join(SECURITY_TYPES)}}}.json"
-    files = spark.read.text(
-        str(folder), wholetext=True, pathGlobFilter=names, recursiveFileLookup=True
-    )
+    """All saved responses."""
+    return _responses(spark.read, folder)
+
+
+def stream_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved responses as they appear, however old their files' timestamps are."""
+    return _responses(spark.readStream.option("maxFileAge", "36500d"), folder)
+
+
+def response_file_name() -> Column:
+    """Where a row of the responses table is saved, relative to the folder."""
+    run = F.translate(F.col("fetched_at").cast("string"), " -:", "T")
+    status = F.coalesce(F.col("status_code").cast("string"), F.lit("timeout"))
+    request = F.concat_ws("_", "feed", "request_type")
+    name = F.concat_ws(".", request, F.when(status != str(HTTP_OK), status), F.lit("json"))
+    return F.concat_ws("/", F.concat(F.lit(_ENCODED), F.url_encode("issuer")), run, name)
+
+
+def _responses(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     steps = F.split(F.col("_metadata.file_path"), "/")
-    issuer, run, name = (F.element_at(steps, place) for place in (-3, -2, -1))
-    return files.select(
-        percent_decode(issuer).alias("issuer"),
-        F.to_timestamp_ntz(run, F.lit(RUN_FOLDER_FORMAT)).alias("fetched_at"),
-        F.split(name, "[_.]")[0].alias("feed"),
-        F.split(name, "[_.]")[1].alias("request_type"),
-        F.lit(HTTP_OK).alias("status_code"),
-        F.col("value").alias("body"),
-    )
+    issuer, run, name = (percent_decode(F.element_at(steps, place)) for place in (-3, -2, -1))
+    decoded = F.url_decode(F.substr(issuer, F.lit(len(_ENCODED) + 1)))
+    suffix = F.split(name, r"\.")[1]
+    status = F.when(suffix == "json", HTTP_OK).otherwise(suffix.try_cast("int"))
+
+    def of_type(kind: str) -> DataFrame:
+        names = f"{{{','.join(FEEDS)}}}_{kind}.{{json,timeout.json,[-0-9]*.json}}"
+        files = reader.schema("value STRING").text(
+            str(folder), wholetext=True, pathGlobFilter=names, recursiveFileLookup=True
+        )
+        return files.select(
+            F.when(issuer.startswith(_ENCODED), decoded).otherwise(issuer).alias("issuer"),
+            F.to_timestamp_ntz(run, F.lit(RUN_FOLDER_FORMAT)).alias("fetched_at"),
+            F.substring_index(name, "_", 1).alias("feed"),
+            F.lit(kind).alias("request_type"),
+            status.alias("status_code"),
+            F.col("value").alias("body"),
+        )
+
+    return union_security_types(map(of_type, SECURITY_TYPES))

@@ -10,6 +10,7 @@ from marketlens.jobs.auctions import ingest_auctions, run_table
 from marketlens.operators.auctions.feed import RESPONSE, RESPONSES_PER_RUN, RUN
 from marketlens.sources.inputs import on_all_cores
 from marketlens.sources.store import Table
+from marketlens.sources.workspace import materialize
 from marketlens.streaming.runner import start
 
 
@@ -20,17 +21,24 @@ def ingest_auctions_incremental(
 
     A run's responses may arrive in different batches, late or twice. They wait in
     ``pending_responses`` until all ten are there; then the run is stored or rejected for good.
-    The table ``runs`` reports on every run, finished or not.
+    The table ``runs`` reports on every run, finished or not. A waiting run is read again only by
+    a batch that brings one of its responses.
     """
-    pending = Table(responses.sparkSession, f"{out_dir}/pending_responses")
+    day = F.col("fetched_at").cast("date")
+    pending = Table(responses.sparkSession, f"{out_dir}/pending_responses", day)
     runs = run_table(responses.sparkSession, out_dir)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
+        if pending.has_applied(batch):
+            return
+        rows = materialize(rows)
+        touched = materialize(rows.select(*RUN).distinct())
         if pending.exists():
-            rows = rows.unionByName(pending.read())
+            same_days = pending.read(pending.partitions_of(touched))
+            rows = rows.unionByName(same_days.join(touched, list(RUN), "left_semi"))
         ingest_auctions(on_all_cores(rows), out_dir)
         finished = runs.last_written().where(F.col("n_responses") == RESPONSES_PER_RUN)
         waiting = rows.join(finished, list(RUN), "left_anti").dropDuplicates(list(RESPONSE))
-        pending.overwrite(waiting, batch)
+        pending.replace_groups(touched, waiting, batch)
 
     return start(responses, apply_batch, f"{pending.path}/checkpoint", every)

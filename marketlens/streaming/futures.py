@@ -1,14 +1,17 @@
-"""Live changes of each product's most active contract."""
+"""Live continuous series, and live changes of each product's most active contract."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.jobs.futures import daily_table, upsert_prices
+from marketlens.jobs.futures import daily_table, refresh_series, upsert_prices
 from marketlens.operators.futures.by_activity import most_active_contract, roll_events
 from marketlens.operators.futures.panel import contract_panel, dated_contracts
+from marketlens.operators.futures.series import continuous_series
 from marketlens.sources.store import Table
+from marketlens.sources.workspace import materialize
 from marketlens.streaming.runner import start
 
 
@@ -18,17 +21,48 @@ def start_roll_events(
     """Keep ``roll_events`` current as prices stream in against a fixed contract list.
 
     A restated price can hand a past day's lead to another contract. So a batch is merged into the
-    stored ``daily_prices``, the ``leaders`` of the quarters it touches are chosen again, and the
-    events are derived from the leaders, which withdraws any that no longer hold.
+    stored ``daily_prices``, and the leaders are chosen again for the products and months that it
+    touches. ``leaders`` keeps only each month's first and the changes within it. The touched
+    products' events are derived from those few rows, which withdraws any that no longer hold.
     """
     leaders = daily_table(prices.sparkSession, out_dir, "leaders")
     events = Table(prices.sparkSession, f"{out_dir}/roll_events")
+    month = Window.partitionBy("fut_code", F.trunc("trade_date", "month")).orderBy("trade_date")
+    takes_lead = ~F.col("ts_code").eqNullSafe(F.lag("ts_code").over(month))
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        quarters = leaders.partitions_of(rows)
-        current = upsert_prices(rows, out_dir).read(quarters)
-        panel = dated_contracts(contract_panel(contracts, current))
-        leaders.replace(quarters, most_active_contract(panel))
-        events.overwrite(roll_events(leaders.read()), batch)
+        months = leaders.partitions_of(rows)
+        products = contracts.join(rows, "ts_code", "left_semi").select("fut_code")
+        products = materialize(products.distinct())
+        own = contracts.join(products, "fut_code", "left_semi")
+        panel = dated_contracts(contract_panel(own, upsert_prices(rows, out_dir).read(months)))
+        spells = most_active_contract(panel).withColumn("new", takes_lead).where("new").drop("new")
+        if leaders.exists():
+            others = leaders.read(months).join(products, "fut_code", "left_anti")
+            spells = spells.unionByName(others)
+        leaders.replace(months, spells)
+        history = leaders.read().join(products, "fut_code", "left_semi")
+        events.replace_groups(products, roll_events(history), batch)
 
     return start(prices, apply_batch, f"{events.path}/checkpoint", every)
+
+
+def start_series_refresh(
+    contracts: DataFrame,
+    prices: DataFrame,
+    out_dir: str,
+    n: int = 3,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Keep ``live_series``, ``n`` back-adjusted series of each kind, current as prices stream in.
+
+    One price can move a roll and so rescale a product's whole past. The products that a batch
+    touches are therefore rebuilt from the stored ``daily_prices``; the others keep their rows.
+    """
+    series = Table(prices.sparkSession, f"{out_dir}/live_series")
+
+    def apply_batch(rows: DataFrame, _: int) -> None:
+        history = upsert_prices(rows, series.path).read()
+        refresh_series(series, contracts, history, rows, n, continuous_series)
+
+    return start(prices, apply_batch, f"{series.path}/checkpoint", every)

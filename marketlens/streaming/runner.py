@@ -3,16 +3,23 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.functions.temporal import duration_text
+from marketlens.functions.temporal import MICROSECOND, duration_text, half_hour
+from marketlens.sources.store import Table
 from marketlens.sources.workspace import scratch_scope
 
 # A stream compacts a partition that it appends to once this many batches have piled up there.
 MAX_APPENDS = 50
 
 
+def window_table(spark: SparkSession, path: str, end: str = "bucket_end") -> Table:
+    """A table of time windows in half hours, so that a batch costs the same all day long."""
+    return Table(spark, path, half_hour(F.col(end) - F.lit(MICROSECOND)))
+
+
 def start(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.columns import mid_price
 from marketlens.functions.temporal import BAR_WIDTH
-from marketlens.jobs.ticks import bucket_table
 from marketlens.operators.frames import fill_defaults, union_all
 from marketlens.operators.ticks.flow import liquidity_flow
 from marketlens.operators.ticks.selection import BUCKET, time_bucket
@@ -22,7 +21,7 @@ from marketlens.operators.ticks.totals import (
 )
 from marketlens.sources.store import Table
 from marketlens.sources.workspace import materialize
-from marketlens.streaming.runner import MAX_APPENDS, start
+from marketlens.streaming.runner import MAX_APPENDS, start, window_table
 
 
 def start_bars(
@@ -33,7 +32,7 @@ def start_bars(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep ``live_bars`` current. A bar's totals are stored with it, so late ticks merge in."""
-    table = bucket_table(trades.sparkSession, out_dir, "live_bars")
+    table = window_table(trades.sparkSession, f"{out_dir}/live_bars")
 
     def combine(parts: DataFrame) -> DataFrame:
         totals = fill_defaults(merge_totals(parts), {"volume": 0, "n_trd": 0, "n_quo": 0})
@@ -59,11 +58,11 @@ def start_liquidity_flow(
     A late quote can turn a bucket's buys into sells. So ticks are kept in ``live_flow/ticks``, and
     every bucket that a batch touches is computed again from there.
     """
-    log = bucket_table(trades.sparkSession, out_dir, "live_flow/ticks")
-    table = bucket_table(trades.sparkSession, out_dir, "live_flow")
+    log = window_table(trades.sparkSession, f"{out_dir}/live_flow/ticks")
+    table = window_table(trades.sparkSession, f"{out_dir}/live_flow")
 
     def apply_batch(tape: DataFrame, batch: int) -> None:
-        log.append(tape, batch, rebalance=False)
+        log.append(tape, batch)
         log.compact(MAX_APPENDS)
         touched = materialize(log.last_written().select(*BUCKET).distinct())
         nearby = log.read(log.partitions_of(touched))

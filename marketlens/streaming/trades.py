@@ -1,19 +1,22 @@
 """Streams that must count each trade once, however much later it is delivered again.
 
-Copies share their time, so a batch is checked only against the sessions that it has trades in.
+Copies share their time, so a batch is checked only against the half hours that it has trades in.
 """
 
+from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.functions.temporal import BAR_WIDTH, bucket_date
+from marketlens.functions.temporal import BAR_WIDTH, half_hour
 from marketlens.operators.ticks.selection import regular_trades, timed, untimed
 from marketlens.operators.ticks.totals import merge_totals, trade_totals
 from marketlens.sources.store import Table
-from marketlens.streaming.runner import MAX_APPENDS, start
+from marketlens.streaming.runner import MAX_APPENDS, start, window_table
+
+_HALF_HOUR = timedelta(minutes=30)
 
 
 def start_trade_capture(
@@ -45,7 +48,7 @@ def start_sliding_vwap(
     if length < slide or length % slide:
         raise ValueError(f"length must be a multiple of slide, got {length} and {slide}")
     seen = _trade_log(trades, f"{out_dir}/sliding_vwap/seen")
-    table = Table(trades.sparkSession, f"{out_dir}/sliding_vwap", bucket_date("window_end"))
+    table = window_table(trades.sparkSession, f"{out_dir}/sliding_vwap", "window_end")
     end = F.col("bucket_end")
     window_ends = F.sequence(end, end + F.lit(length - slide), F.lit(slide))
 
@@ -72,16 +75,17 @@ def start_trade_bursts(
     """Keep ``trade_bursts`` current: a symbol's runs of trades at most ``pause`` apart.
 
     The trades within one clock interval of that length always share a burst, so they are summed
-    first. These parts then merge with the stored bursts, which they may extend or bridge.
+    first. These parts then merge with the stored bursts, which they may extend or bridge. Bursts
+    are stored by the half hours in which they start and end, so only those in reach are read.
     """
     seen = _trade_log(trades, f"{out_dir}/trade_bursts/seen")
-    table = Table(trades.sparkSession, f"{out_dir}/trade_bursts", F.col("end_time").cast("date"))
+    extent = F.concat_ws("_", half_hour("start_time"), half_hour("end_time"))
+    table = Table(trades.sparkSession, f"{out_dir}/trade_bursts", extent)
     totals = ("symbol", "first_trade", "last_trade", "n_trd", "volume", "turnover")
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         parts = trade_totals(_first_deliveries(rows, seen, batch), pause).select(*totals)
-        (reach,) = rows.agg((F.min("time") - F.lit(pause)).cast("date")).first()
-        in_reach = [day for day in table.partitions() if reach and day >= reach.isoformat()]
+        in_reach = _extents_in_reach(table.partitions(), rows, pause)
         if in_reach:
             parts = parts.unionByName(table.read(in_reach).select(*totals))
         table.replace(in_reach, merge_bursts(parts, pause), batch)
@@ -92,16 +96,25 @@ def start_trade_bursts(
 def merge_bursts(parts: DataFrame, pause: timedelta) -> DataFrame:
     """Join the totals of stretches of trades that overlap or lie at most ``pause`` apart.
 
-    However busy a symbol is, it has only a few such rows per ``pause`` of clock time.
+    However busy a symbol is, it has only a few such rows per ``pause`` of clock time. They are
+    joined day by day, and only the bursts near midnight meet those of other days.
     """
-    in_order = Window.partitionBy("symbol").orderBy("first_trade")
+    first, last = F.col("first_trade.time"), F.col("last_trade.time")
+    day = first.cast("date")
+    is_within_day = (first - F.lit(pause)).cast("date") == (last + F.lit(pause)).cast("date")
+    return _merge_within(_merge_within(parts, day, pause), F.when(is_within_day, day), pause)
+
+
+def _merge_within(parts: DataFrame, stretch: Column, pause: timedelta) -> DataFrame:
+    parts = parts.withColumn("stretch", stretch)
+    in_order = Window.partitionBy("symbol", "stretch").orderBy("first_trade")
     reach = F.max("last_trade.time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = parts.withColumn(
         "starts_burst", F.col("first_trade.time") > reach + F.lit(pause)
     ).withColumn("burst", F.count_if("starts_burst").over(in_order))
     return (
-        _with_vwap(merge_totals(numbered, ["symbol", "burst"]))
-        .drop("burst")
+        _with_vwap(merge_totals(numbered, ["symbol", "stretch", "burst"]))
+        .drop("stretch", "burst")
         .withColumns(
             {
                 "start_time": F.col("first_trade.time"),
@@ -113,8 +126,20 @@ def merge_bursts(parts: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
+def _extents_in_reach(extents: list[str], trades: DataFrame, pause: timedelta) -> list[str]:
+    """The ``<first>_<last>`` labels that span a half hour within ``pause`` of a trade."""
+    shifts = [pause, *(step * _HALF_HOUR - pause for step in range(2 * pause // _HALF_HOUR + 1))]
+    labels = F.explode(F.array(*(half_hour(F.col("time") + F.lit(shift)) for shift in shifts)))
+    near = sorted(label for (label,) in trades.select(labels).distinct().collect())
+
+    def spans_any(first: str, last: str) -> bool:
+        return bisect_left(near, first) < bisect_right(near, last)
+
+    return [extent for extent in extents if spans_any(*extent.split("_"))]
+
+
 def _trade_log(trades: DataFrame, path: str) -> Table:
-    return Table(trades.sparkSession, path, F.col("session_date"))
+    return Table(trades.sparkSession, path, half_hour())
 
 
 def _first_deliveries(rows: DataFrame, seen: Table, batch: int) -> DataFrame:

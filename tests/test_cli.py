@@ -1,6 +1,10 @@
 """The command line."""
 
 import json
+from datetime import date
+
+import pytest
+from pyspark.errors import PySparkException
 
 from marketlens.cli import main
 from marketlens.plans.catalog import all_queries
@@ -51,3 +55,40 @@ def test_the_tick_job_reports_what_it_quarantined(spark, tmp_path, capsys):
     main(["ticks", str(tmp_path), f"{tmp_path}/out", "--minutes", "15"])
     assert "quote|bad_header" in capsys.readouterr().out
     assert rows_of(Table(spark, tmp_path / "out/bars").read(), "bucket_end") == [(at("09:45"),)]
+
+
+def test_new_json_files_are_ingested_once_and_faults_reported(spark, tmp_path):
+    for run, status in (("20240308T060000", ""), ("20240309T060000.25", ".503")):
+        folder = tmp_path / "landing" / "issuer=_A%2FB" / run
+        folder.mkdir(parents=True)
+        for *_, feed, kind, _, body in feed_run(1, [record()]):
+            (folder / f"{feed}_{kind}{status}.json").write_text(body)
+        main(["new-auctions", f"{tmp_path}/landing", str(tmp_path), "--json"])
+    assert rows_of(Table(spark, tmp_path / "auctioned").read(), "issuer") == [("_A/B",)]
+    assert rows_of(Table(spark, tmp_path / "runs").read(), "fetched_at", "reason") == [
+        (at("06:00"), None),
+        (at("06:00:00.25", date(2024, 3, 9)), "bad_status"),
+    ]
+
+
+def test_a_plain_pair_of_tick_files_becomes_bars_unless_malformed(spark, tmp_path):
+    (tmp_path / "trade.csv").write_text("time,price,volume\n09:31:00.0,2,5\n09:31:00.0,1,7\n")
+    quotes = "time,bid_price,bid_size,ask_price,ask_size\n09:30:00.0,1,1,2,1\n"
+    command = ["plain-ticks", f"{tmp_path}/trade.csv", f"{tmp_path}/quote.csv", f"{tmp_path}/out"]
+    (tmp_path / "quote.csv").write_text(f"{quotes}noon,1,1,2,1\n")
+    with pytest.raises(PySparkException, match="cannot read row 2"):
+        main(command)
+    assert not (tmp_path / "out").exists()
+
+    (tmp_path / "quote.csv").write_text(quotes)
+    main(command)
+    bars = rows_of(Table(spark, tmp_path / "out/bars").read(), "bucket_end", "close", "n_quo")
+    assert bars == [(at("09:35", date(1900, 1, 1)), 1, 1)]
+
+
+def test_plain_futures_files_become_series(spark, tmp_path):
+    (tmp_path / "c.csv").write_text("ts_code,fut_code,list_date,delist_date\nA,X,,20240202\n")
+    (tmp_path / "p.csv").write_text("ts_code,trade_date,close,oi\nA,20240102,1,1\nA,20240102,2,1\n")
+    main(["plain-futures", f"{tmp_path}/c.csv", f"{tmp_path}/p.csv", f"{tmp_path}/out", "-n", "1"])
+    rolls = Table(spark, tmp_path / "out/roll_dates").read()
+    assert rows_of(rolls, "series", "px_adj") == [("v1", 2)]

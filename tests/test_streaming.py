@@ -4,20 +4,21 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlens.jobs.auctions import run_table, snapshot_inventory
 from marketlens.plans import incremental_sql
-from marketlens.sources.filesystem import Folder
+from marketlens.sources.filesystem import Folder, OwnPath
 from marketlens.sources.inputs import read_stream, read_table
 from marketlens.sources.store import Table
 from marketlens.streaming.auctions import ingest_auctions_incremental
-from marketlens.streaming.futures import start_roll_events
+from marketlens.streaming.futures import start_roll_events, start_series_refresh
 from marketlens.streaming.ticks import start_bars, start_latest_quotes, start_liquidity_flow
 from marketlens.streaming.trades import start_sliding_vwap, start_trade_bursts, start_trade_capture
 from tests import markets
-from tests.build import at, feed_run, fetched, land, record, rows_of
+from tests.build import SESSION_DAY, at, feed_run, fetched, land, record, rows_of
 from tests.compare import assert_same_rows, run_sql
 
 # Each stored table, with the job that keeps it, that job's inputs and the expected result.
@@ -33,6 +34,11 @@ STREAMS = {
         ("contracts", "daily_prices"),
         incremental_sql.STREAM_ROLL_EVENTS,
     ),
+    "live_series": (
+        start_series_refresh,
+        ("contracts", "daily_prices"),
+        incremental_sql.STREAM_SERIES_REFRESH,
+    ),
 }
 
 
@@ -41,12 +47,12 @@ def crashes():
     """Maps a table's path to ``before`` or ``after``: its next commit then fails at that moment."""
     planned, commit = {}, Folder.create_text
 
-    def unreliable_commit(folder: Folder, name: str, text: str) -> None:
+    def unreliable_commit(folder: Folder, name: str, text: str) -> OwnPath:
         moment = planned.pop(Path(folder.path).parent, None)
-        if moment != "before":
-            commit(folder, name, text)
+        file = None if moment == "before" else commit(folder, name, text)
         if moment:
             raise OSError("planned crash")
+        return file
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "create_text", unreliable_commit)
@@ -119,6 +125,58 @@ def test_a_late_trade_bridges_two_bursts(spark, tmp_path):
     assert bursts_after((3, "10:00:10"), (2, "10:00:20")) == [(at("10:00"), 3)]
 
 
+@pytest.mark.parametrize("table", ["live_flow", "captured_trades", "sliding_vwap", "trade_bursts"])
+def test_a_batch_costs_what_it_touches_even_a_week_late(spark, tmp_path, monkeypatch, table):
+    job, inputs, _ = STREAMS[table]
+    scanned, scan = set(), Table._scan
+
+    def noting_scan(stored, head, folders):
+        scanned.update(file for name in folders for file in files_in(f"{stored.path}/data/{name}"))
+        return scan(stored, head, folders)
+
+    def files_in(folder):
+        return set(Path(folder).rglob("*.parquet"))
+
+    def n_rows(files):
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    def feed(first_seq, times):
+        ticks = list(enumerate(times, first_seq))
+        land(tmp_path, "trades", [(seq, "X", time, 2.0, 1) for seq, time in ticks])
+        land(tmp_path, "quotes", [(seq, "X", time, 1.0, 1, 3.0, 1) for seq, time in ticks])
+        streams = (read_stream(spark, tmp_path / name, name) for name in inputs)
+        job(*streams, tmp_path / "out").awaitTermination()
+        return files_in(tmp_path / "out")
+
+    week_before = at("10:00", SESSION_DAY - timedelta(days=7))
+    history = feed(0, [week_before, *(at("09:30") + timedelta(minutes=n) for n in range(365))])
+    monkeypatch.setattr(Table, "_scan", noting_scan)
+    written = feed(1000, [at("15:36"), week_before + timedelta(seconds=5)]) - history
+    assert 0 < n_rows(written) < n_rows(history) / 12 > n_rows(scanned)
+
+
+def test_a_late_trade_finds_a_burst_that_spans_hours_and_midnight(spark, tmp_path):
+    times = [at("22:50") + timedelta(seconds=10 * step) for step in range(720)]
+    for trades in (enumerate(times), [(999, at("23:45:01"))]):
+        land(tmp_path, "trades", [(seq, "X", time, 1.0, 1) for seq, time in trades])
+        stream = read_stream(spark, tmp_path / "trades", "trades")
+        start_trade_bursts(stream, tmp_path).awaitTermination()
+    bursts = Table(spark, tmp_path / "trade_bursts").read()
+    assert rows_of(bursts, "start_time", "end_time", "n_trd") == [(times[0], times[-1], 721)]
+
+
+def test_a_stream_with_a_new_checkpoint_is_refused(spark, tmp_path):
+    def run():
+        stream = read_stream(spark, tmp_path / "quotes", "quotes")
+        start_latest_quotes(stream, tmp_path).awaitTermination()
+
+    land(tmp_path, "quotes", [(1, "X", at("10:00"), 1.0, 1, 3.0, 1)])
+    run()
+    (tmp_path / "latest_quotes/checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        run()
+
+
 def test_a_running_stream_picks_up_new_files_and_compacts_them(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("marketlens.streaming.trades.MAX_APPENDS", 1)
     trades = [(seq, "X", at("10:00"), 1.0, 1) for seq in range(3)]
