@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLANKS = r"\x20\x09-\x0D"
+# Listed one by one, because Java then matches them with a table instead of a chain of ranges.
+BLANKS = r" \t\n\x0B\f\r"
 SPANS = "array<struct<start:long,end:long>>"
 
 
