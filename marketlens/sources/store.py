@@ -23,6 +23,8 @@ from marketlens.sources.workspace import output_folder
 
 _PART = "part"
 _WHOLE = "all"
+# Tables of format 1 have coarser partitions, in which an update would miss its stored rows.
+_FORMAT = 2
 # Spark sets this property, to the id kept in a stream's checkpoint, while it runs a batch.
 _STREAM_ID = "sql.streaming.queryId"
 
@@ -36,6 +38,7 @@ class _Commit:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     newest: list[str] = field(default_factory=list)
+    format: int = 1
     stream: str | None = None
     # The ranges of batch numbers below the last that have not come yet, ends included.
     awaited: list[list[int]] = field(default_factory=list)
@@ -202,14 +205,16 @@ class Table:
         head = self._head()
         number = head.number + 1
         folders = {label: names for label, names in head.folders.items() if label not in dropped}
+        if folders and self._partition is not None and head.format != _FORMAT:
+            raise ValueError(f"{self.path} has an older format; it can be read, but not updated")
         target = ScratchFolder(self.spark, f"{self.path}/data", f"{number:010}")
         written = self._write_files(rows, target, rebalance)
         for label, name in written.items():
             folders[label] = [*folders.get(label, []), name]
         newest = list(written.values()) if has_new_rows else head.newest
         head = head if batch is None else head.with_batch(batch, self._stream())
-        schema = rows.schema.jsonValue()
-        commit = replace(head, number=number, schema=schema, folders=folders, newest=newest)
+        head = replace(head, format=_FORMAT, schema=rows.schema.jsonValue())
+        commit = replace(head, number=number, folders=folders, newest=newest)
         file = self._commits.create_text(f"{number:010}.json", json.dumps(asdict(commit)))
 
         kept = int(self.spark.conf.get(KEPT_COMMITS_SETTING, str(DEFAULT_KEPT_COMMITS)))

@@ -86,6 +86,16 @@ def test_any_reader_finds_the_current_rows_in_the_newest_commit(table, rows, tmp
     assert table.paths() == paths
 
 
+def test_a_table_of_the_older_format_is_read_but_not_updated(table, rows, tmp_path):
+    table.overwrite(rows(("a", 1, 1)))
+    commit = json.loads(max(tmp_path.glob("commits/*.json")).read_text())
+    del commit["format"]
+    (tmp_path / "commits/0000000002.json").write_text(json.dumps(commit | {"number": 2}))
+    with pytest.raises(ValueError, match="older format"):
+        table.merge(rows(("b", 1, 1)), add_up)
+    assert rows_of(table.read()) == [("a", 1, 1)]
+
+
 def test_replacing_groups_can_empty_a_partition(table, rows):
     table.overwrite(rows(("a", 1, 1), ("b", 1, 1), ("b", 2, 1)))
     table.replace_groups(rows(("a", 1, 0), ("b", 1, 0)).drop("amount"), rows(("b", 1, 9)))
