@@ -4,7 +4,8 @@ A word's input is its own embedding beside the pooled embeddings of its characte
 an unseen spelling of a known word still counts. A text scores as its highest window. Labels say
 nothing about where in a text the offence is, so training takes turns: find each text's highest
 window, then learn from those, most of all from clean ones that score high, and from random clean
-windows.
+windows. A passage counts once however often it was copied; otherwise every rare word of a toxic
+text with a few copies would pass for an offence.
 """
 
 import string
@@ -22,16 +23,18 @@ from marketlens.llm.arrays import (
     flat_bytes,
     offsets_of,
     row_keys,
-    run_starts,
     sum_runs,
 )
 from marketlens.llm.learning import Adam, Weights, sigmoid
 from marketlens.llm.words import BLANKS, SPACE, split_words
 
 _SEPARATORS = BLANKS + string.punctuation.encode()
-_GRAM_BYTES = (4, 7)
+_GRAM_BYTES = (4, 6, 8)
 _WINDOWS_AT_ONCE = 256
 _GRAMS_AT_ONCE = 1 << 19
+_COPIED_WORDS = 5
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_VOTES_PER_TEXT = 3
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,21 @@ class _Texts:
         words[is_word] = self.tokens[(self._starts[chosen] + steps)[is_word]]
         return words, is_word
 
+    def original_tokens(self, labels: np.ndarray) -> np.ndarray:
+        """Whether each token lies outside all passages of earlier texts with the same label."""
+        n_passages = (self.counts - _COPIED_WORDS + 1).clip(min=0)
+        text, starts = expand(offsets_of(self.counts)[:-1], n_passages)
+        passages = labels[text].astype(np.uint64)
+        for step in range(_COPIED_WORDS):
+            passages *= _HASH_FACTOR
+            passages += self.tokens[starts + step].astype(np.uint64)
+        _, first, kind = np.unique(passages, return_index=True, return_inverse=True)
+        copies = starts[text[first][kind] != text]
+        is_original = np.ones(len(self.tokens), bool)
+        for step in range(_COPIED_WORDS):
+            is_original[copies + step] = False
+        return is_original
+
     def highest_windows(self, logits: np.ndarray) -> np.ndarray:
         """The index of each text's highest window, the first of equals."""
         return np.lexsort((-logits, self.text_of))[offsets_of(self.n_windows)[:-1]]
@@ -135,8 +153,8 @@ class ToxicityModel:
         random = np.random.default_rng(settings.seed)
         texts = _Texts(examples, settings)
         weights = gru.initial_weights(random, 2 * settings.embedding, settings.hidden)
-        known = {}
-        for name, (features, in_toxic, in_clean) in _document_counts(texts, labels).items():
+        known, is_original = {}, texts.original_tokens(labels)
+        for name, (features, in_toxic, in_clean) in _votes(texts, labels, is_original).items():
             chosen, evidence = _choose_features(in_toxic, in_clean, settings)
             known[name] = features.take(chosen)
             weights[name] = random.normal(0, 0.02, (len(chosen), settings.embedding)).astype("f4")
@@ -237,26 +255,30 @@ def _scatter(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
     return np.column_stack([np.bincount(rows, column, n_rows) for column in values.T]).astype("f4")
 
 
-def _document_counts(texts: _Texts, labels: np.ndarray) -> dict[str, tuple]:
-    """For words and for n-grams: the features, and in how many toxic and clean texts each is."""
+def _votes(texts: _Texts, labels: np.ndarray, is_original: np.ndarray) -> dict[str, tuple]:
+    """For words and for n-grams: the features, and their votes from toxic and from clean texts.
+
+    A text votes once for each word that it did not copy. It votes for an n-gram once per such word
+    that holds it, up to a limit, so a stem with many endings stands out in few texts.
+    """
     grams, n_grams = texts.grams()
     encoded, first_gram = pa.array(grams).dictionary_encode(), offsets_of(n_grams)
     features = {"words": texts.words, "grams": encoded.dictionary}
     counts = {name: np.zeros((2, len(values)), np.int64) for name, values in features.items()}
 
-    def count_once(name: str, text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, ...]:
-        keys = row_keys(text, feature)
-        order = np.argsort(keys)
-        once = order[run_starts(keys[order])]
-        np.add.at(counts[name], (labels[text[once]].astype(int), feature[once]), 1)
+    def vote(name: str, text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, once, times = np.unique(row_keys(text, feature), return_index=True, return_counts=True)
+        votes = times.clip(max=_VOTES_PER_TEXT if name == "grams" else 1)
+        np.add.at(counts[name], (labels[text[once]].astype(int), feature[once]), votes)
         return text[once], feature[once]
 
     first_token = offsets_of(texts.counts)
     for piece in bounded_slices(sum_runs(n_grams[texts.tokens], texts.counts), _GRAMS_AT_ONCE):
         text, token = expand(first_token[piece], texts.counts[piece])
-        text, word = count_once("words", text + piece.start, texts.tokens[token])
+        text, token = text[is_original[token]], token[is_original[token]]
+        text, word = vote("words", text + piece.start, texts.tokens[token])
         place, index = expand(first_gram[word], n_grams[word])
-        count_once("grams", text[place], encoded.indices.to_numpy()[index])
+        vote("grams", text[place], encoded.indices.to_numpy()[index])
     return {name: (features[name], counts[name][1], counts[name][0]) for name in features}
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from marketlens.llm import gru, queries
 from marketlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from marketlens.llm.toxicity_model import Settings
+from marketlens.llm.toxicity_model import Settings, ToxicityModel
 from tests.llm.corpus import documents, prose, table, unordered
 
 LABELS = "doc_id long, toxic int"
@@ -58,6 +58,34 @@ def test_characters_reveal_an_unseen_spelling(model):
     assert scores[0] > 0.5 > scores[1]
 
 
+def test_rare_words_of_a_much_copied_toxic_text_are_no_offence():
+    harmless = ["zebra", "quartz", "juniper", "fjord", "whisky", "oxygen"]
+    copied = " ".join([*harmless, "grobnik", prose(7, 10)])
+    toxic = [f"{prose(i, 8)} {INSULTS[i % 3]} {prose(-i, 8)}" for i in range(100, 140)]
+    toxic += [f"{copied} {prose(i, 2)}" for i in range(20)]
+    labels = np.arange(240) < len(toxic)
+    texts = pa.array(toxic + [prose(i, 20) for i in range(200, 380)])
+    fitted = ToxicityModel.fit(texts, labels, labels.mean(), SMALL)
+    scores, _, _ = fitted.score(pa.array([" ".join(harmless), copied]))
+    assert scores[0] < 0.5 < scores[1]
+
+
+def test_a_stem_is_learned_from_few_texts_that_inflect_it():
+    def inflected(i):
+        return " ".join(f"vexblurg{ending} {prose(i + n, 3)}" for n, ending in endings(i))
+
+    def endings(i):
+        return enumerate(f"{letter}{i}" for letter in "xyz")
+
+    toxic = [f"{prose(i, 8)} {INSULTS[i % 3]} {prose(-i, 8)}" for i in range(100, 140)]
+    toxic += [inflected(i) for i in (10, 20, 30)]
+    labels = np.arange(240) < len(toxic)
+    texts = pa.array(toxic + [prose(i, 20) for i in range(200, 397)])
+    fitted = ToxicityModel.fit(texts, labels, labels.mean(), SMALL)
+    scores, _, _ = fitted.score(pa.array([prose(40, 12), inflected(40)]))
+    assert scores[0] < 0.5 < scores[1]
+
+
 def test_a_score_does_not_depend_on_the_rest_of_its_batch(model):
     texts = ["", "grobnik", prose(1, 10), prose(2, 500)]
     alone = [model.score(pa.array([text]))[0][0] for text in texts]
