@@ -3,16 +3,23 @@
 Each turn extends a rolling hash of the turns before it. A conversation whose last hash is an
 earlier hash of another one is a snapshot of that one, and an anti-join drops it before rendering.
 Only hashes meet across conversations, and they are merged before the shuffle, so an opening that
-most conversations share is no hot key.
+most conversations share is no hot key. Nor is a very long conversation: it is cut into parts, and
+each part's hashes start from a summary of the parts before it.
 """
 
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import span
+from marketlens.sources.workspace import materialize
+
+TURNS_PER_PART = 4096
+
+_PART = ["conv_id", "part"]
+_HALVES = ("high", "low")
 
 
 @dataclass(frozen=True)
@@ -26,7 +33,7 @@ class ChatTemplate:
     missing_role: str = "unknown"
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The turns of the conversations that no other continues.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Returns
@@ -35,57 +42,39 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Turns are compared by role and whole text, in the order of ``turn`` with null last and ties by
     role and text. A null text is empty, a repeated row counts once, and rows without ``conv_id``
-    belong to no conversation. An empty table gives an empty result.
+    belong to no conversation. An empty table gives an empty result. ``turns_per_part`` bounds a
+    task's share of one conversation and changes no result.
     """
-    conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = (
-        turns.where(F.col("conv_id").isNotNull())
-        .select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-        .distinct()
-        .withColumn("position", F.row_number().over(in_order))
-    )
-    # A turn's digest covers its position, so the running XOR of 120 of its bits depends on order.
-    digest = F.sha2(F.to_json(F.struct("position", "role", "text")), 256)
-    halves = (F.conv(F.substring("digest", first, 15), 16, 10).cast("long") for first in (1, 16))
-    prefixes = numbered.withColumn("digest", digest).select(
-        "conv_id",
-        F.array(*(F.bit_xor(half).over(so_far) for half in halves)).alias("prefix"),
-        F.lead("position").over(in_order).isNull().alias("is_whole"),
-    )
-    maximal = (
-        prefixes.where("is_whole")
-        .groupBy("prefix")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(prefixes.where("not is_whole").select("prefix").distinct(), "prefix", "left_anti")
-    )
-    return numbered.join(maximal, "conv_id").select(
-        "conv_id", "position", "role", "text", "n_copies"
-    )
+    return _maximal_turns(turns, turns_per_part).drop("part")
+
 
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """The training text of each of the :func:`maximal_conversations`.
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One training text for each of the :func:`maximal_conversations`.
+    Returns ``conv_id``, ``part``, ``n_copies``, ``n_turns``, ``text`` and ``trained_spans``: the
+    code points of the trained role's texts with their closing markers, which is where a loss
+    applies. A marker inside a role or text is broken by a space, so that content cannot pose as a
+    turn.
 
-    Returns ``conv_id``, ``n_copies``, ``n_turns``, ``text`` and ``trained_spans``: the code points
-    of the trained role's texts with their closing markers, which is where a loss applies. A marker
-    inside a role or text is broken by a space, so that content cannot pose as a turn.
+    A conversation of up to ``turns_per_part`` turns is one row, part 0. A longer one continues in
+    parts 1, 2 and so on, each with fewer than twice as many turn numbers; no turn is left out.
     """
     role = _without_markers(F.coalesce("role", F.lit(template.missing_role)), template)
     body = F.concat(_without_markers(F.col("text"), template), F.lit(template.closing))
     piece = F.concat(F.lit(template.opening), role, F.lit(template.separator), "body", F.lit("\n"))
-    end = F.sum(F.length("piece")).over(Window.partitionBy("conv_id").orderBy("position")) - 1
+    end = F.sum(F.length("piece")).over(Window.partitionBy(_PART).orderBy("position")) - 1
     trained = F.when(
         F.col("role") == template.trained_role, span(F.col("end") - F.length("body"), F.col("end"))
     )
     pieces = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
     return (
-        maximal_conversations(turns)
+        _maximal_turns(turns, turns_per_part)
         .withColumn("body", body)
         .withColumn("piece", piece)
         .withColumn("end", end)
-        .groupBy("conv_id", "n_copies")
+        .groupBy(*_PART, "n_copies")
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(pieces, "").alias("text"),
@@ -94,6 +83,90 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
+def _maximal_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    parts = _gather_parts(turns, turns_per_part)
+    starts = parts.select(*_PART, F.size("turns").alias("n_turns")).select(
+        *_PART,
+        F.zeroifnull(F.sum("n_turns").over(_earlier_parts())).alias("start"),
+        F.sum("n_turns").over(Window.partitionBy("conv_id")).alias("length"),
+    )
+    prefixes = _prefix_hashes(_numbered(parts, starts))
+    maximal = (
+        prefixes.where("is_whole")
+        .groupBy(*_HALVES)
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        .join(prefixes.where("not is_whole").select(*_HALVES).distinct(), [*_HALVES], "left_anti")
+    )
+    return _numbered(parts, starts.join(maximal, "conv_id")).select(
+        *_PART, "position", "role", "text", "n_copies"
+    )
+
+
+def _gather_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part's distinct ``turns``, in order. This is the only shuffle of the texts."""
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    # Turn numbers may have gaps, so ranges of them are counted, and then packed into parts.
+    turn_range = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part))
+    rows = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        "turn",
+        "role",
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.struct(F.isnull("turn"), F.col("turn") >= 0, turn_range).alias("range"),
+    )
+    earlier = Window.partitionBy("conv_id").orderBy("range")
+    before = F.sum("n_turns").over(earlier) - F.col("n_turns")
+    # Stored, so that the planner sees how few these are and leaves the texts where they lie.
+    later_parts = materialize(
+        rows.groupBy("conv_id", "range")
+        .agg(F.count_distinct("turn").alias("n_turns"))
+        .select("conv_id", "range", F.floor(before / turns_per_part).alias("part"))
+        .where("part > 0")
+    )
+    turn = F.struct(F.isnull("turn"), "turn", F.isnull("role"), "role", "text")
+    return (
+        rows.join(later_parts, ["conv_id", "range"], "left")
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
+        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    )
+
+
+def _numbered(parts: DataFrame, starts: DataFrame) -> DataFrame:
+    """A row for each turn of the parts in ``starts``, with its ``position`` in the conversation."""
+    return (
+        parts.hint("merge")
+        .join(starts, _PART)
+        .select(*starts.columns, F.posexplode_outer("turns"))
+        .select(*starts.columns, (F.col("start") + F.col("pos") + 1).alias("position"), "col.*")
+    )
+
+
+def _prefix_hashes(numbered: DataFrame) -> DataFrame:
+    """For each turn, both halves of the hash of all turns up to it, and whether it is the last."""
+    # A turn's digest covers its position, so the running XOR of 120 of its bits depends on order.
+    digest = F.sha2(F.to_json(F.struct("position", "role", "text")), 256)
+    halves = (
+        F.conv(F.substring("digest", 1 + 15 * index, 15), 16, 10).cast("long").alias(half)
+        for index, half in enumerate(_HALVES)
+    )
+    digests = numbered.withColumn("digest", digest).select(*_PART, "position", "length", *halves)
+    totals = digests.groupBy(_PART).agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
+    carried = (F.bit_xor(half).over(_earlier_parts()).alias(f"{half}_before") for half in _HALVES)
+    so_far = Window.partitionBy(_PART).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    rolled = (
+        F.bit_xor(half).over(so_far).bitwiseXOR(F.zeroifnull(f"{half}_before")).alias(half)
+        for half in _HALVES
+    )
+    return digests.join(totals.select(*_PART, *carried), _PART).select(
+        "conv_id", *rolled, (F.col("position") == F.col("length")).alias("is_whole")
+    )
+
+
+def _earlier_parts() -> WindowSpec:
+    return Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _without_markers(content: Column, template: ChatTemplate) -> Column:
     for marker in (template.opening, template.closing):
         if len(marker) > 1:

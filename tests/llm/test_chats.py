@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from marketlens.llm import queries
 from marketlens.llm.chats import format_chats, maximal_conversations
 from tests.llm.corpus import runs_python, table
@@ -8,7 +10,8 @@ from tests.llm.corpus import runs_python, table
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def test_snapshots_and_copies_collapse_as_by_comparing_all_pairs(spark):
+@pytest.mark.parametrize("turns_per_part", [1, 3, 4096])
+def test_snapshots_and_copies_collapse_as_by_comparing_all_pairs(spark, turns_per_part):
     draw = random.Random(0)
     choices = [("user", "a"), ("assistant", "a"), ("user", "b"), (None, "a")]
     chats = {i: draw.choices(choices, k=draw.randint(1, 4)) for i in range(150)}
@@ -20,7 +23,31 @@ def test_snapshots_and_copies_collapse_as_by_comparing_all_pairs(spark):
         if i == min(copies) and not is_continued:
             expected |= {(i, n, *turn, len(copies)) for n, turn in enumerate(chat, 1)}
     draw.shuffle(rows)
-    assert set(maximal_conversations(table(spark, rows, TURNS)).collect()) == expected
+    kept = maximal_conversations(table(spark, rows, TURNS), turns_per_part).collect()
+    assert set(kept) == expected and len(kept) == len(expected)
+
+
+def test_a_very_long_conversation_is_rendered_whole_in_bounded_parts(spark):
+    numbers = [*range(-40, 60), *range(100, 10_000, 99), None]
+    long = [(1, n, ("user", "assistant")[i % 2], f"say {n}") for i, n in enumerate(numbers)]
+    snapshot = [(0, i, role, text) for i, (_, _, role, text) in enumerate(long[:150])]
+    sparse = [(2, n, "user", "far apart") for n in (-(2**63), 0, 2**63 - 1, None)]
+    turns = table(spark, long * 2 + snapshot + sparse, TURNS)
+    *parts, short = sorted(format_chats(turns, turns_per_part=16).collect())
+    assert [row[:2] for row in parts] == [(1, number) for number in range(len(parts))]
+    assert max(row.n_turns for row in parts) < 32
+    assert "".join(row.text for row in parts) == "".join(
+        f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in long
+    )
+    trained = [row.text[a:b] for row in parts for a, b in row.trained_spans]
+    assert trained == [f"{text}<|im_end|>" for *_, text in long[1::2]]
+    assert (short.conv_id, short.part, short.n_turns) == (2, 0, 4)
+
+
+def test_the_texts_are_shuffled_once(spark, data_dir, capsys, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    queries.formatted_chats(spark, data_dir).explain()
+    assert capsys.readouterr().out.count("partial_collect_set") == 1
 
 
 def test_odd_turns_are_rendered_in_a_defined_order(spark):
