@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs.parallel import side_by_side
-from marketlens.operators.auctions.feed import FEEDS, FIELDS, RUN
+from marketlens.operators.auctions.feed import FEEDS, FIELDS, RESPONSE, RUN
 from marketlens.operators.auctions.issuance import SECURITY_COLUMNS, as_sightings, merge_sightings
 from marketlens.operators.auctions.records import (
+    COUNTS,
     accepted_records,
     attach_blob,
     audit_runs,
@@ -51,23 +52,36 @@ def ingest_auctions(
     Records that are already stored are skipped, so a stopped load is finished by repeating it.
     """
     spark = responses.sparkSession
-    runs = audit_runs(check_responses(responses, FIELDS), ["records", "body"], feeds)
-    audit = [name for name in runs.columns if name != "responses"]
-    staged = materialize(
-        runs.withColumn("one", F.explode("responses")).select(
-            *audit, "one.feed", "one.request_type", "one.records", "one.body"
-        )
-    )
+    staged = _stage(responses, feeds)
+    # The audit shuffles counts alone, and names the one copy of each body that is to be stored.
+    distinct = staged.groupBy(*RESPONSE, *COUNTS, "digest").agg(F.min("copy").alias("copy"))
+    runs = materialize(audit_runs(distinct, ["copy"], feeds))
     if strict:
-        validate_runs(staged.select(*audit).distinct(), responses)
+        validate_runs(runs.drop("responses"), responses)
 
-    accepted = attach_blob(stamp_version(staged.where("accepted")), blob)
+    chosen = runs.where("accepted").select(F.explode("responses.copy").alias("copy"))
+    kept = staged.join(chosen, "copy", "left_semi").select(*RESPONSE, "records", "body")
+    accepted = attach_blob(stamp_version(kept), blob)
     side_by_side(spark, *(partial(append_snapshots, accepted, out_dir, feed) for feed in feeds))
     report = run_table(spark, out_dir)
-    report.merge(staged.select(*audit), _keep_fullest_audit)
+    report.merge(runs.drop("responses"), _keep_fullest_audit)
     return report.read()
 
 
+def _stage(responses: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+    """Parse and store the responses where they are read, each under a number, ``copy``."""
+    is_wanted = F.col("feed").isin(*feeds)
+    return materialize(
+        check_responses(responses, FIELDS).select(
+            *RESPONSE,
+            *COUNTS,
+            *(F.when(is_wanted, F.col(name)).alias(name) for name in ("records", "body")),
+            F.xxhash64("body").alias("digest"),
+            F.monotonically_increasing_id().alias("copy"),
+        )
+    )
+
+
 def append_snapshots(accepted: DataFrame, out_dir: str, feed: str) -> None:
     """Append one feed's records from accepted responses, except those whose key is stored."""
     table = snapshot_table(accepted.sparkSession, out_dir, feed)
