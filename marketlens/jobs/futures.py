@@ -6,12 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.jobs.ledger import file_ledger, with_earlier_files
+from marketlens.jobs.ledger import file_ledger, pages_of, with_earlier_files
 from marketlens.jobs.parallel import side_by_side
 from marketlens.operators.futures.panel import (
+    PICK,
     PRICE_KEY,
     as_deliveries,
     contract_panel,
+    dated_contracts,
     filter_product,
     latest_prices,
     merge_deliveries,
@@ -23,7 +25,7 @@ from marketlens.operators.futures.series import (
     nearest_expiry_series,
     roll_markers,
 )
-from marketlens.sources.store import Table, publish
+from marketlens.sources.store import Table
 from marketlens.sources.vendor_files import read_contracts, read_daily_prices, read_delivery
 from marketlens.sources.workspace import cached, materialize
 
@@ -62,14 +64,16 @@ def _load_files(folder: str, out_dir: str, kind: str, table: Table, key: list[st
         accepted = files.where(F.isnull("reason")).select("file_name", "file_id")
         keyed = lines.dropna(subset=key).join(accepted, "file_name").drop("file_name")
         table.merge(keyed, keep_last_line)
-        ledger.overwrite(with_earlier_files(files, ledger))
+        pages = pages_of(files, ledger)
+        ledger.replace(pages, with_earlier_files(files, ledger, pages))
     return table.read()
 
 
 def run_futures_job(spark: SparkSession, in_dir: str, out_dir: str, n: int = 3) -> DataFrame:
     """Load ``<in_dir>/ref`` and ``<in_dir>/price``, then store ``series`` and ``roll_dates``.
 
-    Returns the stored series, ``n`` of each kind per product.
+    Returns the stored series, ``n`` of each kind per product. A later delivery rebuilds only the
+    products whose contracts or prices it changes.
     """
     contracts, prices = side_by_side(
         spark,
@@ -96,9 +100,40 @@ def run_plain_futures_job(
 
 
 def _store_series(contracts: DataFrame, prices: DataFrame, out_dir: str, n: int) -> DataFrame:
-    series = publish(continuous_series(contract_panel(contracts, prices), n), out_dir, "series")
-    publish(roll_markers(series), out_dir, "roll_dates")
-    return series
+    """Rebuild the products whose input differs from the digest in ``series_inputs``.
+
+    A digest is blanked before its product is rebuilt and set afterwards, so the next run finishes
+    whatever a stopped one left, whichever files it is given.
+    """
+    spark = prices.sparkSession
+    series, rolls, inputs = (
+        Table(spark, f"{out_dir}/{name}") for name in ("series", "roll_dates", "series_inputs")
+    )
+    panel = dated_contracts(contract_panel(contracts, prices))
+    # Hashing skips nulls, so a lone close would otherwise equal a lone open interest.
+    row = F.xxhash64(F.lit(n), "trade_date", *PICK, F.isnull("close"))
+    digests = panel.groupBy("fut_code").agg(F.bit_xor(row).alias("digest"))
+    if not inputs.exists():
+        digests, _ = side_by_side(
+            spark,
+            lambda: materialize(digests),
+            lambda: series.overwrite(continuous_series(panel, n)),
+        )
+        rolls.overwrite(roll_markers(series.read()))
+        inputs.overwrite(digests)
+        return series.read()
+
+    both = digests.join(inputs.read().withColumnRenamed("digest", "built"), "fut_code", "full")
+    changed = materialize(both.where("(digest = built) is not true").drop("built"))
+    products = changed.select("fut_code")
+    if not products.isEmpty():
+        inputs.replace_groups(products, products.withColumn("digest", F.lit(None).cast("bigint")))
+        own = panel.join(products, "fut_code", "left_semi")
+        series.replace_groups(products, continuous_series(own, n))
+        rebuilt = series.read().join(products, "fut_code", "left_semi")
+        rolls.replace_groups(products, roll_markers(rebuilt))
+        inputs.replace_groups(products, changed.dropna())
+    return series.read()
 
 
 def upsert_prices(prices: DataFrame, out_dir: str) -> Table:

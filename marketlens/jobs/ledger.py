@@ -1,27 +1,48 @@
-"""The record of delivered files: which were accepted, and which were quarantined and why."""
+"""The record of delivered files: which were accepted, and which were quarantined and why.
+
+A file's name decides its page of the ledger, so a delivery reads and rewrites its own pages only.
+Tick files, which replace one another within a session, have a page per session. Futures files are
+paged by ranges of their ids.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources.store import Table
+from marketlens.sources.vendor_files import TICK_KINDS
 
 ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
+_ID_RANGE_BITS = 12
+_ID_PAGES = 256
+
 
 def file_ledger(spark: SparkSession, out_dir: str, kind: str) -> Table:
-    """The table ``<kind>_files``, with the rejected files in a partition of their own."""
+    """The table ``<kind>_files``, with the rejected files in partitions of their own."""
     verdict = F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINE)
-    return Table(spark, f"{out_dir}/{kind}_files", verdict)
+    id_range = F.pmod(F.shiftright("file_id", _ID_RANGE_BITS), F.lit(_ID_PAGES))
+    page = F.col("session_date") if kind in TICK_KINDS else id_range
+    return Table(spark, f"{out_dir}/{kind}_files", F.concat_ws("-", verdict, page))
 
 
 def quarantined_files(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """The rejected files of one kind, each with its reason and first bad row."""
-    return file_ledger(spark, out_dir, kind).read([QUARANTINE])
+    ledger = file_ledger(spark, out_dir, kind)
+    return ledger.read([label for label in ledger.partitions() if label.startswith(QUARANTINE)])
 
 
-def with_earlier_files(files: DataFrame, ledger: Table) -> DataFrame:
-    """A delivery's checked files, plus the other files that the ledger knows."""
+def pages_of(files: DataFrame, ledger: Table) -> list[str]:
+    """The partitions in which the ledger may already hold these files, under either verdict."""
     if not ledger.exists():
+        return []
+    either = files.withColumn("reason", F.explode(F.array(F.lit(None), F.lit(QUARANTINE))))
+    # The bare labels hold badly named files, and all of a ledger that was written without pages.
+    return sorted({ACCEPTED, QUARANTINE, *ledger.partitions_of(either)})
+
+
+def with_earlier_files(files: DataFrame, ledger: Table, pages: list[str]) -> DataFrame:
+    """A delivery's checked files, plus the other files that the ledger has on its ``pages``."""
+    if not pages:
         return files
-    earlier = ledger.read().join(files, "file_name", "left_anti")
+    earlier = ledger.read(pages).join(files, "file_name", "left_anti")
     return files.unionByName(earlier.select(*files.columns))

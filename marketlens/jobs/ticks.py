@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.parsing import UNDATED
 from marketlens.functions.temporal import BAR_WIDTH, bucket_date
-from marketlens.jobs.ledger import file_ledger, with_earlier_files
+from marketlens.jobs.ledger import file_ledger, pages_of, with_earlier_files
 from marketlens.jobs.parallel import side_by_side
 from marketlens.operators.ticks.bars import bars
 from marketlens.operators.ticks.flow import liquidity_flow
@@ -47,19 +47,18 @@ def load_tick_files(spark: SparkSession, folder: str, out_dir: str, kind: str) -
     """
     files, lines = read_delivery(spark, folder, kind)
     table, ledger = tick_table(spark, out_dir, kind), file_ledger(spark, out_dir, kind)
-    with (
-        cached(files.withColumn("kind", F.lit(kind))) as files,
-        cached(with_tick_status(with_earlier_files(files, ledger))) as known,
-    ):
-        loaded = known.where(F.col("status") == "loaded").join(files, "file_name", "left_semi")
-        ticks = (
-            lines.join(loaded, "file_name")
-            .withColumn("time", on_date(F.col("time"), F.col("session_date")))
-            .select("file_id", "row_no", *SESSION, *LAYOUTS[kind])
-        )
-        table.replace_groups(loaded.select(*SESSION), ticks)
-        ledger.overwrite(known)
-    loaded = ledger.read().where(F.col("status") == "loaded")
+    with cached(files.withColumn("kind", F.lit(kind))) as files:
+        pages = pages_of(files, ledger)
+        with cached(with_tick_status(with_earlier_files(files, ledger, pages))) as known:
+            loaded = known.where(F.col("status") == "loaded").join(files, "file_name", "left_semi")
+            ticks = (
+                lines.join(loaded, "file_name")
+                .withColumn("time", on_date(F.col("time"), F.col("session_date")))
+                .select("file_id", "row_no", *SESSION, *LAYOUTS[kind])
+            )
+            table.replace_groups(loaded.select(*SESSION), ticks)
+            ledger.replace(pages, known)
+    loaded = ledger.last_written().where(F.col("status") == "loaded")
     return loaded.join(files, "file_name", "left_semi").select(*SESSION)
 
 

@@ -11,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from marketlens.functions import parsing
+from marketlens.jobs import futures
 from marketlens.jobs.futures import load_contract_files, run_futures_job
 from marketlens.jobs.ledger import file_ledger, quarantined_files
 from marketlens.jobs.ticks import load_tick_files, run_tick_job, tick_table
@@ -243,3 +244,41 @@ def test_the_futures_job_can_be_run_again(spark, tmp_path):
     assert series.count() == 6
     rolls = rows_of(Table(spark, tmp_path / "out/roll_dates").read(), "series", "ts_code", "px_adj")
     assert rolls == [("c1", "A", 11), ("c1", "B", 12), ("v1", "A", 11), ("v1", "B", 12)]
+
+
+def test_a_delivery_rewrites_only_its_own_pages_of_the_ledger(spark, tmp_path):
+    good = f"{HEADER}09:30:00.0,1,1\n"
+    first = {"1_2024-03-07_A.csv": good, "2_2024-03-07_B.csv": "", "3_2024-03-08_A.csv": ""}
+    for name, files in (("first", first), ("mended", {"3_2024-03-08_A.csv": good})):
+        load_tick_files(spark, deliver(tmp_path / name, files), tmp_path, "trade")
+    ledger = file_ledger(spark, tmp_path, "trade")
+    assert rows_of(ledger.last_written(), "file_id", "status") == [(3, "loaded")]
+    assert rows_of(ledger.read(), "file_id") == [(1,), (2,), (3,)]
+    assert rows_of(quarantined_files(spark, tmp_path, "trade"), "file_id") == [(2,)]
+
+
+def test_only_changed_products_are_rebuilt_even_after_a_crash(spark, tmp_path, monkeypatch):
+    header, built, build = "ts_code,fut_code,list_date,delist_date\n", [], futures.continuous_series
+
+    def crash_once(panel, n):
+        built.append(rows_of(panel.select("fut_code").distinct()))
+        if len(built) == 1:
+            raise OSError("planned crash")
+        return build(panel, n)
+
+    listed = "".join(f"{code},{product},,20240202\n" for code, product in ("AX", "BY", "CZ"))
+    prices = "ts_code,trade_date,close,oi\nA,20240101,1,1\nB,20240101,2,1\nC,20240101,3,1\n"
+    deliver(tmp_path / "ref", {"1.csv": header + listed})
+    deliver(tmp_path / "price", {"2.csv": prices})
+    run_futures_job(spark, tmp_path, tmp_path / "out", n=1)
+
+    deliver(tmp_path / "ref", {"3.csv": f"{header}A,W,,20240202\n"})
+    deliver(tmp_path / "price", {"4.csv": prices.replace(",2,", ",20,")})
+    monkeypatch.setattr(futures, "continuous_series", crash_once)
+    with pytest.raises(OSError, match="planned crash"):
+        run_futures_job(spark, tmp_path, tmp_path / "out", n=1)
+    series = run_futures_job(spark, tmp_path, tmp_path / "out", n=1)
+    assert built == [[("W",), ("Y",)]] * 2
+    for stored in (series, Table(spark, tmp_path / "out/roll_dates").read()):
+        active = stored.where("series = 'v1'")
+        assert rows_of(active, "fut_code", "px") == [("W", 1), ("Y", 20), ("Z", 3)]
