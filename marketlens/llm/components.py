@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.salting import salted_join
 from marketlens.sources.workspace import materialize
 
 MAX_TASK_LINKS = 500_000
@@ -29,37 +30,50 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     Randomised contraction (Bögeholz, Brand and Todor, 2020) merges each node into its neighbour
     with the smallest hash, which shrinks any graph, even a chain, by a constant factor. That is
     repeated until the graph that is left has at most ``max_task_links`` links, which one task ends.
+    The hub of a large group of copies is in most of its links, so every join on a node is salted.
     """
     links = materialize(links.select("left", "right").where("left != right").distinct())
     merges = []
     while links.count() > max_task_links:
         merges.append(materialize(_smallest_neighbours(links, seed=len(merges))))
-        for end in ("left", "right"):
-            links = links.join(merges[-1].withColumnRenamed("node", end), end)
-            links = links.withColumn(end, F.col("root")).drop("root")
-        links = materialize(links.where("left != right").distinct())
+        links = materialize(_contracted(links, merges[-1]))
 
     roots = links.groupBy(F.lit(True)).applyInArrow(_finish, "node long, root long")
     for merged in reversed(merges):
-        later = roots.select(F.col("node").alias("root"), F.col("root").alias("final"))
-        roots = materialize(
-            merged.join(later, "root", "left").select(
-                "node", F.coalesce("final", "root").alias("root")
-            )
-        )
+        roots = materialize(_expanded(merged, roots))
     return roots
 
 
 def _smallest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node``, its ``degree`` and the ``root`` that it merges into, which may be itself."""
     ranks = [F.xxhash64(F.lit(seed), end) for end in ("left", "right")]
     smaller = F.when(ranks[0] < ranks[1], F.col("left")).otherwise(F.col("right"))
+    smallest = F.min_by("root", F.xxhash64(F.lit(seed), "root"))
     return (
         links.select(F.explode(F.array("left", "right")).alias("node"), smaller.alias("root"))
         .groupBy("node")
-        .agg(F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("root"))
+        .agg(smallest.alias("root"), F.count("*").alias("degree"))
     )
 
 
+def _contracted(links: DataFrame, merged: DataFrame) -> DataFrame:
+    """The links that are left once each end has become its root."""
+    links = links.withColumn("link", F.xxhash64("left", "right"))
+    for end in ("left", "right"):
+        nodes = merged.withColumnRenamed("node", end)
+        links = salted_join(links, nodes, end, "degree", F.col("link"))
+        links = links.withColumn(end, F.col("root")).drop("root", "degree")
+    return links.select("left", "right").where("left != right").distinct()
+
+
+def _expanded(merged: DataFrame, roots: DataFrame) -> DataFrame:
+    """Hand the contracted graph's ``roots`` back to the nodes that were merged into it."""
+    later = roots.select(F.col("node").alias("root"), F.col("root").alias("final"))
+    groups = materialize(merged.groupBy("root").count().join(later, "root", "left"))
+    members = salted_join(merged, groups, "root", "count", F.col("node"))
+    return members.select("node", F.coalesce("final", "root").alias("root"))
+
+
 def _finish(links: pa.Table) -> pa.Table:
     ends = np.concatenate([links["left"].to_numpy(), links["right"].to_numpy()])
     nodes, numbers = np.unique(ends, return_inverse=True)

@@ -62,6 +62,16 @@ def test_contraction_resolves_a_chain_and_a_star(spark):
     assert sorted(map(sorted, components.values())) == expected
 
 
+def test_hubs_that_hold_most_links_are_resolved_without_a_broadcast_join(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    links = [(i, 0) for i in range(1, 3000)] + [(-1, -i) for i in range(2, 3000)]
+    roots = connected_components(table(spark, links, "left long, right long"), max_task_links=3000)
+    found = roots.collect()
+    assert sorted(node for node, _ in found) == list(range(-2999, 3000))
+    assert len({root for _, root in found}) == 2
+    assert all((node < 0) == (root < 0) for node, root in found)
+
+
 def test_classes_match_brute_force_when_a_hot_cell_is_sharded(spark):
     words, rows = prose(0, 2000).split(), []
     for i in range(60):
