@@ -5,13 +5,14 @@ sizes are summed across the ranges, and the source is cut where the sum meets it
 smaller than its budget is taken whole as often as it fits, and the cut decides the last epoch.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import BLANKS, whole_text, word_count
-from marketlens.llm.prefix_sums import with_total_before
+from marketlens.llm.prefix_sums import with_rank, with_total_before
 from marketlens.sources.workspace import materialize
 
 _RANGES_PER_PARTITION = 8
@@ -19,9 +20,10 @@ _RANGES_PER_PARTITION = 8
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the cycle dealt out to the sources by code point, null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(weight) for weight in cycle]), rank % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select(F.isnull("source").alias("is_null"), "source").distinct()
+    turn = (F.col("rank") % len(cycle)).cast("int")
+    weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
+    return with_rank(sources, ["is_null", "source"]).select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -39,9 +41,10 @@ def plan_mix(
     size, and the excess is shared out again. A source yields exactly its rounded target.
 
     Returns ``row`` (a struct of the columns to ``keep``, whatever their names), its ``size``,
-    ``source_size``, ``target`` and ``taken``. A null source is a source, one without a positive
-    weight yields nothing, and a null text has no words. Repeated rows are separate documents. The
-    order depends on ``seed``, id and text alone, so reruns agree however the input is partitioned.
+    ``source_size``, ``target`` and ``taken``. A null source is a source, one without a positive,
+    finite weight yields nothing, and a null text has no words. Repeated rows are separate
+    documents, a long text counts whole, and no rows give no rows. The order depends on ``seed``,
+    id and text alone, so reruns agree however the input is partitioned.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = (partitions * _RANGES_PER_PARTITION).bit_length()
@@ -100,11 +103,12 @@ def _targets(
 ) -> DataFrame:
     """Each source's size and target, raising the words per weight until the budget is spent."""
     weight, limit = F.col("weight"), F.col("source_size") * max_epochs
+    usable = weights.where((weight > 0) & (weight < math.inf))
     sources = materialize(
         totals.groupBy("pool")
         .agg(F.sum("size").alias("source_size"))
-        .join(weights.groupBy(_pool()).agg(F.max("weight").alias("weight")), "pool", "left")
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+        .join(usable.groupBy(_pool()).agg(F.max("weight").alias("weight")), "pool", "left")
+        .withColumn("weight", F.zeroifnull(weight.cast("double")))
     )
     rate = 0.0
     while True:

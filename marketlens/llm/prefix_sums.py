@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.sources.workspace import materialize
+
 
 def with_total_before(
     rows: DataFrame, totals: DataFrame, group: str, part: str, order: Sequence[str], value: str
@@ -22,3 +24,15 @@ def with_total_before(
     return rows.join(offsets, [group, part]).withColumn(
         "before", F.zeroifnull("before") + F.zeroifnull(F.sum(value).over(earlier_rows))
     )
+
+
+def with_rank(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``rank``: each row's place, from 0, in an ``order`` that is sorted range by range."""
+    ranges = materialize(
+        rows.repartitionByRange(*order).withColumns(
+            {"whole": F.lit(True), "range": F.spark_partition_id(), "one": F.lit(1)}
+        )
+    )
+    totals = ranges.groupBy("whole", "range").agg(F.sum("one").alias("one"))
+    ranked = with_total_before(ranges, totals, "whole", "range", order, "one")
+    return ranked.select(*rows.columns, F.col("before").alias("rank"))

@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import pytest
@@ -49,6 +50,22 @@ def test_the_choice_depends_on_the_seed_and_not_on_partitions(spark, configure):
     assert chosen(docs.repartition(3), seed=0) == first != chosen(docs, seed=1)
 
 
+def test_weights_cycle_by_code_point_across_many_ranges_of_sources(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 13)
+    names = sorted(f"{letter}{n}" for letter in "aZé\uff21\U0001f600" for n in range(40)) + [None]
+    docs = documents(spark, [(1, "text", name) for name in reversed(names)] * 2)
+    weights = cycling_weights(docs, (1, 2, 3)).collect()
+    assert unordered(weights) == unordered((name, 1.0 + i % 3) for i, name in enumerate(names))
+
+
+def test_a_weight_that_is_not_a_finite_number_yields_nothing(spark):
+    weights = [("sound", 1.0), ("nan", math.nan), ("endless", math.inf), ("null", None)]
+    docs = documents(spark, [(i, prose(i, 10), source) for i, (source, _) in enumerate(weights)])
+    plan = plan_mix(docs, table(spark, weights, WEIGHTS), budget=25)
+    assert dict(plan.select("row.doc_id", "taken").collect()) == {0: 25, 1: 0, 2: 0, 3: 0}
+
+
 def test_no_documents_give_an_empty_mix(spark):
     docs = documents(spark, [])
     assert mixed_documents(plan_mix(docs, cycling_weights(docs, (1,)))).collect() == []
