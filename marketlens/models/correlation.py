@@ -3,7 +3,8 @@
 The correlation used here is the cosine between two symbols' vectors of returns. A random
 hyperplane separates two vectors with a probability proportional to their angle (Charikar, 2002).
 So symbols meet only if they are on the same side of a whole band of hyperplanes, and bands grow
-with the market so that unrelated symbols rarely do. Every reported value is computed exactly.
+with the market and with its common movement, so that unrelated symbols rarely do. Every reported
+value is computed exactly.
 """
 
 import math
@@ -24,7 +25,9 @@ _SKETCH_DEVIATIONS = 4
 _SYMBOLS_PER_BATCH = 256
 _RETURNS_PER_BATCH = 1_000_000
 _BUCKETS_PER_CHUNK = 256
+_BANDS_PER_CHUNK = 256
 _SYMBOLS_PER_TILE = 512
+_MAX_EXTRA_BITS = 12
 
 
 def correlated_pairs(
@@ -100,18 +103,45 @@ def _candidates(vectors: DataFrame, threshold: float, miss_rate: float) -> DataF
 
 
 def _signatures(vectors: DataFrame, separation: float, miss_rate: float) -> DataFrame:
+    """Each symbol's ``sketch``, and its ``cells`` in bands of the length that costs least."""
     n_symbols, n_returns = vectors.agg(F.count_distinct("symbol"), F.count("*")).first()
-    bits = max(1, n_symbols.bit_length())
-    bands = math.ceil(-math.log(miss_rate) / (1 - separation) ** bits)
     n_batches = 1 + max(n_symbols // _SYMBOLS_PER_BATCH, n_returns // _RETURNS_PER_BATCH)
+    returns = vectors.select("symbol", F.xxhash64("bucket_end").alias("bucket"), "log_return")
+    batches = returns.groupBy(F.pmod(F.xxhash64("symbol"), F.lit(n_batches)))
+
+    def signed(bands: int, bits: int) -> DataFrame:
+        return batches.applyInPandas(
+            lambda batch: _sign_symbols(batch, bands, bits),
+            "symbol STRING, sketch ARRAY<BIGINT>, cells ARRAY<BIGINT>",
+        )
+
+    bits = cheapest_band_length(signed(bands=0, bits=0), n_symbols, separation)
+    bands = math.ceil(-math.log(miss_rate) / (1 - separation) ** bits)
+    return materialize(signed(bands, bits))
 
-    def sign(batch: pd.DataFrame) -> pd.DataFrame:
-        return _sign_symbols(batch, bands, bits)
 
-    return materialize(
-        vectors.select("symbol", F.xxhash64("bucket_end").alias("bucket"), "log_return")
-        .groupBy(F.pmod(F.xxhash64("symbol"), F.lit(n_batches)))
-        .applyInPandas(sign, "symbol STRING, sketch ARRAY<BIGINT>, cells ARRAY<BIGINT>")
+def cheapest_band_length(sketches: DataFrame, n_symbols: int, separation: float) -> int:
+    """The bits per band with which the search handles the fewest entries and meetings.
+
+    A longer band lets fewer pairs meet, but more bands are then needed to miss no more. How fast
+    meetings fall depends on how much the whole market moves together, so it is measured: each word
+    of the ``sketch`` serves as a trial band, and the sizes of its cells give the number of pairs.
+    """
+    shortest = max(1, n_symbols.bit_length())
+    lengths = range(shortest, shortest + _MAX_EXTRA_BITS + 1)
+    cells = F.array(*(F.col("word").bitwiseAND((1 << bits) - 1) for bits in lengths))
+    size = F.col("count")
+    meetings = dict(
+        sketches.select(F.posexplode("sketch").alias("trial", "word"))
+        .select("trial", F.posexplode(cells).alias("extra_bits", "cell"))
+        .groupBy("extra_bits", "trial", "cell")
+        .count()
+        .groupBy(F.col("extra_bits") + shortest)
+        .agg(F.sum(size * (size - 1) / 2) / _SKETCH_WORDS)
+        .collect()
+    )
+    return min(
+        lengths, key=lambda bits: (n_symbols + meetings.get(bits, 0)) / (1 - separation) ** bits
     )
 
 
@@ -121,16 +151,21 @@ def _sign_symbols(returns: pd.DataFrame, bands: int, bits: int) -> pd.DataFrame:
     columns, buckets = pd.factorize(returns["bucket"], sort=True)
     matrix = np.zeros((len(symbols), len(buckets)), dtype=np.float32)
     matrix[rows, columns] = returns["log_return"]
-
-    n_planes = _SKETCH_BITS + bands * bits
-    seeds = buckets.to_numpy().view(np.uint64)
-    projections = np.zeros((len(symbols), n_planes))
-    for start in range(0, len(seeds), _BUCKETS_PER_CHUNK):
-        chunk = slice(start, start + _BUCKETS_PER_CHUNK)
-        planes = [np.random.default_rng(seed).standard_normal(n_planes) for seed in seeds[chunk]]
-        projections += matrix[:, chunk] @ np.array(planes)
-
-    sides = projections > 0
-    sketches = np.packbits(sides[:, :_SKETCH_BITS], axis=1).view(np.int64)
-    cells = sides[:, _SKETCH_BITS:].reshape(-1, bands, bits) @ (1 << np.arange(bits))
+    seeds = buckets.to_numpy().view(np.uint64).tolist()
+
+    def sides(first_plane: int, n_planes: int) -> np.ndarray:
+        projections = np.zeros((len(symbols), n_planes))
+        for start in range(0, len(seeds), _BUCKETS_PER_CHUNK):
+            chunk = slice(start, start + _BUCKETS_PER_CHUNK)
+            draws = (np.random.default_rng([seed, first_plane]) for seed in seeds[chunk])
+            planes = np.array([draw.standard_normal(n_planes) for draw in draws])
+            projections += matrix[:, chunk] @ planes
+        return projections > 0
+
+    sketches = np.packbits(sides(0, _SKETCH_BITS), axis=1).view(np.int64)
+    cells = np.zeros((len(symbols), bands), np.int64)
+    for first in range(0, bands, _BANDS_PER_CHUNK):
+        n_bands = min(_BANDS_PER_CHUNK, bands - first)
+        banded = sides(_SKETCH_BITS + first * bits, n_bands * bits).reshape(-1, n_bands, bits)
+        cells[:, first : first + n_bands] = banded @ (1 << np.arange(bits))
     return pd.DataFrame({"symbol": symbols, "sketch": list(sketches), "cells": list(cells)})

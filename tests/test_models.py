@@ -92,6 +92,19 @@ def test_pairs_near_the_threshold_are_found_even_in_a_crowd(spark, monkeypatch):
     assert found == pytest.approx({pair: exact[pair] for pair in found})
 
 
+def test_bands_lengthen_when_the_whole_market_moves_together(spark):
+    draw = np.random.default_rng(0)
+    own, common = draw.standard_normal((10_000, 512)), draw.standard_normal(512)
+
+    def band_length(shared: float) -> int:
+        sides = np.sqrt(shared) * common + np.sqrt(1 - shared) * own > 0
+        words = np.packbits(sides, axis=1).view(np.int64).tolist()
+        sketches = frame(spark, "sketch array<bigint>", [(sketch,) for sketch in words])
+        return correlation.cheapest_band_length(sketches, len(words), np.arccos(0.7) / np.pi)
+
+    assert band_length(0.0) == 14 < band_length(0.3) < band_length(0.5)
+
+
 def test_learned_sides_beat_the_mid_rule_on_the_held_out_day(spark, data_dir, tmp_path):
     models.learn_trade_side(spark, data_dir, tmp_path)
     report = Table(spark, tmp_path / "trade_side_accuracy").read().first()
