@@ -1,7 +1,7 @@
 """Each stream, fed out of order and stopped mid-batch, must end like one pass over all the data."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketlens.jobs.auctions import run_table, snapshot_inventory
 from marketlens.plans import incremental_sql
+from marketlens.schemas import CONTRACTS
 from marketlens.sources.filesystem import Folder, OwnPath
 from marketlens.sources.inputs import read_stream, read_table
 from marketlens.sources.store import Table
@@ -18,7 +19,7 @@ from marketlens.streaming.futures import start_roll_events, start_series_refresh
 from marketlens.streaming.ticks import start_bars, start_latest_quotes, start_liquidity_flow
 from marketlens.streaming.trades import start_sliding_vwap, start_trade_bursts, start_trade_capture
 from tests import markets
-from tests.build import SESSION_DAY, at, feed_run, fetched, land, record, rows_of
+from tests.build import SESSION_DAY, at, feed_run, fetched, frame, land, record, rows_of
 from tests.compare import assert_same_rows, run_sql
 
 # Each stored table, with the job that keeps it, that job's inputs and the expected result.
@@ -125,20 +126,29 @@ def test_a_late_trade_bridges_two_bursts(spark, tmp_path):
     assert bursts_after((3, "10:00:10"), (2, "10:00:20")) == [(at("10:00"), 3)]
 
 
-@pytest.mark.parametrize("table", ["live_flow", "captured_trades", "sliding_vwap", "trade_bursts"])
-def test_a_batch_costs_what_it_touches_even_a_week_late(spark, tmp_path, monkeypatch, table):
-    job, inputs, _ = STREAMS[table]
+def files_in(folder) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def n_rows(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def watch_scans(monkeypatch) -> set[Path]:
+    """A set that gathers the files which stored tables read from now on."""
     scanned, scan = set(), Table._scan
 
     def noting_scan(stored, head, folders):
         scanned.update(file for name in folders for file in files_in(f"{stored.path}/data/{name}"))
         return scan(stored, head, folders)
 
-    def files_in(folder):
-        return set(Path(folder).rglob("*.parquet"))
+    monkeypatch.setattr(Table, "_scan", noting_scan)
+    return scanned
+
 
-    def n_rows(files):
-        return sum(pq.read_metadata(file).num_rows for file in files)
+@pytest.mark.parametrize("table", ["live_flow", "captured_trades", "sliding_vwap", "trade_bursts"])
+def test_a_batch_costs_what_it_touches_even_a_week_late(spark, tmp_path, monkeypatch, table):
+    job, inputs, _ = STREAMS[table]
 
     def feed(first_seq, times):
         ticks = list(enumerate(times, first_seq))
@@ -150,11 +160,43 @@ def test_a_batch_costs_what_it_touches_even_a_week_late(spark, tmp_path, monkeyp
 
     week_before = at("10:00", SESSION_DAY - timedelta(days=7))
     history = feed(0, [week_before, *(at("09:30") + timedelta(minutes=n) for n in range(365))])
-    monkeypatch.setattr(Table, "_scan", noting_scan)
+    scanned = watch_scans(monkeypatch)
     written = feed(1000, [at("15:36"), week_before + timedelta(seconds=5)]) - history
     assert 0 < n_rows(written) < n_rows(history) / 12 > n_rows(scanned)
 
 
+def test_a_restated_price_costs_its_month_and_not_the_history(spark, tmp_path, monkeypatch):
+    first_day, restated_day = date(2022, 1, 1), date(2022, 6, 15)
+    contracts = frame(spark, CONTRACTS, [(code, "P", first_day, date(2025, 1, 1)) for code in "AB"])
+
+    def feed(prices):
+        land(tmp_path, "daily_prices", prices)
+        stream = read_stream(spark, tmp_path / "daily_prices", "daily_prices")
+        start_roll_events(contracts, stream, tmp_path / "out").awaitTermination()
+        return files_in(tmp_path / "out")
+
+    history = feed([(n, "A", first_day + timedelta(days=n), 1.0, 5.0) for n in range(730)])
+    scanned = watch_scans(monkeypatch)
+    written = feed([(1000, "B", restated_day, 1.0, 9.0)]) - history
+    assert 0 < n_rows(written) < n_rows(history) / 6 > n_rows(scanned)
+    assert Table(spark, tmp_path / "out/roll_events").read().count() == 2
+
+
+def test_a_response_does_not_reread_the_runs_waiting_on_other_days(spark, tmp_path, monkeypatch):
+    runs = [feed_run(day, [record()]) for day in range(1, 21)]
+
+    def feed(responses):
+        land(tmp_path, "responses", responses)
+        stream = read_stream(spark, tmp_path / "responses", "responses")
+        ingest_auctions_incremental(stream, tmp_path / "out").awaitTermination()
+        return files_in(tmp_path / "out/pending_responses")
+
+    waiting = feed([response for run in runs for response in run[:8]])
+    scanned = watch_scans(monkeypatch)
+    written = feed([runs[2][8]]) - waiting
+    assert (n_rows(waiting), n_rows(scanned & waiting), n_rows(written)) == (160, 8, 9)
+
+
 def test_a_late_trade_finds_a_burst_that_spans_hours_and_midnight(spark, tmp_path):
     times = [at("22:50") + timedelta(seconds=10 * step) for step in range(720)]
     for trades in (enumerate(times), [(999, at("23:45:01"))]):
