@@ -3,9 +3,10 @@
 Nothing is pruned, so the model grows with the corpus and no machine holds it. It is a folder of
 Elias-Fano tries, and trigrams travel to the shard of their middle word to be counted or scored.
 
-A middle word that is too frequent for one shard is split into several heads by the word before it.
-Each trigram context stays whole; the bigram it backs off to is estimated within its head, from
-hundreds of thousands of occurrences, so probabilities still sum to one.
+A middle word that is too frequent for one shard is split into several heads: its contexts by the
+word before it, and its bigrams by the word after it. Its bigram counts and back-off weight are
+summed over all its heads, and the discounts over all shards, so the size of a shard changes nothing
+but the rounding of the stored logarithms.
 """
 
 import json
@@ -15,8 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.llm import parcels
 from marketlens.llm.arrays import (
@@ -28,11 +31,19 @@ from marketlens.llm.arrays import (
     row_keys,
     run_starts,
 )
-from marketlens.llm.ngram_trie import Trie, build_trie, save_trie
+from marketlens.llm.ngram_trie import (
+    TALLY,
+    CorpusCounts,
+    Trie,
+    build_trie,
+    discounts_of_tally,
+    save_trie,
+    tally,
+)
 from marketlens.llm.staging import stored
 from marketlens.llm.vocabulary import ROW_BITS, Unigrams, Vocabulary
 from marketlens.sources.filesystem import Folder
-from marketlens.sources.workspace import new_folder
+from marketlens.sources.workspace import new_folder, scratch_scope
 
 SHARD_TOKENS = 1 << 19
 
@@ -40,10 +51,19 @@ _BATCH_BYTES = 1 << 20
 # Log probabilities are added as integers, so that the order of addition cannot matter.
 _UNITS_PER_DECADE = 2000
 _SETTINGS = "model.json"
+_PARCEL_TRIGRAMS = 1 << 14
+# What the steps of training pass on. By its kind, a row is either a parcel or a tally.
+_COUNTS = pa.schema(
+    {"kind": pa.string(), "receiver": pa.int32(), "sender": pa.int32(), "payload": pa.binary()}
+    | dict.fromkeys(("head", "parts", *TALLY), pa.int64())
+)
 
 
 class _Layout:
-    """Which shard, and which head in it, a context belongs to."""
+    """Which shard, and which head in it, a context or a bigram belongs to.
+
+    Heads are numbered through the whole model, and dealt to the shards in turn.
+    """
 
     def __init__(self, unigrams: Unigrams, shard_tokens: int):
         self.unigrams = unigrams
@@ -52,9 +72,11 @@ class _Layout:
         n_words = np.diff(unigrams.first_ids, append=unigrams.n_words + 1)
         self._first_heads = offsets_of(n_words * self._parts)
         self.heads_per_shard = int(self._first_heads[-1]) // self.n_shards + 1
+        # Ids fall by count, so the heads of split words come first.
+        self.n_split_heads = int(self._first_heads[np.count_nonzero(self._parts > 1)])
 
     def trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """The shard, head, older word and word of every token. Texts start after two ends."""
+        """The head, older word and word of every token. Texts start after two ends."""
         word = from_varints(flat_bytes(texts["ids"])[0])
         previous = np.roll(word, 1)
         older = np.roll(previous, 1)
@@ -62,8 +84,27 @@ class _Layout:
         step = self.unigrams.steps(previous)
         parts = self._parts[step]
         head = self._first_heads[step] + (previous - self.unigrams.first_ids[step]) * parts
-        head, shard = np.divmod(head + older % parts, self.n_shards)
-        return shard, head, older, word
+        return head + older % parts, older, word
+
+    def locate(self, head: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each head, and its number there."""
+        return np.divmod(head, self.n_shards)[::-1]
+
+    def head_at(self, shard: int, number: np.ndarray) -> np.ndarray:
+        """The inverse of :meth:`locate`."""
+        return number * self.n_shards + shard
+
+    def parts(self, head: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first head of the same word, and how many heads that word has."""
+        step = np.searchsorted(self._first_heads, head, "right") - 1
+        return head - (head - self._first_heads[step]) % self._parts[step], self._parts[step]
+
+    def owners(self, head: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The head that holds each bigram, whichever head of its first word has seen it."""
+        owner, split = head.copy(), np.flatnonzero(head < self.n_split_heads)
+        first, parts = self.parts(head[split])
+        owner[split] = first + word[split] % parts
+        return owner
 
 
 @dataclass(frozen=True)
@@ -101,23 +142,23 @@ def train(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in bounded_batches(batches, "ids", _BATCH_BYTES):
-            trigrams = layout.trigrams(texts)
-            shard, *counted = _add_up(*trigrams, np.ones_like(trigrams[0]))
+            head, older, word = layout.trigrams(texts)
+            shard, *counted = _add_up(*layout.locate(head), older, word, np.ones_like(word))
             yield from parcels.pack_numbers(shard, counted).to_batches()
 
-    def build(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = np.zeros((4, 0), np.int64)
         for batch in bounded_batches(received, "payload", 4 * _BATCH_BYTES):
             counted = _add_up(*np.hstack([counted, parcels.unpack_numbers(batch, 4)]))
             shard = parcels.address_of(batch)
-        sections = build_trie(*counted, layout.heads_per_shard, layout.unigrams.probability)
-        save_trie(sections, _shard_uri(uri, shard))
-        yield pa.record_batch({"n_trigrams": [len(counted[0])]})
+        yield from _shard_counts(counted, shard, layout).to_batches()
 
     # An empty parcel for each shard, so that one without trigrams is written too.
     sent = encoded.select("n_tokens", "ids").mapInArrow(send, parcels.PARCELS)
     sent = sent.unionByName(parcels.empty_parcels(spark, layout.n_shards))
-    stored(parcels.by_receiver(sent, layout.n_shards).applyInArrow(build, "n_trigrams long"))
+    with scratch_scope():
+        shards = parcels.by_receiver(sent, layout.n_shards)
+        _write_tries(stored(shards.applyInArrow(count, from_arrow_schema(_COUNTS))), layout, uri)
 
     settings = {name: values.tolist() for name, values in vocabulary.unigrams._asdict().items()}
     settings |= {"word_shards": vocabulary.n_shards, "shard_tokens": shard_tokens}
@@ -146,7 +187,7 @@ def score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
             for shard, questions in _runs(batch, batch["receiver"].to_numpy()):
                 if shard not in opened:
                     opened = {shard: Trie.open(_shard_uri(uri, shard))}
-                yield from _answers(questions, opened[shard], layout.unigrams).to_batches()
+                yield from _answers(questions, opened[shard], layout).to_batches()
 
     # Any task can open any shard, so Spark may split the questions of a busy one.
     answers = (
@@ -175,6 +216,97 @@ def _add_up(*columns: np.ndarray) -> list[np.ndarray]:
     return [*(key[examples] for key in keys), groups.reduce(np.add, amounts)]
 
 
+def _of_kind(kind: str, rows: pa.Table) -> pa.Table:
+    rows = rows.append_column("kind", pa.repeat(kind, len(rows)))
+    return pa.concat_tables([_COUNTS.empty_table(), rows], promote_options="default")
+
+
+def _parcels(kind: str, shard: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    order = parcels.delivery_order(shard)
+    return _of_kind(kind, parcels.pack_numbers(shard[order], [one[order] for one in columns]))
+
+
+def _tallies(kind: str, rows: np.ndarray, **keys: np.ndarray) -> pa.Table:
+    return _of_kind(kind, pa.table(dict(zip(TALLY, rows.T)) | keys))
+
+
+def _shard_counts(trigrams: list[np.ndarray], shard: int, layout: _Layout) -> pa.Table:
+    """A shard's trigrams and tallies, and its shares of split words' bigrams for their owners."""
+    number, _, word, count = trigrams
+    number, word, bigram_count = _add_up(number, word, np.ones_like(word))
+    head = layout.head_at(shard, number)
+    is_split = head < layout.n_split_heads
+    head, word = head[is_split], word[is_split]
+    owner_shard, _ = layout.locate(layout.owners(head, word))
+    rows = [
+        _tallies("trigram_tally", tally(count), receiver=np.array([shard], np.int32)),
+        _tallies("bigram_tally", tally(bigram_count[~is_split])),
+        _parcels("shares", owner_shard, head, word, bigram_count[is_split]),
+    ]
+    for start in range(0, len(count), _PARCEL_TRIGRAMS):
+        columns = [column[start : start + _PARCEL_TRIGRAMS] for column in trigrams]
+        rows.append(_parcels("trigrams", np.full_like(columns[0], shard), *columns))
+    return pa.concat_tables(rows).combine_chunks()
+
+
+def _merge_shares(shares: pa.Table, layout: _Layout) -> pa.Table:
+    """Each bigram's whole count for its owner and all heads that saw it, and tallies by word."""
+    head, word, share = parcels.unpack_numbers(shares, 3)
+    owner = layout.owners(head, word)
+    bigrams = Groups(row_keys(owner, word))
+    count, owner = bigrams.reduce(np.add, share), owner[bigrams.examples()]
+    owners = Groups(owner)
+    first, parts = layout.parts(owner[owners.examples()])
+    by_owner = tally(count, owners.numbers(), len(owners))
+    rows = [
+        _parcels("bigrams", *layout.locate(head), word, count[bigrams.numbers()]),
+        _parcels("bigrams", *layout.locate(owner), word[bigrams.examples()], count),
+        _tallies("bigram_tally", by_owner, head=first, parts=parts),
+    ]
+    return pa.concat_tables(rows).combine_chunks()
+
+
+def _write_tries(counted: DataFrame, layout: _Layout, uri: str) -> None:
+    """Add up what the shards counted apart, and build each from its trigrams and those sums."""
+    kind, sums = F.col("kind"), [F.sum(name).alias(name) for name in TALLY]
+    merged = parcels.by_receiver(counted.where(kind == "shares"), layout.n_shards).applyInArrow(
+        lambda shares: _merge_shares(shares, layout), counted.schema
+    )
+    counted = counted.unionByName(stored(merged))
+    orders = counted.where(kind.isin("bigram_tally", "trigram_tally")).groupBy(kind).agg(*sums)
+    discounts = {row.kind: discounts_of_tally(np.array(row[1:])) for row in orders.collect()}
+    head = F.col("head")
+    head_tallies = (
+        counted.where(head.isNotNull())
+        .groupBy(kind, head, "parts")
+        .agg(*sums)
+        .withColumn("head", F.explode(F.sequence(head, head + F.col("parts") - 1)))
+        .withColumn("receiver", (head % layout.n_shards).cast("int"))
+    )
+
+    def build(received: pa.Table) -> pa.Table:
+        trigrams, bigrams, heads = (
+            received.filter(pc.equal(received["kind"], name))
+            for name in ("trigrams", "bigrams", "bigram_tally")
+        )
+        corpus = CorpusCounts(
+            discounts["bigram_tally"],
+            discounts["trigram_tally"],
+            parcels.unpack_numbers(bigrams, 3),
+            layout.locate(heads["head"].to_numpy())[1],
+            np.column_stack([heads[name].to_numpy() for name in TALLY]),
+        )
+        columns = parcels.unpack_numbers(trigrams, 4)
+        sections = build_trie(*columns, layout.heads_per_shard, layout.unigrams.probability, corpus)
+        save_trie(sections, _shard_uri(uri, parcels.address_of(received)))
+        return pa.table({"n_trigrams": [len(columns[0])]})
+
+    # Every shard gets its own trigram tally back, so none is left without rows.
+    rows = counted.where(kind.isin("trigrams", "bigrams", "trigram_tally"))
+    rows = rows.unionByName(head_tallies, allowMissingColumns=True)
+    stored(parcels.by_receiver(rows, layout.n_shards).applyInArrow(build, "n_trigrams long"))
+
+
 def _runs(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
     starts = run_starts(labels).tolist()
     for start, end in zip(starts, [*starts[1:], len(labels)]):
@@ -182,9 +314,18 @@ def _runs(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[tuple[int, pa.R
 
 
 def _questions(texts: pa.RecordBatch, block: int, layout: _Layout) -> pa.Table:
-    """The trigrams of texts of one block, each beside its text's place in the block."""
-    shard, *trigram = layout.trigrams(texts)
+    """The trigrams of texts of one block, each beside its text's place in the block.
+
+    A token whose bigram another head owns asks that one too. The older word is written plus one,
+    and as 0 in such a second question.
+    """
+    head, older, word = layout.trigrams(texts)
     place = np.repeat(texts["row"].to_numpy() - (block << ROW_BITS), texts["n_tokens"].to_numpy())
+    owner = layout.owners(head, word)
+    twice = np.flatnonzero(owner != head)
+    shard, number = layout.locate(np.insert(head, twice, owner[twice]))
+    trigram = number, np.insert(older + 1, twice, 0), np.insert(word, twice, word[twice])
+    place = np.insert(place, twice, place[twice])
     order = parcels.delivery_order(shard)
     shard, place = shard[order], place[order]
     # A place is written where it changes, plus one; the zeros between cost next to nothing.
@@ -194,11 +335,18 @@ def _questions(texts: pa.RecordBatch, block: int, layout: _Layout) -> pa.Table:
     return parcels.pack_numbers(shard, [marks, *(column[order] for column in trigram)], block)
 
 
-def _answers(questions: pa.RecordBatch, trie: Trie, unigrams: Unigrams) -> pa.Table:
-    """For each text that asked, how much likelier its tokens are in context than without."""
-    (marks, head, older, word), block = parcels.unpack_numbers_by_sender(questions, 4)
-    alone = np.log10(unigrams.probability(word))
-    gain = trie.log10_probability(head, older, word, alone) - alone
+def _answers(questions: pa.RecordBatch, trie: Trie, layout: _Layout) -> pa.Table:
+    """For each text that asked, how much likelier its tokens are in context than without.
+
+    A bigram's owner gives its gain over the unigram, and a context's head the gain over the bigram.
+    """
+    (marks, number, older, word), block = parcels.unpack_numbers_by_sender(questions, 4)
+    no_word = layout.unigrams.n_words + 1
+    older = np.where(older > 0, older - 1, no_word)
+    alone = np.log10(layout.unigrams.probability(word))
+    after_head, in_context = trie.log10_by_order(number, older, word, alone)
+    head = layout.head_at(parcels.address_of(questions), number)
+    gain = in_context - np.where(layout.owners(head, word) == head, alone, after_head)
     texts = np.flatnonzero(marks)
     gain = np.add.reduceat(np.rint(gain * _UNITS_PER_DECADE).astype(np.int64), texts)
     zigzag = gain << 1 ^ gain >> 63

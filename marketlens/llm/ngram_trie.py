@@ -15,6 +15,7 @@ Probabilities are interpolated with modified Kneser-Ney discounts and stored as
 
 import uuid
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,26 @@ from pyarrow import fs
 from marketlens.llm import elias_fano
 from marketlens.llm.arrays import Groups, offsets_of, row_keys
 
+# The sum of some n-grams' counts, and how many of them have each count.
+TALLY = ("total", "n_1", "n_2", "n_3", "n_4", "n_more")
+
 _CODES = 255
 
 
+class CorpusCounts(NamedTuple):
+    """What a shard cannot tell from its own trigrams.
+
+    ``bigrams`` has the columns head, word and whole count for the heads that are one part of a
+    word. ``head_tallies`` has a row for each of those ``heads``, over all bigrams of its word.
+    """
+
+    bigram_discounts: np.ndarray
+    trigram_discounts: np.ndarray
+    bigrams: np.ndarray = np.zeros((3, 0), np.int64)
+    heads: np.ndarray = np.zeros(0, np.int64)
+    head_tallies: np.ndarray = np.zeros((0, len(TALLY)), np.int64)
+
+
 def build_trie(
     head: np.ndarray,
     older: np.ndarray,
@@ -33,23 +51,37 @@ def build_trie(
     count: np.ndarray,
     n_heads: int,
     unigram: Callable[[np.ndarray], np.ndarray],
+    corpus: CorpusCounts | None = None,
 ) -> dict[str, bytes]:
     """The sections of the shard that holds these distinct trigrams.
 
-    ``unigram`` gives the probabilities of words without context.
+    ``unigram`` gives the probabilities of words without context. Without ``corpus``, these
+    trigrams are the whole model.
     """
-    bigrams, contexts = Groups(row_keys(head, word)), Groups(row_keys(head, older))
-    bigram_head, bigram_word = head[bigrams.examples()], word[bigrams.examples()]
+    if corpus is None:
+        corpus = CorpusCounts(discounts(Groups(row_keys(head, word)).sizes), discounts(count))
+    pairs = np.hstack([[head, word], corpus.bigrams[:2]])
+    bigrams, contexts = Groups(row_keys(*pairs)), Groups(row_keys(head, older))
+    bigram_head, bigram_word = pairs.take(bigrams.examples(), axis=1)
     context_head, context_older = head[contexts.examples()], older[contexts.examples()]
-    bigram, context = bigrams.numbers(), contexts.numbers()
+    (bigram, merged), context = np.split(bigrams.numbers(), [len(head)]), contexts.numbers()
     order = np.argsort(row_keys(context, bigram))
     bigram, context, count = bigram[order], context[order], count[order]
     first_bigram = offsets_of(np.bincount(bigram_head, minlength=n_heads))
     rank = bigram - first_bigram[context_head[context]]
 
     # A bigram counts once for each word seen before it.
-    bigram_p, head_weight = _interpolate(bigram_head, bigrams.sizes, n_heads, unigram(bigram_word))
-    trigram_p, context_weight = _interpolate(context, count, len(contexts), bigram_p[bigram])
+    bigram_count = bigrams.sizes.copy()
+    bigram_count[merged] = corpus.bigrams[2]
+    head_tallies = tally(bigram_count, bigram_head, n_heads)
+    head_tallies[corpus.heads] = corpus.head_tallies
+    bigram_p, head_weight = _interpolate(
+        bigram_head, bigram_count, head_tallies, corpus.bigram_discounts, unigram(bigram_word)
+    )
+    context_tallies = tally(count, context, len(contexts))
+    trigram_p, context_weight = _interpolate(
+        context, count, context_tallies, corpus.trigram_discounts, bigram_p[bigram]
+    )
     return {
         "head.values": _quantise(head_weight),
         **_encode_level("bigram", bigram_head, bigram_word, n_heads, bigram_p),
@@ -90,15 +122,25 @@ class Trie:
         self, head: np.ndarray, older: np.ndarray, word: np.ndarray, log10_unigram: np.ndarray
     ) -> np.ndarray:
         """Of each word after its context, backing off as far as needed."""
+        return self.log10_by_order(head, older, word, log10_unigram)[1]
+
+    def log10_by_order(
+        self, head: np.ndarray, older: np.ndarray, word: np.ndarray, log10_unigram: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of each word after its head alone, and after its whole context."""
         score = self._head_weights[head] + log10_unigram
-        has_bigram, bigram, rank = self._bigrams.child(head, word)
+        # Most questions are about a few heads, whose pointers are then decoded only once.
+        is_asked = np.bincount(head) > 0
+        heads, which = np.flatnonzero(is_asked), np.cumsum(is_asked)[head] - 1
+        has_bigram, bigram, rank = self._bigrams.child(heads, word, which)
         score[has_bigram] = self._bigrams.values[bigram[has_bigram]]
-        has_context, context, _ = self._contexts.child(head, older)
+        after_head = score.copy()
+        has_context, context, _ = self._contexts.child(heads, older, which)
         score[has_context] += self._contexts.values[context[has_context]]
         both = np.flatnonzero(has_bigram & has_context)
         has_trigram, trigram, _ = self._trigrams.child(context[both], rank[both])
         score[both[has_trigram]] = self._trigrams.values[trigram[has_trigram]]
-        return score
+        return after_head, score
 
 
 class _Quantised:
@@ -116,11 +158,17 @@ class _Level:
         self._labels = elias_fano.EliasFano(sections[f"{name}.labels"])
         self.values = _Quantised(sections[f"{name}.values"])
 
-    def child(self, parent: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Whether each parent has a child of that label, its index, and its rank among siblings."""
+    def child(
+        self, parent: np.ndarray, label: np.ndarray, which: np.ndarray | slice = slice(None)
+    ) -> tuple[np.ndarray, ...]:
+        """Whether each parent has a child of that label, its index, and its rank among siblings.
+
+        Where labels share parents, ``which`` picks the parent of each.
+        """
         first, end = self._pointers[parent], self._pointers[parent + 1]
         # The labels start with a 0, so entry ``first`` is the last label of the earlier siblings.
-        entry, is_equal = self._labels.successor(self._labels[first] + label + 1)
+        entry, is_equal = self._labels.successor(self._labels[first][which] + label + 1)
+        first, end = first[which], end[which]
         return is_equal & (entry <= end), entry - 1, entry - 1 - first
 
 
@@ -146,19 +194,37 @@ def _quantise(probabilities: np.ndarray) -> bytes:
 
 
 def _interpolate(
-    context: np.ndarray, count: np.ndarray, n_contexts: int, lower_order: np.ndarray
+    context: np.ndarray,
+    count: np.ndarray,
+    tallies: np.ndarray,
+    by_count: np.ndarray,
+    lower_order: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams' probabilities, and the weight that each context leaves to the lower order."""
-    discount = discounts(count)[np.minimum(count, 3) - 1]
-    total = np.bincount(context, count, n_contexts)
-    freed = np.bincount(context, discount, n_contexts)
-    weight = np.divide(freed, total, out=np.ones(n_contexts), where=total > 0)
+    discount = by_count[np.minimum(count, 3) - 1]
+    total, once, twice, *more = tallies.T
+    freed = by_count[0] * once + by_count[1] * twice + by_count[2] * sum(more)
+    weight = np.divide(freed, total, out=np.ones(len(total)), where=total > 0)
     return (count - discount) / total[context] + weight[context] * lower_order, weight
 
 
+def tally(count: np.ndarray, group: np.ndarray | None = None, n_groups: int = 1) -> np.ndarray:
+    """A row of ``TALLY`` for each group of counts. The rows of disjoint n-grams add up."""
+    group, width = np.zeros_like(count) if group is None else group, len(TALLY)
+    cells = group * width + np.minimum(count, width - 1)
+    rows = np.bincount(cells, minlength=n_groups * width).reshape(n_groups, width)
+    rows[:, 0] = np.bincount(group, count, n_groups)
+    return rows
+
+
 def discounts(count: np.ndarray) -> np.ndarray:
+    """The discounts of an order whose n-grams have these counts."""
+    return discounts_of_tally(tally(count)[0])
+
+
+def discounts_of_tally(row: np.ndarray) -> np.ndarray:
     """Chen and Goodman's discounts for counts of 1, 2 and more, kept sane for tiny samples."""
-    n = np.bincount(np.minimum(count, 5), minlength=6)[1:5] + 1.0
+    n = row[1:5] + 1.0
     k = np.arange(1, 4)
     estimate = k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[1:] / n[:-1]
     return estimate.clip(0.5, k - 0.01)

@@ -57,7 +57,12 @@ class Unigrams(NamedTuple):
 
     def steps(self, ids: np.ndarray) -> np.ndarray:
         """The row of the table for each id."""
-        return np.searchsorted(self.first_ids, ids, "right") - 1
+        # Most tokens have small ids, so each of those is searched for only once.
+        n_small = len(ids) // 8 + 1
+        steps = np.searchsorted(self.first_ids, np.arange(n_small), "right").take(ids, mode="clip")
+        others = np.flatnonzero(ids >= n_small)
+        steps[others] = np.searchsorted(self.first_ids, ids[others], "right")
+        return steps - 1
 
     def probability(self, ids: np.ndarray) -> np.ndarray:
         """Relative frequencies, with half a count added to each word and to the unknown one."""

@@ -110,6 +110,37 @@ def test_a_sharded_model_learns_word_order_and_scores_odd_rows(spark, tmp_path):
     assert scores[6] / 20_000 == pytest.approx(-math.log10(30), abs=0.5)
 
 
+@pytest.mark.parametrize("shard_tokens", [100, 2000, 1 << 19])
+def test_scores_are_those_of_one_whole_model_at_any_shard_size(spark, shard_tokens):
+    draw = random.Random(0)
+    words, weights = [f"w{i}" for i in range(200)], [1 / (i + 1) for i in range(200)]
+
+    def trigrams_of(text):
+        tokens = [b"", b"", *tokens_of(text)]
+        return list(zip(tokens[1:], tokens, tokens[2:]))
+
+    learned = [" ".join(draw.choices(words, weights, k=9)) for _ in range(400)]
+    texts = [" ".join(draw.choices(words, weights, k=3)) for _ in range(60)]
+    texts += [*learned[:10], "unseen w0 w1", "w1 w0 unseen", ""]
+    counts = Counter(token for text in learned for token in tokens_of(text))
+    trigrams = Counter(gram for text in learned for gram in trigrams_of(text))
+    bigrams = Counter((head, word) for head, _, word in trigrams)
+
+    def log10_probability(head, older, word):
+        unigram = (counts[word] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))
+        bigram = interpolated(bigrams, (head,), word, unigram)
+        return math.log10(interpolated(trigrams, (head, older), word, bigram))
+
+    docs = documents(spark, list(enumerate(learned)))
+    vocabulary = count_words(docs)
+    model = train(encode(docs, vocabulary), vocabulary, shard_tokens=shard_tokens)
+    rows = score(encode(documents(spark, list(enumerate(texts))), vocabulary), model).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(len(texts)))
+    expected = [sum(log10_probability(*gram) for gram in trigrams_of(text)) for text in texts]
+    # One step of the 8-bit logarithms, which span less than five decades here.
+    assert max(abs(row.score - expected[row.doc_id]) / row.n_tokens for row in rows) < 5 / 255
+
+
 def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark):
     vocabulary = count_words(documents(spark, []))
     nothing = encode(documents(spark, []), vocabulary)
