@@ -25,12 +25,16 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of these ASCII characters is a secret if any window of it reaches ``min_bits``."""
+    """A run of these ASCII characters is a secret if any window of it reaches ``min_bits``.
+
+    A run that lies wholly within one of the ``narrower`` alphabets is left to that one's class.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    narrower: tuple[str, ...] = ()
 
 
 SHAPES = (
@@ -44,10 +48,15 @@ SHAPES = (
     Shape("access", "AKIA[A-Z0-9]{16,}"),
     Shape("hex", "[0-9a-f]{24,}"),
 )
-# 24 random characters average 4.2 bits each in base 64, and 3.5 in hexadecimal.
+# 24 random characters average 4.2 bits each in base 64, 4.0 in base 36 (digits and the letters of
+# one case), 3.9 in base 32 and 3.5 in hexadecimal, so each alphabet needs its own threshold.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=24, min_bits=4.0),
     CharacterClass("entropy_hex", "0-9A-Fa-f", window=24, min_bits=3.1),
+    CharacterClass("entropy_base36", "a-z0-9", 24, min_bits=3.6, narrower=("0-9a-f", "a-z2-7")),
+    CharacterClass("entropy_base36", "A-Z0-9", 24, min_bits=3.6, narrower=("0-9A-F", "A-Z2-7")),
+    CharacterClass("entropy_base32", "a-z2-7", 24, min_bits=3.5, narrower=("0-9a-f",)),
+    CharacterClass("entropy_base32", "A-Z2-7", 24, min_bits=3.5, narrower=("0-9A-F",)),
 )
 # Strings that look random and are harmless: UUIDs, placeholders, alphabets, plain numbers,
 # integrity digests, and words or paths made of words and numbers.
@@ -116,7 +125,8 @@ def secret_spans(
         )
 
     def is_random(kind: CharacterClass) -> Callable[[Column], Column]:
-        allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+        skipped = [*allow_list, *(f"^[{characters}]++$" for characters in kind.narrower)]
+        allowed = "|".join(f"(?:{pattern})" for pattern in skipped) or "(?!)"
         return lambda run: ~run.rlike(allowed) & (peak_entropy(run, kind.window) >= kind.min_bits)
 
     searches = [(shape.kind, shape.pattern, is_long_enough(shape)) for shape in shapes] + [

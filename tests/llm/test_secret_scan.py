@@ -2,6 +2,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -74,6 +75,19 @@ def test_entropy_finds_keys_in_dull_runs_and_spares_allowed_strings(spark):
     assert scan(spark, [HEX_KEY], allow_list=[HEX_KEY]) == [[("hex", 0, 32)]]
 
 
+@pytest.mark.parametrize("digits", [string.digits, "234567"])
+def test_keys_of_smaller_alphabets_are_masked(spark, digits):
+    draw = random.Random(2)
+    # These keys are made up for the test.
+    alphabets = [string.ascii_lowercase + digits, string.ascii_uppercase + digits]
+    keys = ["".join(draw.choices(one, k=size)) for one in alphabets for size in [24, 32] * 100]
+    words = ["antidisestablishmentarianism", "internationalization2024", "DONAUDAMPFSCHIFFFAHRTSWEG"]
+    docs = documents(spark, list(enumerate(f"use {one} here" for one in keys + words)))
+    texts = Counter(row.text for row in redact_secrets(docs).collect())
+    assert texts["use [REDACTED] here"] >= 0.97 * len(keys)
+    assert all(f"use {word} here" in texts for word in words)
+
+
 def test_redaction_masks_overlaps_once_and_changes_nothing_else(spark):
     text, masked = f"😀 token = '{HEX_KEY}' and {ACCESS_KEY}", "😀 [REDACTED]' and [REDACTED]"
     untouched = [(2, None), (3, ""), (4, "plain")]
