@@ -26,11 +26,11 @@ from marketlens.plans.catalog import all_queries
 from marketlens.plans.inputs import read_futures
 from marketlens.session import get_session, local_settings
 from marketlens.sources.inputs import read_stream
-from marketlens.sources.response_files import read_response_files, stream_response_files
+from marketlens.sources.response_files import read_response_files
 from marketlens.sources.store import Table
 from marketlens.sources.vendor_files import FUTURES_KINDS, TICK_KINDS
 from marketlens.sources.workspace import scratch_scope
-from marketlens.streaming.auctions import ingest_auctions_incremental
+from marketlens.streaming.auctions import ingest_auction_files, ingest_auctions_incremental
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -88,10 +88,11 @@ def _auctions(spark: SparkSession, options: argparse.Namespace) -> None:
 def _new_auctions(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the runs whose responses have arrived in LANDING since the last call."""
     if options.json:
-        responses = stream_response_files(spark, options.landing)
+        job = ingest_auction_files(spark, options.landing, options.out_dir)
     else:
         responses = read_stream(spark, options.landing, "responses")
-    ingest_auctions_incremental(responses, options.out_dir).awaitTermination()
+        job = ingest_auctions_incremental(responses, options.out_dir)
+    job.awaitTermination()
 
 
 def _series(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -3,17 +3,23 @@
 A file is ``<folder>/<issuer>/<run>/<feed>_<type>.json`` and holds exactly the body. A run's folder
 is named for its UTC start, as in ``20240307T060000`` or ``20240307T060000.250000``. A status other
 than 200 stands before the extension, as in ``upcoming_Bill.503.json`` or ``.timeout.json``. An
-issuer that is no fit name for a folder is written ``issuer=<URL-encoded name>``. Spark does not
-read empty files, so a run that has one is reported as incomplete.
+issuer that is no fit name for a folder is written ``issuer=<URL-encoded name>``. Empty files are
+passed over, so a run that has one is reported as incomplete.
+
+Every run adds ten files, so the executors list and read them, and only a table holds their names.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from marketlens.functions.parsing import percent_decode
+from marketlens.functions.parsing import matches, percent_decode
 from marketlens.operators.auctions.feed import FEEDS, HTTP_OK, SECURITY_TYPES
 from marketlens.operators.auctions.records import union_security_types
+from marketlens.sources.file_tree import LISTING, FileTree
+from marketlens.sources.filesystem import Folder
+from marketlens.sources.workspace import materialize
 
 RUN_FOLDER_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
@@ -22,12 +28,29 @@ _ENCODED = "issuer="
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """All saved responses."""
-    return _responses(spark.read, folder)
+    tree = FileTree(spark, folder)
+    saved = materialize(_saved_files(tree))
+    return _responses(tree, lambda: saved)
+
+
+def stream_response_files(spark: SparkSession, folder: str, arrivals: str) -> DataFrame:
+    """The saved responses as they appear, however old their files' timestamps are.
+
+    The stream reads the files that are noted in the folder ``arrivals``. Those saved so far are
+    noted now; one that keeps running takes in more after each :func:`note_arrivals`.
+    """
+    note_arrivals(spark, folder, arrivals)
+    reader = spark.readStream.schema(LISTING).option("maxFileAge", "36500d")
+    return _responses(FileTree(spark, folder), lambda: reader.parquet(str(arrivals)))
 
 
-def stream_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved responses as they appear, however old their files' timestamps are."""
-    return _responses(spark.readStream.option("maxFileAge", "36500d"), folder)
+def note_arrivals(spark: SparkSession, folder: str, arrivals: str) -> None:
+    """Append to ``arrivals`` the names that it lacks. If this stops halfway, a repeat finishes it."""
+    Folder(spark, arrivals).create()
+    known = spark.read.schema(LISTING).parquet(str(arrivals))
+    # Names compress so well that their size on disk must not decide on a broadcast.
+    new = _saved_files(FileTree(spark, folder)).join(known.hint("merge"), "name", "left_anti")
+    new.write.parquet(str(arrivals), "append")
 
 
 def response_file_name() -> Column:
@@ -39,25 +62,31 @@ def response_file_name() -> Column:
     return F.concat_ws("/", F.concat(F.lit(_ENCODED), F.url_encode("issuer")), run, name)
 
 
-def _responses(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    steps = F.split(F.col("_metadata.file_path"), "/")
+def _saved_files(tree: FileTree) -> DataFrame:
+    return tree.files(recursive=True).where((F.col("size") > 0) & _is_response(*SECURITY_TYPES))
+
+
+def _is_response(*kinds: str) -> Column:
+    names = rf"({'|'.join(FEEDS)})_({'|'.join(kinds)})\.(timeout\.|[-0-9].*\.)?json"
+    return matches(F.substring_index("name", "/", -1), names)
+
+
+def _responses(tree: FileTree, listing: Callable[[], DataFrame]) -> DataFrame:
+    steps = F.split(tree.file_path(), "/")
     issuer, run, name = (percent_decode(F.element_at(steps, place)) for place in (-3, -2, -1))
     decoded = F.url_decode(F.substr(issuer, F.lit(len(_ENCODED) + 1)))
     suffix = F.split(name, r"\.")[1]
     status = F.when(suffix == "json", HTTP_OK).otherwise(suffix.try_cast("int"))
 
     def of_type(kind: str) -> DataFrame:
-        names = f"{{{','.join(FEEDS)}}}_{kind}.{{json,timeout.json,[-0-9]*.json}}"
-        files = reader.schema("value STRING").text(
-            str(folder), wholetext=True, pathGlobFilter=names, recursiveFileLookup=True
-        )
+        files = tree.with_content(listing().where(_is_response(kind)))
         return files.select(
             F.when(issuer.startswith(_ENCODED), decoded).otherwise(issuer).alias("issuer"),
             F.to_timestamp_ntz(run, F.lit(RUN_FOLDER_FORMAT)).alias("fetched_at"),
             F.substring_index(name, "_", 1).alias("feed"),
             F.lit(kind).alias("request_type"),
             status.alias("status_code"),
-            F.col("value").alias("body"),
+            F.col("content").alias("body"),
         )
 
     return union_security_types(map(of_type, SECURITY_TYPES))

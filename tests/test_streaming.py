@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketlens.jobs.auctions import run_table, snapshot_inventory
+from marketlens.jobs.auctions import all_snapshots, run_table, snapshot_inventory
 from marketlens.plans import incremental_sql
 from marketlens.schemas import CONTRACTS
 from marketlens.sources.filesystem import Folder, OwnPath
 from marketlens.sources.inputs import read_stream, read_table
 from marketlens.sources.store import Table
-from marketlens.streaming.auctions import ingest_auctions_incremental
+from marketlens.streaming.auctions import ingest_auction_files, ingest_auctions_incremental
 from marketlens.streaming.futures import start_roll_events, start_series_refresh
 from marketlens.streaming.ticks import start_bars, start_latest_quotes, start_liquidity_flow
 from marketlens.streaming.trades import start_sliding_vwap, start_trade_bursts, start_trade_capture
@@ -261,3 +261,20 @@ def test_a_run_waits_for_its_responses_and_is_stored_once(spark, tmp_path, crash
     assert [reason for _, reason in reasons] == [None, None, "bad_cusip", "incomplete"]
     waiting = Table(spark, tmp_path / "pending_responses").read()
     assert rows_of(waiting, "fetched_at") == [(fetched(4),)] * 9
+
+
+def test_json_files_are_read_once_and_the_stream_keeps_no_entry_for_each(spark, tmp_path):
+    # The body, and the text that later spoils the files already read, are made up for the test.
+    body = '[\r\n{"cusip": "TEST00AA1", "notice": "é📌"}\n]\n'
+    run, out_dir = tmp_path / "landing/2024/March/A+B 100%/20240308T060000", tmp_path / "out"
+    run.mkdir(parents=True)
+    for arrived in (feed_run(1, body)[:6], feed_run(1, body)[6:]):
+        for file in run.iterdir():
+            file.write_text("spoilt")
+        for *_, feed, kind, _, text in arrived:
+            (run / f"{feed}_{kind}.json").write_bytes(text.encode())
+        ingest_auction_files(spark, tmp_path / "landing", out_dir).awaitTermination()
+
+    assert rows_of(all_snapshots(spark, out_dir), "issuer", "blob") == [("A+B 100%", body)]
+    logs = list(out_dir.glob("pending_responses/checkpoint/sources/*/[0-9]*"))
+    assert logs and not any(".json" in log.read_text() for log in logs)
