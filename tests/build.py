@@ -1,6 +1,7 @@
 """Small inputs for the tests. Every symbol, contract, issuer and CUSIP here is made up."""
 
 import json
+import random
 import uuid
 from collections.abc import Iterable
 from datetime import date, datetime, time
@@ -73,6 +74,13 @@ def record(**changes: object) -> dict:
     } | changes
 
 
+def long_listing(n_records: int, seed: int = 0) -> list[dict]:
+    """Auctions of different securities, each with a made-up notice of 40 KB."""
+    draw = random.Random(seed)
+    notices = (draw.randbytes(20_000).hex() for _ in range(n_records))
+    return [record(cusip=f"TEST{n:05}", notice=notice) for n, notice in enumerate(notices)]
+
+
 def fetched(day: int) -> datetime:
     return datetime(2023, 11, day, 6, 0, 0, 123456)
 

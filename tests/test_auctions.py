@@ -9,7 +9,7 @@ from marketlens.functions.bonds import implied_yield, term_years
 from marketlens.jobs.auctions import ingest_auctions, resume_load, snapshot_table, upsert_securities
 from marketlens.operators.auctions import fields, history, records, validation
 from marketlens.schemas import RESPONSES
-from tests.build import feed_run, fetched, frame, record, rows_of
+from tests.build import feed_run, fetched, frame, long_listing, record, rows_of
 
 # Text after the array that would go on with whatever the body is wrapped in.
 RUN_ON_BODIES = (
@@ -49,6 +49,10 @@ def stored(spark, folder, feed, *columns):
     return rows_of(snapshot_table(spark, folder, feed).read(), *columns)
 
 
+def bytes_in(folder):
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("feed", ["auctioned", "upcoming"])
 def test_one_fault_in_either_feed_rejects_the_run(spark, feed):
     responses = [
@@ -138,6 +142,18 @@ def test_a_load_stopped_between_its_appends_is_finished_once(spark, tmp_path):
     assert repeated == [("auctioned", 1, 0, 1), ("upcoming", 2, 0, 2)]
 
 
+def test_finishing_a_long_response_writes_its_text_about_once(spark, tmp_path):
+    listed = long_listing(30)
+    ingest_auctions(frame(spark, RESPONSES, feed_run(1, listed[:2])), tmp_path)
+    runs = feed_run(1, listed) + feed_run(2, listed[:3])
+    counts = resume_load(frame(spark, RESPONSES, runs), tmp_path)
+    assert rows_of(counts, "version", "n_before", "n_added") == [
+        (fetched(1), 2, 28),
+        (fetched(2), 0, 3),
+    ]
+    assert bytes_in(tmp_path / "auctioned") < sum(len(response[-1]) for response in runs)
+
+
 def test_a_late_older_run_never_overwrites_a_security(spark, tmp_path):
     older, newer = feed_run(1, [record()]), feed_run(2, [record(highYield="")])
     for run in (newer, older, newer):
