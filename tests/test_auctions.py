@@ -106,6 +106,13 @@ def test_a_new_version_appends_and_a_rerun_does_not(spark, tmp_path):
     assert rows_of(rejected, "fetched_at", "reason") == [(fetched(3), "bad_body")]
 
 
+def test_every_result_keeps_the_whole_text_for_the_space_of_one(spark, tmp_path):
+    body = json.dumps(long_listing(30))
+    ingest_auctions(frame(spark, RESPONSES, feed_run(1, body) * 2), tmp_path, feeds=("auctioned",))
+    assert stored(spark, tmp_path, "auctioned", "blob") == [(body,)] * 30
+    assert bytes_in(tmp_path / "auctioned") < len(body)
+
+
 def test_records_can_keep_only_their_own_json(spark, tmp_path):
     listed = [record(), {"nested": {"a": [1, None]}, "text": 'a "b" \\ 📌'}]
     for _ in range(2):
