@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from marketlens.jobs.auctions import all_snapshots, run_table, snapshot_inventory
 from marketlens.plans import incremental_sql
@@ -278,3 +279,22 @@ def test_json_files_are_read_once_and_the_stream_keeps_no_entry_for_each(spark,
     assert rows_of(all_snapshots(spark, out_dir), "issuer", "blob") == [("A+B 100%", body)]
     logs = list(out_dir.glob("pending_responses/checkpoint/sources/*/[0-9]*"))
     assert logs and not any(".json" in log.read_text() for log in logs)
+
+
+def test_records_of_two_months_are_stored_without_sorting_their_blobs(spark, tmp_path, monkeypatch):
+    sorted_columns, partition_by = [], DataFrameWriter.partitionBy
+
+    def noting_partition_by(writer, *columns):
+        sorted_columns.append(set(writer._df.columns))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting_partition_by)
+    run = feed_run(1, [record()] * 2)
+    land(tmp_path, "responses", run + [(*row[:2], at("06:00"), *row[3:]) for row in run])
+    stream = read_stream(spark, tmp_path / "responses", "responses")
+    ingest_auctions_incremental(stream, tmp_path).awaitTermination()
+
+    table = Table(spark, tmp_path / "auctioned")
+    months = {month: rows_of(table.read([month]), "version") for month in table.partitions()}
+    assert months == {"2023-11-01": [(fetched(1),)] * 2, "2024-03-01": [(at("06:00"),)] * 2}
+    assert not any({"position", "blob"} <= columns for columns in sorted_columns)
