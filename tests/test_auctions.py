@@ -8,6 +8,7 @@ import pytest
 from marketlens.functions.bonds import implied_yield, term_years
 from marketlens.jobs.auctions import ingest_auctions, resume_load, snapshot_table, upsert_securities
 from marketlens.operators.auctions import fields, history, records, validation
+from marketlens.operators.auctions.feed import FEEDS
 from marketlens.schemas import RESPONSES
 from tests.build import feed_run, fetched, frame, long_listing, record, rows_of
 
@@ -113,6 +114,15 @@ def test_every_result_keeps_the_whole_text_for_the_space_of_one(spark, tmp_path)
     assert bytes_in(tmp_path / "auctioned") < len(body)
 
 
+def test_both_tables_take_less_space_than_the_responses(spark, tmp_path):
+    bodies = {feed: json.dumps(long_listing(30, seed)) for seed, feed in enumerate(FEEDS)}
+    report = ingest_auctions(frame(spark, RESPONSES, feed_run(1, **bodies)), tmp_path)
+    assert rows_of(report, "accepted", "n_records") == [(True, 60)]
+    for feed, body in bodies.items():
+        assert stored(spark, tmp_path, feed, "position") == [(n,) for n in range(1, 31)]
+        assert bytes_in(tmp_path / feed) < len(body)
+
+
 def test_records_can_keep_only_their_own_json(spark, tmp_path):
     listed = [record(), {"nested": {"a": [1, None]}, "text": 'a "b" \\ 📌'}]
     for _ in range(2):
