@@ -19,8 +19,10 @@ _BLOCK = ["file_path", "block"]
 
 def records_of_text(text: Column) -> Column:
     """The array of a text's records."""
+    has_bare_lines = ~(text.contains('"') | text.contains("\r"))
     text = F.regexp_replace(text, "\\A\N{BYTE ORDER MARK}", "")
-    return F.array_remove(F.regexp_extract_all(text, F.lit(f"{CELL}(?:,{CELL})*+"), 0), "")
+    records = F.regexp_extract_all(text, F.lit(f"{CELL}(?:,{CELL})*+"), 0)
+    return F.array_remove(F.when(has_bare_lines, F.split(text, "\n")).otherwise(records), "")
 
 
 def records_of_blocks(scan: DataFrame) -> DataFrame:

@@ -139,6 +139,26 @@ def test_no_row_is_lost_when_the_split_size_keeps_changing(spark, tmp_path, conf
     assert n_tasks[0] > 3
 
 
+def test_many_session_folders_take_no_task_each(spark, tmp_path, configure):
+    configure(WHOLE_FILE_BYTES_SETTING, 60)
+    line, n_folders = "09:30:00.0,1,{}\n".format, 200
+    for n in range(n_folders):
+        deliver(tmp_path / f"2024-03-08_S{n:03}", {"trade.csv": HEADER + line(n), "quote.csv": "x"})
+    deliver(tmp_path / "2024-03-08_S000*%2F+", {"trade.csv": HEADER + line(-1) * 5})
+    deliver(tmp_path / "2024-03-08_EMPTY", {"trade.csv": ""})
+
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    trades = vendor_files.read_session_files(spark, f"{tmp_path}/2*/trade.{{csv,txt}}", "trade")
+    assert [row[1:] for row in rows_of(trades, "seq", "symbol", "volume")] == [
+        *[("S000*/ ", -1)] * 5,
+        *((f"S{n:03}", n) for n in range(n_folders)),
+    ]
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < n_folders
+
+
 def test_a_later_file_restates_an_earlier_one(spark, tmp_path):
     header = "ts_code,trade_date,close,oi\n"
     first, second = "B,20240102,1,1\nA,20240102,100,1\n", "A,20240102,200,1\n"
