@@ -28,6 +28,7 @@ _BUCKETS_PER_CHUNK = 256
 _BANDS_PER_CHUNK = 256
 _SYMBOLS_PER_TILE = 512
 _MAX_EXTRA_BITS = 12
+_ROWS_PER_TASK = 150_000
 
 
 def correlated_pairs(
@@ -45,21 +46,28 @@ def correlated_pairs(
         .where((F.col("n_returns") >= min_returns) & (F.col("squares") > 0))
         .select("symbol", "bucket_end", "log_return", "squares")
     )
+    n_symbols, n_returns = vectors.agg(F.count_distinct("symbol"), F.count("*")).first()
+    separation = math.acos(threshold) / math.pi
+    signatures, bands = _signatures(vectors, n_symbols, n_returns, separation, miss_rate)
+    candidates = materialize(_candidates(signatures, n_symbols * bands, separation))
+    n_rows = max(n_returns, candidates.count())
 
     # A pair meets once per date, not once per bucket.
     by_bucket = F.map_from_entries(F.collect_list(F.struct("bucket_end", "log_return")))
-    days = vectors.groupBy("symbol", bucket_date()).agg(by_bucket, F.max("squares"))
+    by_symbol = _in_small_tasks(vectors, n_rows, "symbol")
+    days = by_symbol.groupBy("symbol", bucket_date()).agg(by_bucket, F.max("squares"))
 
-    def side(suffix: str) -> DataFrame:
-        return days.toDF(f"symbol_{suffix}", "day", suffix, f"squares_{suffix}")
+    # Pairs that carry a day's returns are wide, so they stream past a hash table unsorted.
+    def with_side(pairs: DataFrame, suffix: str, *keys: str) -> DataFrame:
+        side = days.toDF(f"symbol_{suffix}", "day", suffix, f"squares_{suffix}")
+        pairs, side = (_in_small_tasks(rows, n_rows, *keys) for rows in (pairs, side))
+        return pairs.join(side.hint("shuffle_hash"), list(keys))
 
     products = F.array_compact(F.map_values(F.map_zip_with("a", "b", lambda _, a, b: a * b)))
     dot = F.sum(F.aggregate("products", F.lit(0.0), operator.add))
     correlation = dot / F.sqrt(F.max("squares_a") * F.max("squares_b"))
     return (
-        _candidates(vectors, threshold, miss_rate)
-        .join(side("a"), "symbol_a")
-        .join(side("b"), ["symbol_b", "day"])
+        with_side(with_side(candidates, "a", "symbol_a"), "b", "symbol_b", "day")
         .withColumn("products", products)
         .groupBy("symbol_a", "symbol_b")
         .agg(F.sum(F.size("products")).alias("n_shared"), correlation.alias("correlation"))
@@ -67,20 +75,25 @@ def correlated_pairs(
     )
 
 
-def _candidates(vectors: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+def _in_small_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal about ``n_rows`` by their keys, to more tasks rather than larger ones as they grow."""
+    return rows.repartition(max(task_count(rows), math.ceil(n_rows / _ROWS_PER_TASK)), *keys)
+
+
+def _candidates(signatures: DataFrame, n_entries: int, separation: float) -> DataFrame:
     """Pairs that share a band's cell and whose longer sketches are not clearly too far apart."""
-    separation = math.acos(threshold) / math.pi
-    cells = _signatures(vectors, separation, miss_rate).select(
-        "symbol", "sketch", F.posexplode("cells").alias("band", "cell")
+    cells = signatures.select("symbol", "sketch", F.posexplode("cells").alias("band", "cell"))
+    shared = (
+        _in_small_tasks(cells, n_entries, "band", "cell")
+        .withColumn("count", F.count("*").over(Window.partitionBy("band", "cell")))
+        .where(F.col("count") > 1)
     )
-    sizes = cells.groupBy("band", "cell").count().where(F.col("count") > 1)
-    shared = cells.join(sizes, ["band", "cell"])
 
     # A crowded cell is cut into tiles, each of which meets the whole cell in a task of its own.
     n_tiles = F.ceil(F.col("count") / _SYMBOLS_PER_TILE)
     tile = ["band", "cell", "tile"]
     left, right = (
-        shared.withColumn("tile", tiles).repartition(task_count(vectors), *tile)
+        _in_small_tasks(shared.withColumn("tile", tiles), n_entries, *tile)
         for tiles in (
             F.pmod(F.xxhash64("symbol"), n_tiles),
             F.explode(F.sequence(F.lit(0), n_tiles - 1)),
@@ -102,9 +115,10 @@ def _candidates(vectors: DataFrame, threshold: float, miss_rate: float) -> DataF
     )
 
 
-def _signatures(vectors: DataFrame, separation: float, miss_rate: float) -> DataFrame:
-    """Each symbol's ``sketch``, and its ``cells`` in bands of the length that costs least."""
-    n_symbols, n_returns = vectors.agg(F.count_distinct("symbol"), F.count("*")).first()
+def _signatures(
+    vectors: DataFrame, n_symbols: int, n_returns: int, separation: float, miss_rate: float
+) -> tuple[DataFrame, int]:
+    """Each symbol's ``sketch`` and ``cells`` in the cheapest bands, and the number of bands."""
     n_batches = 1 + max(n_symbols // _SYMBOLS_PER_BATCH, n_returns // _RETURNS_PER_BATCH)
     returns = vectors.select("symbol", F.xxhash64("bucket_end").alias("bucket"), "log_return")
     batches = returns.groupBy(F.pmod(F.xxhash64("symbol"), F.lit(n_batches)))
@@ -117,7 +131,7 @@ def _signatures(vectors: DataFrame, separation: float, miss_rate: float) -> Data
 
     bits = cheapest_band_length(signed(bands=0, bits=0), n_symbols, separation)
     bands = math.ceil(-math.log(miss_rate) / (1 - separation) ** bits)
-    return materialize(signed(bands, bits))
+    return materialize(signed(bands, bits)), bands
 
 
 def cheapest_band_length(sketches: DataFrame, n_symbols: int, separation: float) -> int:

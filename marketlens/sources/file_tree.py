@@ -88,7 +88,7 @@ class FileTree:
         return self._root + _SPECIAL.sub(r"\\\g<0>", name)
 
     def _spread(self, entries: DataFrame) -> DataFrame:
-        """Names are small beside the work that they stand for, so Spark must not merge the tasks."""
+        """Names are small beside the work they stand for, so Spark must not merge these tasks."""
         return entries.repartition(self.spark.sparkContext.defaultParallelism, "name")
 
     def _open_folders(self, entries: DataFrame, recursive: bool = False) -> DataFrame:

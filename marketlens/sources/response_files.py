@@ -45,7 +45,7 @@ def stream_response_files(spark: SparkSession, folder: str, arrivals: str) -> Da
 
 
 def note_arrivals(spark: SparkSession, folder: str, arrivals: str) -> None:
-    """Append to ``arrivals`` the names that it lacks. If this stops halfway, a repeat finishes it."""
+    """Append to ``arrivals`` the names that it lacks. A repeat finishes a call that stopped."""
     Folder(spark, arrivals).create()
     known = spark.read.schema(LISTING).parquet(str(arrivals))
     # Names compress so well that their size on disk must not decide on a broadcast.

@@ -92,6 +92,27 @@ def test_pairs_near_the_threshold_are_found_even_in_a_crowd(spark, monkeypatch):
     assert found == pytest.approx({pair: exact[pair] for pair in found})
 
 
+def test_a_larger_search_takes_more_tasks_and_finds_the_same_pairs(spark, monkeypatch):
+    changes = np.random.default_rng(0).standard_normal((20, 60))
+    rows = [
+        (f"S{number:02}{twin}", at("00:05") + timedelta(hours=bucket), change)
+        for (number, bucket), change in np.ndenumerate(changes)
+        for twin in "AB"
+    ]
+    returns, n_tasks = frame(spark, RETURNS, rows), []
+    repartition = type(returns).repartition
+
+    def noting_repartition(dealt, count, *keys):
+        n_tasks.append(count)
+        return repartition(dealt, count, *keys)
+
+    monkeypatch.setattr(type(returns), "repartition", noting_repartition)
+    monkeypatch.setattr(correlation, "_ROWS_PER_TASK", 100, raising=False)
+    found = rows_of(correlation.correlated_pairs(returns))
+    assert found == [(f"S{number:02}A", f"S{number:02}B", 60, 1.0) for number in range(20)]
+    assert min(n_tasks) >= 16
+
+
 def test_bands_lengthen_when_the_whole_market_moves_together(spark):
     draw = np.random.default_rng(0)
     own, common = draw.standard_normal((10_000, 512)), draw.standard_normal(512)
