@@ -123,6 +123,19 @@ def test_both_tables_take_less_space_than_the_responses(spark, tmp_path):
         assert bytes_in(tmp_path / feed) < len(body)
 
 
+def test_a_load_stages_compressed_text_without_its_parsed_fields(spark, tmp_path, monkeypatch):
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("marketlens.sources.workspace.shared_folder", lambda _: str(scratch))
+    listed = [record(reopening=auction["notice"]) for auction in long_listing(10)]
+    ingest_auctions(frame(spark, RESPONSES, feed_run(1, listed)), tmp_path)
+
+    body = json.dumps(listed)
+    assert stored(spark, tmp_path, "auctioned", "position", "reopening", "blob") == [
+        (position, auction["reopening"], body) for position, auction in enumerate(listed, 1)
+    ]
+    assert 0 < bytes_in(scratch) < 1.5 * len(body)
+
+
 def test_records_can_keep_only_their_own_json(spark, tmp_path):
     listed = [record(), {"nested": {"a": [1, None]}, "text": 'a "b" \\ 📌'}]
     for _ in range(2):
