@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from marketlens.jobs.auctions import all_snapshots, run_table, snapshot_inventory
 from marketlens.plans import incremental_sql
@@ -298,3 +299,39 @@ def test_records_of_two_months_are_stored_without_sorting_their_blobs(spark, tmp
     months = {month: rows_of(table.read([month]), "version") for month in table.partitions()}
     assert months == {"2023-11-01": [(fetched(1),)] * 2, "2024-03-01": [(at("06:00"),)] * 2}
     assert not any({"position", "blob"} <= columns for columns in sorted_columns)
+
+
+def test_a_large_batch_with_a_repeated_run_is_spread_over_small_tasks(
+    spark, tmp_path, monkeypatch, configure
+):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    runs = [feed_run(1, [record(), record(cusip=None)], issuer=f"{n:02}") for n in range(80)]
+    largest = {}
+
+    def largest_task(rows):
+        return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    def watch(method, position):
+        write = getattr(Table, method)
+
+        def noting_write(table, *arguments):
+            largest[Path(table.path).name] = largest_task(arguments[position])
+            write(table, *arguments)
+
+        monkeypatch.setattr(Table, method, noting_write)
+
+    def feed(arrived):
+        land(tmp_path, "responses", [response for run in arrived for response in run])
+        stream = read_stream(spark, tmp_path / "responses", "responses")
+        ingest_auctions_incremental(stream, tmp_path).awaitTermination()
+
+    feed(runs[:1])
+    watch("append_unpacked", 0)
+    watch("replace_groups", 1)
+    feed(runs[:40] + [run[:1] for run in runs[40:]])
+
+    inventory = snapshot_inventory(spark, tmp_path)
+    assert rows_of(inventory, "n_rows", "n_cusips") == [(2, 1)] * 40
+    assert Table(spark, tmp_path / "pending_responses").read().count() == 40
+    assert max(largest["auctioned"], largest["pending_responses"], largest_task(inventory)) <= 15
